@@ -376,13 +376,13 @@ def merge_weather_history(spark, folder):
         "__early", F.col("line_no") <= F.floor(F.col("__last") * MERGE_CUTOFF_SHARE))
     early = cut.where("__early").drop("__last", "__early")
     late = cut.where("not __early").drop("__last", "__early")
-    stg_old = wh.refresh(staging.stage_weather(weather_files.typed_weather_lines(early)),
-                         "work", "stg_weather_merge_base")
-    hist = wh.refresh(weather.build_weather_history(stg_old, DEFAULT_LOAD_TIME), "work",
-                      "weather_history_merge_base", [refresh._history_keys])
+    state = wh.refresh(weather.version_state(
+        staging.stage_weather(weather_files.typed_weather_lines(early)), DEFAULT_LOAD_TIME),
+        "work", "weather_versions_merge")
     stg_new = staging.stage_weather(weather_files.typed_weather_lines(late))
-    merged, _ = weather.merge_weather_history(hist, stg_old, stg_new, SECOND_LOAD_TIME)
-    return wh.refresh(merged, "work", "weather_history_merged", [refresh._history_keys])
+    merged = wh.refresh(weather.merge_versions(state, stg_new, SECOND_LOAD_TIME),
+                        "work", "weather_versions_merge", [refresh._history_keys])
+    return weather.history_rows(merged)
 
 
 # ---------------------------------------------------------------- refresh runs

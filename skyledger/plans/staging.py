@@ -98,7 +98,12 @@ def stage_flights(raw_flights: DataFrame, start: date = PERIOD_START, end: date
     De-duplication runs on the values before rounding, so flights that differ
     only in a fraction stay two rows.  Doubles then round half to even.
     """
-    distinct = staged_flight_values(raw_flights, start, end).distinct()
+    return stage_flights_from_values(staged_flight_values(raw_flights, start, end).distinct(),
+                                     processed_at)
+
+
+def stage_flights_from_values(distinct: DataFrame, processed_at=None) -> DataFrame:
+    """Round, check lengths and add ids to distinct staged values."""
     cols = []
     for c in distinct.columns:
         if c in STAGED_FLIGHT_ROUNDED:

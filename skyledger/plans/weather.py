@@ -183,20 +183,32 @@ def history_columns(df: DataFrame) -> DataFrame:
     return df.select(*HISTORY_COLUMNS)
 
 
-def merge_weather_history(history: DataFrame, stg_old: DataFrame, stg_new: DataFrame,
-                          processed_at=None) -> tuple[DataFrame, DataFrame]:
-    """Merge newly arrived readings into an existing history.
+VERSION_STATE_COLUMNS = [STATION, "local_time", *WEATHER_MEASURES, "effective_from_dttm",
+                         "effective_to_dttm", "hash_key", "processed_dttm"]
 
-    Returns (history after the merge, staged readings after the merge).
-    Readings already staged are ignored.  For each station only the versions
+
+def version_state(stg_weather: DataFrame, processed_at=None) -> DataFrame:
+    """History versions that still carry their staged (unrounded) readings.
+
+    Keeping both in one table lets an incremental merge commit the staged
+    readings and the history together.  :func:`history_rows` gives the
+    published history from it.
+    """
+    return weather_versions(stg_weather, processed_at).select(*VERSION_STATE_COLUMNS)
+
+
+def merge_versions(state: DataFrame, stg_new: DataFrame, processed_at=None) -> DataFrame:
+    """Merge newly arrived staged readings into a version state.
+
+    Readings already present are ignored.  For each station only the versions
     from the one preceding its earliest new reading onwards are recomputed;
-    of those, versions whose interval and measures are unchanged keep their
-    key and load time, the others (closed, split or new) are stamped with
-    ``processed_at``.  The result equals a full rebuild except for keys and
-    load times.
+    of those, versions whose interval is unchanged keep their key and load
+    time, while closed, split and new versions are stamped with
+    ``processed_at``.  Apart from keys and load times the result equals a
+    full rebuild over all readings.
     """
     cols = [STATION, "local_time", *WEATHER_MEASURES]
-    old = stg_old.select(*cols)
+    old = state.select(*cols)
     added = stg_new.select(*cols).distinct().subtract(old)
     first_new = added.groupBy(STATION).agg(F.min("local_time").alias("__t0"))
     before = (old.join(first_new, STATION).where(F.col("local_time") < F.col("__t0"))
@@ -204,26 +216,19 @@ def merge_weather_history(history: DataFrame, stg_old: DataFrame, stg_new: DataF
     bounds = first_new.join(before, STATION, "left").select(
         STATION, F.coalesce("__prev", "__t0").alias("__lower"))
 
-    window_old = (old.join(bounds, STATION).where(F.col("local_time") >= F.col("__lower"))
-                  .drop("__lower"))
-    recomputed = build_weather_history(window_old.unionByName(added), processed_at)
-
-    match_key = [STATION, "effective_from_dttm", "effective_to_dttm", *WEATHER_MEASURES]
-    in_window = F.col("effective_from_dttm") >= F.col("__lower")
-    old_hist = history.join(bounds, STATION, "left")
-    kept_hist = old_hist.where(F.col("__lower").isNull() | ~in_window).select(*HISTORY_COLUMNS)
-    old_window = old_hist.where(F.col("__lower").isNotNull() & in_window).select(*HISTORY_COLUMNS)
-
-    def numbered(df: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*match_key).orderBy("hash_key")
-        return df.withColumn("__n", F.row_number().over(w))
-
-    prior = numbered(old_window).select(
-        *[F.col(c).alias(f"__o_{c}") for c in match_key], F.col("__n").alias("__o_n"),
-        F.col("hash_key").alias("__o_hash"), F.col("processed_dttm").alias("__o_processed"))
-    cond = [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in match_key] + [F.col("__n") == F.col("__o_n")]
-    merged = numbered(recomputed).join(prior, cond, "left").withColumns({
+    marked = state.join(bounds, STATION, "left")
+    in_window = F.col("__lower").isNotNull() & (F.col("local_time") >= F.col("__lower"))
+    untouched = marked.where(~in_window).select(*VERSION_STATE_COLUMNS)
+    window_old = marked.where(in_window).select(*VERSION_STATE_COLUMNS)
+
+    recomputed = version_state(window_old.select(*cols).unionByName(added), processed_at)
+    match = cols + ["effective_to_dttm"]
+    prior = window_old.select(*[F.col(c).alias(f"__o_{c}") for c in match],
+                              F.col("hash_key").alias("__o_hash"),
+                              F.col("processed_dttm").alias("__o_processed"))
+    cond = [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in match]
+    merged = recomputed.join(prior, cond, "left").withColumns({
         "hash_key": F.coalesce("__o_hash", "hash_key"),
         "processed_dttm": F.coalesce("__o_processed", "processed_dttm"),
-    }).select(*HISTORY_COLUMNS)
-    return kept_hist.unionByName(merged), old.unionByName(added)
+    }).select(*VERSION_STATE_COLUMNS)
+    return untouched.unionByName(merged)
