@@ -64,17 +64,32 @@ def departures_by_hour(completed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("departures"), _mean("dep_delay_min").alias("avg_dep_delay"))
 
 
-def delay_quantiles(stg_flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+def delay_quantiles(stg_flights: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Median, 90th and 99th percentile departure delay per origin.
 
-    ``percentile_approx`` keeps a bounded sketch per origin and merges
-    partial sketches, so a hub with many rows is not gathered in one task.
+    Delays are whole minutes from a small range, so the job first counts rows
+    per (origin, delay) with a map-side partial aggregate; a hub with a large
+    share of the flights costs one small histogram, not one huge task.  Each
+    quantile is then the delay holding the rank closest to ``q * n``, found
+    with a running count over that histogram, so the result is exact.
     """
-    rows = stg_flights.where(F.col("dep_delay_min").isNotNull())
-    q = F.percentile_approx("dep_delay_min", [0.5, 0.9, 0.99], accuracy)
-    return rows.groupBy("origin_airport_dk").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "origin_airport_dk", "n", F.col("q")[0].cast("int").alias("p50"),
-        F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
+    hist = (stg_flights.where(F.col("dep_delay_min").isNotNull())
+            .groupBy("origin_airport_dk", "dep_delay_min").agg(F.count(F.lit(1)).alias("__c")))
+    by_value = Window.partitionBy("origin_airport_dk").orderBy("dep_delay_min")
+    ranked = hist.withColumns({
+        "__hi": F.sum("__c").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__n": F.sum("__c").over(Window.partitionBy("origin_airport_dk")),
+    }).withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
+
+    def pick(q: float):
+        k = F.least(F.greatest(F.round(F.col("__n") * F.lit(q)), F.lit(1)), F.col("__n"))
+        return F.first(F.when((F.col("__lo") <= k) & (k <= F.col("__hi")), F.col("dep_delay_min")),
+                       ignorenulls=True)
+
+    names = ["p50", "p90", "p99"]
+    return ranked.groupBy("origin_airport_dk").agg(
+        F.max("__n").cast("bigint").alias("n"),
+        *[pick(q).cast("int").alias(name) for q, name in zip(quantiles, names)])
 
 
 def active_aircraft(raw_flights: DataFrame, rsd: float = 0.01) -> DataFrame:
