@@ -94,8 +94,10 @@ def ingest_weather_files(spark, folder):
 def ingest_flight_files(spark, folder):
     land = _land(spark, folder)
     wh = warehouse(spark)
-    refresh.write_flight_load_report(wh, land)
-    return wh.refresh(_raw_flights(land), "raw", "raw_flights")
+    report = refresh.write_flight_load_report(wh, land)
+    raw = flight_files.ingest_flight_lines(land.flight_rows, land.flight_files, DEFAULT_LOAD_TIME,
+                                           report=report)
+    return wh.refresh(raw, "raw", "raw_flights")
 
 
 def flight_load_report(spark, folder):

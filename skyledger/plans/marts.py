@@ -92,27 +92,33 @@ def delay_quantiles(stg_flights: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataF
         *[pick(q).cast("int").alias(name) for q, name in zip(quantiles, names)])
 
 
-def active_aircraft(raw_flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tail numbers per carrier and month (HyperLogLog++)."""
+def active_aircraft(raw_flights: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct tail numbers per carrier and month.
+
+    Uses mergeable HyperLogLog sketches (relative error about 1% at the
+    default size), built map-side and merged after the shuffle.
+    """
     d = us_date(F.col("flight_dt"))
     rows = raw_flights.where(d.between(F.lit(PERIOD_START), F.lit(PERIOD_END))
                              & (F.col("cancelled_flg") == 0) & F.col("tail_num").isNotNull())
     month = F.trunc(d, "month")
     return rows.groupBy("carrier_code", month.alias("month")).agg(
-        F.approx_count_distinct("tail_num", rsd).cast("double").alias("aircraft_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("tail_num", lg_config_k)).cast("double")
+        .alias("aircraft_estimate"))
 
 
-def raw_profile(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def raw_profile(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per column: rows, exact NULLs and estimated distinct non-NULL values.
 
-    One pass computes every column's aggregates; the wide row is then
-    unpivoted into one row per column.
+    One pass computes every column's NULL count and a mergeable HyperLogLog
+    sketch (relative error about 1% at the default size); the wide result is
+    then unpivoted into one row per column.
     """
     cols = rows.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"d{i}"))
     wide = rows.agg(*aggs)
     stack = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
     return wide.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, nulls, distinct_estimate)",

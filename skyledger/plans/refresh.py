@@ -78,7 +78,8 @@ STEPS: list[Step] = [
     Step("raw_airports", "raw", lambda wh, land, opt: raw_airports(land.airport_directory)),
     Step("raw_weather", "raw", lambda wh, land, opt: typed_weather_lines(land.weather_lines)),
     Step("raw_flights", "raw", lambda wh, land, opt: ingest_flight_lines(
-        land.flight_rows, land.flight_files, opt.processed_at)),
+        land.flight_rows, land.flight_files, opt.processed_at,
+        report=wh.read("reports", "flight_load_report"))),
     Step("stg_airports", "stg", lambda wh, land, opt: staging.stage_airports(wh.read("raw", "raw_airports"))),
     Step("stg_weather", "stg", lambda wh, land, opt: staging.stage_weather(wh.read("raw", "raw_weather"))),
     Step("stg_flights", "stg", lambda wh, land, opt: staging.stage_flights(

@@ -10,11 +10,18 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "skyledger") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+                  app_name: str = "skyledger", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder the jobs
+    write their warehouse and checkpoints under.
+    """
     partitions = shuffle_partitions or cores
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -96,13 +96,18 @@ def typed_flight_lines(rows: DataFrame) -> DataFrame:
 
 
 def ingest_flight_lines(rows: DataFrame, files: DataFrame, processed_at=None,
-                        only_files: DataFrame | None = None) -> DataFrame:
+                        only_files: DataFrame | None = None,
+                        report: DataFrame | None = None) -> DataFrame:
     """Typed raw flights: every line of every accepted file, repeats kept.
 
     ``only_files`` (a ``source_file`` column) narrows the load further, e.g.
-    to the files a resumed run still has to load.
+    to the files a resumed run still has to load.  ``report`` is an already
+    written :func:`file_load_report`, which saves a pass over the lines.
     """
-    good = accepted_files(rows, files)
+    if report is not None:
+        good = report.where(F.col("status") == "loaded").select("source_file")
+    else:
+        good = accepted_files(rows, files)
     if only_files is not None:
         good = good.join(only_files.select("source_file").distinct(), "source_file", "left_semi")
     loaded = rows.join(bounded_broadcast(good), "source_file", "left_semi")

@@ -33,20 +33,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     When the session names none (a local session, as in tests), a new local
-    folder is created and registered so checkpoints work as well.
+    folder is registered as the checkpoint folder and used instead.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="skyledger-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not current:
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 class Warehouse:

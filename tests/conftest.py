@@ -17,12 +17,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app_name="skyledger-tests")
+    folder = tempfile.mkdtemp(prefix="skyledger-test-")
+    session = local_session(cores=4, shuffle_partitions=4, app_name="skyledger-tests", checkpoint_dir=folder)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="skyledger-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
