@@ -42,11 +42,18 @@ def _now() -> datetime:
 
 
 def _new_files(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Files of the batch that no earlier batch loaded or rejected.
+
+    The batch names a handful of files (at most ``maxFilesPerTrigger``), so
+    their names filter the raw table by value; every appended segment holds
+    whole files, so Parquet statistics skip the segments of other files.
+    """
+    names = [r.source_file for r in batch.select("source_file").distinct().collect()]
     files = batch.select("source_file").distinct()
-    if wh.exists(*RAW):
-        files = files.join(wh.read(*RAW).select("source_file").distinct(), "source_file", "left_anti")
-    if wh.exists(*REJECTED):
-        files = files.join(wh.read(*REJECTED).select("source_file"), "source_file", "left_anti")
+    for table in (RAW, REJECTED):
+        if wh.exists(*table):
+            seen = wh.read(*table).where(F.col("source_file").isin(names)).select("source_file").distinct()
+            files = files.join(seen, "source_file", "left_anti")
     return files
 
 
