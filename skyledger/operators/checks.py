@@ -70,3 +70,15 @@ def require_none(df: DataFrame, name: str, what: str) -> None:
     sample = df.limit(3).collect()
     if sample:
         raise CheckFailed(name, f"{what}, e.g. {[tuple(r) for r in sample]}")
+
+
+def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Violations of a unique key: repeated key values with their row count."""
+    return unique_violations(df, keys)
+
+
+def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Violations of NOT NULL: one row per column with its NULL count."""
+    counts = null_counts(df, columns)
+    stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in columns)
+    return counts.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, nulls)")

@@ -51,11 +51,17 @@ def validity_intervals(df: DataFrame, keys: list[str], time_col: str, tiebreak:
             .drop(bucket, "__next_first"))
 
 
-def flag_current(end: Column, threshold: str = CURRENT_AFTER) -> Column:
+def current_flag(end: Column, threshold: str = CURRENT_AFTER) -> Column:
     """True when a version's end lies after the threshold (an open version)."""
     return F.coalesce(end > ntz(threshold), F.lit(False))
 
 
+def flag_current(df: DataFrame, end_col: str = "effective_to_dttm", threshold: str = CURRENT_AFTER,
+                 out: str = "is_current_flg") -> DataFrame:
+    """Mark versions whose end lies after ``threshold`` as current."""
+    return df.withColumn(out, current_flag(F.col(end_col), threshold))
+
+
 def as_of(queries: DataFrame, versions: DataFrame, key: str, time_col: str,
           from_col: str, to_col: str, payload: list[str]) -> DataFrame:
     """For each distinct (key, time) of ``queries``, the version in force.

@@ -18,7 +18,7 @@ from skyledger.functions.codes import cancellation_reason
 from skyledger.functions.loadtime import instant_literal
 from skyledger.operators.joins import left_lookup
 from skyledger.operators.transforms import filter_in_list, split_by_flag
-from skyledger.plans.staging import fail_if, limited_text
+from skyledger.functions.guards import fail_if, limited_text
 from skyledger.schemas import CANCELLATION_CODE_LIMIT, DELAY_CAUSE_COLUMNS, FLIGHT_FACT_KEY
 
 # The four origin airports the facts cover by default.

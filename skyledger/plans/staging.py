@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import clock_int, clock_text_invalid, day_first_timestamp, us_date
 from skyledger.functions.codes import numeric_to_flag
+from skyledger.functions.guards import fail_if, limited_text
 from skyledger.functions.loadtime import instant_literal
 from skyledger.operators.transforms import filter_date_range, round_half_even_int
 from skyledger.schemas import (
@@ -19,18 +20,6 @@ PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2024, 6, 30)
 
 
-def fail_if(cond: Column, message: str, value: Column) -> Column:
-    """``value``, or a task error where ``cond`` holds for the row."""
-    return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)
-
-
-def limited_text(col: str, limit: int) -> Column:
-    """Text that must fit ``limit`` characters, trailing spaces aside."""
-    c = F.col(col)
-    return fail_if(F.length(F.rtrim(c)) > limit,
-                   f"{col} longer than {limit} characters", c).alias(col)
-
-
 # ---------------------------------------------------------------- airports
 
 def stage_airports(raw_airports: DataFrame) -> DataFrame:

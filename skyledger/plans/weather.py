@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from skyledger.functions.clock import clock_int
 from skyledger.functions.loadtime import utc_text, utc_wall_clock_literal
 from skyledger.functions.rowtext import field_text, row_md5
-from skyledger.operators.history import as_of, flag_current, ntz, validity_intervals
+from skyledger.operators.history import as_of, current_flag, ntz, validity_intervals
 from skyledger.operators.transforms import round_half_up_int
-from skyledger.plans.staging import fail_if
+from skyledger.functions.guards import fail_if
 from skyledger.schemas import HISTORY_COLUMNS, HISTORY_TEXT_LIMITS, WEATHER_MEASURES
 
 STATION = "airport_rk"
@@ -69,7 +69,7 @@ def history_rows(versions: DataFrame, strict: bool = True, extra: list[str] = ()
         text("description_rain"), text("descr_vision"),
         round_half_up_int(F.col("horiz_vision")).alias("horiz_vision"),
         "effective_from_dttm", "effective_to_dttm",
-        flag_current(F.col("effective_to_dttm")).alias("is_current_flg"),
+        current_flag(F.col("effective_to_dttm")).alias("is_current_flg"),
         F.lit(False).alias("is_deleted_flg"),
         "processed_dttm", *extra,
     )
