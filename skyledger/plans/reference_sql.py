@@ -486,6 +486,93 @@ DELAY_QUANTILE_COUNTS_SQL = f"""
 SELECT origin_airport_dk, count(*) AS n FROM {_STAGED} WHERE dep_delay_min IS NOT NULL GROUP BY 1
 """
 
+# ---------------------------------------------------------------- single operators
+
+_RAW = f"({RAW_FLIGHTS_SQL})"
+_DATED = f"(SELECT *, {_FLIGHT_DATE} AS flight_date FROM {_RAW})"
+
+FILTER_DATE_RANGE_SQL = f"""
+SELECT * FROM {_DATED} WHERE flight_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""
+
+NORMALIZE_DATES_SQL = f"SELECT source_file, line_no, flight_dt, flight_date FROM {_DATED}"
+
+NUMERIC_TO_FLAG_SQL = f"""
+SELECT source_file, line_no, cancelled_flg, CASE WHEN cancelled_flg = 0 THEN false ELSE true END AS cancelled_flag
+FROM {_RAW}
+"""
+
+FILTER_IN_LIST_SQL = f"SELECT * FROM {_STAGED} WHERE origin_airport_dk IN {_ORIGINS}"
+
+FILL_NULLS_SQL = f"""
+SELECT * REPLACE (coalesce(carrier_delay_min, 0) AS carrier_delay_min, coalesce(weather_delay_min, 0) AS weather_delay_min,
+  coalesce(nas_delay_min, 0) AS nas_delay_min, coalesce(security_delay_min, 0) AS security_delay_min,
+  coalesce(late_aircraft_delay_min, 0) AS late_aircraft_delay_min)
+FROM {_STAGED}
+"""
+
+DECODE_CODES_SQL = f"""
+SELECT *, CASE cancellation_code WHEN 'A' THEN 'Carrier' WHEN 'B' THEN 'Weather'
+  WHEN 'C' THEN 'National Air System' WHEN 'D' THEN 'Security' ELSE 'Unknown' END AS cancellation_reason
+FROM {_STAGED} WHERE cancelled_flag
+"""
+
+LEFT_LOOKUP_SQL = f"""
+SELECT s.*, d.id AS airport_id, d.name AS airport_name, d.icao_code
+FROM {_STAGED} s LEFT JOIN {_DIM} d ON d.iata_code = s.origin_airport_dk
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT carrier_flight_num, scheduled_dep_tm, origin_airport_dk, count(*) AS count
+FROM ({completed_flights_sql(None)})
+WHERE carrier_flight_num IS NOT NULL AND scheduled_dep_tm IS NOT NULL AND origin_airport_dk IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT 'hash_key' AS column_name, count(*) FILTER (WHERE hash_key IS NULL) AS nulls FROM ({WEATHER_HISTORY_SQL})
+UNION ALL
+SELECT 'effective_from_dttm', count(*) FILTER (WHERE effective_from_dttm IS NULL) FROM ({WEATHER_HISTORY_SQL})
+"""
+
+_STG_W = f"({STAGED_WEATHER_SQL})"
+
+VALIDITY_INTERVALS_SQL = f"""
+SELECT *, local_time AS effective_from_dttm,
+  coalesce(lead(local_time) OVER (PARTITION BY airport_rk ORDER BY local_time,
+    {", ".join(f"{m} ASC NULLS FIRST" for m in _MEASURES)}), TIMESTAMP '5999-01-01') - INTERVAL 1 MILLISECOND
+    AS effective_to_dttm
+FROM {_STG_W}
+"""
+
+FLAG_CURRENT_SQL = f"""
+SELECT *, coalesce(effective_to_dttm > TIMESTAMP '5998-01-01', false) AS is_current_flg FROM ({VALIDITY_INTERVALS_SQL})
+"""
+
+_ROW_TEXT_NO_FLAGS = "'(' || " + " || ',' || ".join(_quoted(f) for f in _HASH_FIELDS[:13]) + " || ')'"
+
+ROW_HASH_SQL = f"SELECT *, md5({_ROW_TEXT_NO_FLAGS}) AS hash_key FROM ({VALIDITY_INTERVALS_SQL})"
+
+UNION_ALL_SQL = f"SELECT * FROM {_STG_W}"
+
+TAG_CONSTANTS_SQL = f"SELECT *, true AS is_current_flg, false AS is_deleted_flg FROM {_STG_W}"
+
+STAMP_LOAD_TIME_SQL = f"SELECT *, {LOAD_TIME} AS processed_dttm FROM {_STG_W}"
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+SELECT airport_rk, line_no, local_time, try_strptime(local_time, ['%d.%m.%Y %H:%M', '%d.%m.%Y %H:%M:%S']) AS local_ts
+FROM ({RAW_WEATHER_SQL})
+"""
+
+TEXT_TO_INT_SQL = f"""
+SELECT source_file, line_no, CAST(scheduled_dep_tm AS INTEGER) AS scheduled_dep_tm,
+  CAST(actual_dep_tm AS INTEGER) AS actual_dep_tm, CAST(wheels_off_tm AS INTEGER) AS wheels_off_tm,
+  CAST(wheels_on_tm AS INTEGER) AS wheels_on_tm
+FROM ({FILTER_DATE_RANGE_SQL})
+"""
+
+DISTINCT_ROWS_SQL = AIRPORT_DIMENSION_SQL
+
 # Queries whose rows carry random ids; compared without those columns.
 RANDOM_ID_COLUMNS = {
     "stage_flights": ["flight_id"],
@@ -497,6 +584,13 @@ RANDOM_ID_COLUMNS = {
     "completed_flights_all_origins": ["flight_id"],
     "cancelled_flights_all_origins": ["cancellation_id"],
     "refresh_layer_table": ["flight_id"],
+    "filter_in_list": ["flight_id"],
+    "fill_nulls": ["flight_id"],
+    "decode_codes": ["flight_id"],
+    "left_lookup": ["flight_id"],
+    "stg_flights": ["flight_id"],
+    "completed_flights": ["flight_id"],
+    "cancelled_flights": ["cancellation_id"],
 }
 
 # SQL by job name, including the jobs with random ids.
@@ -549,6 +643,31 @@ REFERENCE_SQL = {
     "station_airport_links": STATION_AIRPORT_LINKS_SQL,
     "departure_weather": DEPARTURE_WEATHER_SQL,
     "weather_delay_exposure": WEATHER_DELAY_EXPOSURE_SQL,
+    "filter_date_range": FILTER_DATE_RANGE_SQL,
+    "normalize_dates": NORMALIZE_DATES_SQL,
+    "numeric_to_flag": NUMERIC_TO_FLAG_SQL,
+    "filter_in_list": FILTER_IN_LIST_SQL,
+    "fill_nulls": FILL_NULLS_SQL,
+    "decode_codes": DECODE_CODES_SQL,
+    "left_lookup": LEFT_LOOKUP_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "validity_intervals": VALIDITY_INTERVALS_SQL,
+    "flag_current": FLAG_CURRENT_SQL,
+    "row_hash": ROW_HASH_SQL,
+    "union_all": UNION_ALL_SQL,
+    "tag_constants": TAG_CONSTANTS_SQL,
+    "stamp_load_time": STAMP_LOAD_TIME_SQL,
+    "normalize_timestamps": NORMALIZE_TIMESTAMPS_SQL,
+    "text_to_int": TEXT_TO_INT_SQL,
+    "distinct_rows": DISTINCT_ROWS_SQL,
+    "stg_airports": AIRPORT_DIMENSION_SQL,
+    "dict_airports": AIRPORT_DIMENSION_SQL,
+    "stg_weather": STAGED_WEATHER_SQL,
+    "weather_history": WEATHER_HISTORY_SQL,
+    "stg_flights": STAGED_FLIGHTS_SQL,
+    "completed_flights": COMPLETED_FLIGHTS_SQL,
+    "cancelled_flights": CANCELLED_FLIGHTS_SQL,
 }
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v is not None}
 

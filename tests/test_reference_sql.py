@@ -2,13 +2,20 @@
 
 import pytest
 
-from skyledger.plans import catalog
+from skyledger.plans import catalog, operator_jobs
 from skyledger.plans.reference_sql import RANDOM_ID_COLUMNS, REFERENCE_SQL
 from tests.compare import assert_same, duck
 
 
+ALIASES = {"stg_airports": "stage_airports", "dict_airports": "publish_airport_dimension",
+           "stg_weather": "stage_weather", "weather_history": "build_weather_history",
+           "stg_flights": "stage_flights", "completed_flights": "build_completed_flights",
+           "cancelled_flights": "build_cancelled_flights"}
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, small_dir, name):
-    df = getattr(catalog, name)(spark, small_dir)
+    job = getattr(catalog, name, None) or getattr(operator_jobs, name, None) or getattr(catalog, ALIASES[name])
+    df = job(spark, small_dir)
     con = duck(small_dir)
     assert_same(df, con, REFERENCE_SQL[name], RANDOM_ID_COLUMNS.get(name, []))
