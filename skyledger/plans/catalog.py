@@ -411,3 +411,11 @@ def restart_warehouse_refresh(spark, folder):
     refresh.run_refresh(wh, land, first_part, opts, run_id)
     refresh.refresh_warehouse(wh, land, opts, run_id)
     return refresh.refresh_warehouse(wh, land, opts, run_id)
+
+
+def weather_reading_gaps(spark, folder):
+    return weather.reading_gaps(_stg_weather(_land(spark, folder)))
+
+
+def carrier_monthly_cancellations(spark, folder):
+    return marts.carrier_monthly_cancellations(_stg_flights(_land(spark, folder)))

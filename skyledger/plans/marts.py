@@ -222,3 +222,11 @@ def weather_delay_exposure(dep_weather: DataFrame) -> DataFrame:
     return dep_weather.groupBy("origin_airport_dk", "description_rain").agg(
         F.count(F.lit(1)).alias("flights"), _mean("dep_delay_min").alias("avg_dep_delay"),
         F.count_if(F.col("dep_delay_min") >= 15).alias("delayed_15"))
+
+
+def carrier_monthly_cancellations(stg_flights: DataFrame) -> DataFrame:
+    """Per carrier and month of the flight date, over every origin: staged
+    flights, cancelled ones and the cancelled share."""
+    agg = stg_flights.groupBy("carrier_code", F.trunc("flight_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("cancelled_flag")).alias("cancelled"))
+    return agg.withColumn("cancelled_share", F.col("cancelled") / F.col("flights"))

@@ -573,6 +573,21 @@ FROM ({FILTER_DATE_RANGE_SQL})
 
 DISTINCT_ROWS_SQL = AIRPORT_DIMENSION_SQL
 
+WEATHER_READING_GAPS_SQL = f"""
+SELECT airport_rk, local_time AS last_reading, next_reading,
+  CAST(date_diff('minute', local_time, next_reading) AS BIGINT) AS gap_minutes
+FROM (SELECT airport_rk, local_time, lead(local_time) OVER (PARTITION BY airport_rk ORDER BY local_time) AS next_reading
+      FROM (SELECT DISTINCT airport_rk, local_time FROM {_STG_W}))
+WHERE next_reading IS NOT NULL AND date_diff('minute', local_time, next_reading) > 180
+"""
+
+CARRIER_MONTHLY_CANCELLATIONS_SQL = f"""
+SELECT carrier_code, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS flights,
+  count(*) FILTER (WHERE cancelled_flag) AS cancelled,
+  (count(*) FILTER (WHERE cancelled_flag)) / count(*) AS cancelled_share
+FROM {_STAGED} GROUP BY ALL
+"""
+
 # Queries whose rows carry random ids; compared without those columns.
 RANDOM_ID_COLUMNS = {
     "stage_flights": ["flight_id"],
@@ -668,6 +683,8 @@ REFERENCE_SQL = {
     "stg_flights": STAGED_FLIGHTS_SQL,
     "completed_flights": COMPLETED_FLIGHTS_SQL,
     "cancelled_flights": CANCELLED_FLIGHTS_SQL,
+    "weather_reading_gaps": WEATHER_READING_GAPS_SQL,
+    "carrier_monthly_cancellations": CARRIER_MONTHLY_CANCELLATIONS_SQL,
 }
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v is not None}
 

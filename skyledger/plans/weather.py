@@ -232,3 +232,22 @@ def merge_versions(state: DataFrame, stg_new: DataFrame, processed_at=None) -> D
         "processed_dttm": F.coalesce("__o_processed", "processed_dttm"),
     }).select(*VERSION_STATE_COLUMNS)
     return untouched.unionByName(merged)
+
+
+def reading_gaps(stg_weather: DataFrame, min_gap_minutes: int = 180) -> DataFrame:
+    """Stretches with no new reading at a station for more than the threshold.
+
+    Uses the same month-split validity window as the history, so it scales
+    with the number of readings per station.  Readings at one time count
+    once.  Returns the last reading before each gap, the next one after it and
+    the gap in minutes.
+    """
+    times = stg_weather.select(STATION, "local_time").distinct()
+    v = validity_intervals(times, [STATION], "local_time", [])
+    nxt = F.col("effective_to_dttm") + F.expr("INTERVAL '0.001' SECOND")
+    minutes = ((F.unix_micros(nxt.cast("timestamp")) - F.unix_micros(F.col("local_time").cast("timestamp")))
+               / 60_000_000).cast("bigint")
+    return (v.where(~current_flag(F.col("effective_to_dttm")))
+            .select(STATION, F.col("local_time").alias("last_reading"), nxt.alias("next_reading"),
+                    minutes.alias("gap_minutes"))
+            .where(F.col("gap_minutes") > min_gap_minutes))
