@@ -139,11 +139,14 @@ def check_not_null(spark, folder):
     return checks.check_not_null(catalog._history(_land(spark, folder)), ["hash_key", "effective_from_dttm"])
 
 
+STATION_GROUPS = 4
+
+
 def union_all(spark, folder):
-    """Per-station staged weather stacked back into one table."""
+    """Staged weather split into station groups and stacked back into one table."""
     stg = _stg_weather(_land(spark, folder))
-    stations = [r.airport_rk for r in stg.select("airport_rk").distinct().orderBy("airport_rk").collect()]
-    return transforms.union_all(*[stg.where(F.col("airport_rk") == s) for s in stations])
+    group = F.pmod(F.hash("airport_rk"), F.lit(STATION_GROUPS))
+    return transforms.union_all(*[stg.where(group == g) for g in range(STATION_GROUPS)])
 
 
 # ---------------------------------------------------------------- windows

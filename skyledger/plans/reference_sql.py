@@ -588,6 +588,50 @@ SELECT carrier_code, CAST(date_trunc('month', flight_date) AS DATE) AS month, co
 FROM {_STAGED} GROUP BY ALL
 """
 
+SPLIT_BY_FLAG_SQL = f"""
+SELECT *, CASE WHEN cancelled_flag THEN 'true' ELSE 'false' END AS side FROM {_STAGED} WHERE cancelled_flag IS NOT NULL
+"""
+
+PROJECT_RENAME_SQL = f"""
+SELECT carrier_flight_num, flight_dt, scheduled_dep_tm, actual_dep_tm, origin_code AS origin_airport_dk,
+  dest_code AS dest_airport_dk, carrier_code, distance AS distance_miles, dep_delay_min, arr_delay_min,
+  carrier_delay_min, weather_delay_min, nas_delay_min, security_delay_min, late_aircraft_delay_min,
+  wheels_off_tm, wheels_on_tm, cancelled_flg, cancellation_code
+FROM {_RAW}
+"""
+
+CONFORM_TYPES_SQL = f"SELECT * EXCLUDE (flight_id, processed_dttm) FROM {_STAGED}"
+
+_CLOCKS = ["scheduled_dep_tm", "actual_dep_tm", "wheels_off_tm", "wheels_on_tm"]
+
+HHMM_TO_TIMESTAMP_SQL = f"""
+SELECT flight_id, flight_date, {", ".join(_CLOCKS)}, {", ".join(f"{_wall(c)} AS {c}_wall" for c in _CLOCKS)}
+FROM {_STAGED} WHERE NOT cancelled_flag
+"""
+
+LOCALIZE_TIMESTAMPS_SQL = f"""
+SELECT flight_id, flight_date, {", ".join(_CLOCKS)},
+  {", ".join(f"{_wall(c)} AT TIME ZONE 'America/Denver' AS {c}_wall" for c in _CLOCKS)}
+FROM {_STAGED} WHERE NOT cancelled_flag
+"""
+
+SURROGATE_KEY_SQL = f"SELECT CAST(gen_random_uuid() AS VARCHAR) AS reading_id, * FROM {_STG_W}"
+
+WEATHER_HISTORY_CHECKS_SQL = f"""
+WITH h AS (SELECT * FROM ({WEATHER_HISTORY_SQL})),
+chain AS (SELECT *, lead(effective_from_dttm) OVER (PARTITION BY airport_rk ORDER BY effective_from_dttm, effective_to_dttm) AS next_from,
+                 count(*) OVER (PARTITION BY hash_key) AS copies FROM h)
+SELECT 'hash_key_not_null' AS check_name, count(*) FILTER (WHERE hash_key IS NULL) AS violations FROM h
+UNION ALL SELECT 'effective_from_not_null', count(*) FILTER (WHERE effective_from_dttm IS NULL) FROM h
+UNION ALL SELECT 'hash_key_unique', count(*) FILTER (WHERE hash_key IS NOT NULL AND copies > 1) FROM chain
+UNION ALL SELECT 'text_length', count(*) FILTER (WHERE length(rtrim(description_rain, ' ')) > 100
+                                              OR length(rtrim(descr_vision, ' ')) > 100) FROM h
+UNION ALL SELECT 'one_current_per_station', count(*) FILTER (WHERE n <> 1)
+          FROM (SELECT airport_rk, count(*) FILTER (WHERE is_current_flg) AS n FROM h GROUP BY 1)
+UNION ALL SELECT 'interval_chain', count(*) FILTER (WHERE next_from IS NOT NULL
+                                                 AND effective_to_dttm <> next_from - INTERVAL 1 MILLISECOND) FROM chain
+"""
+
 # Queries whose rows carry random ids; compared without those columns.
 RANDOM_ID_COLUMNS = {
     "stage_flights": ["flight_id"],
@@ -606,6 +650,11 @@ RANDOM_ID_COLUMNS = {
     "stg_flights": ["flight_id"],
     "completed_flights": ["flight_id"],
     "cancelled_flights": ["cancellation_id"],
+    "split_by_flag": ["flight_id"],
+    "apply_defaults": ["flight_id"],
+    "hhmm_to_timestamp": ["flight_id"],
+    "localize_timestamps": ["flight_id"],
+    "surrogate_key": ["reading_id"],
 }
 
 # SQL by job name, including the jobs with random ids.
@@ -685,6 +734,16 @@ REFERENCE_SQL = {
     "cancelled_flights": CANCELLED_FLIGHTS_SQL,
     "weather_reading_gaps": WEATHER_READING_GAPS_SQL,
     "carrier_monthly_cancellations": CARRIER_MONTHLY_CANCELLATIONS_SQL,
+    "split_by_flag": SPLIT_BY_FLAG_SQL,
+    "project_rename": PROJECT_RENAME_SQL,
+    "conform_types": CONFORM_TYPES_SQL,
+    "apply_defaults": STAGED_FLIGHTS_SQL,
+    "hhmm_to_timestamp": HHMM_TO_TIMESTAMP_SQL,
+    "localize_timestamps": LOCALIZE_TIMESTAMPS_SQL,
+    "surrogate_key": SURROGATE_KEY_SQL,
+    "refresh_table": AIRPORT_DIMENSION_SQL,
+    "insert_select": AIRPORT_DIMENSION_SQL,
+    "weather_history_checks": WEATHER_HISTORY_CHECKS_SQL,
 }
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v is not None}
 

@@ -101,13 +101,14 @@ def history_checks(history: DataFrame) -> DataFrame:
         F.count_if(F.col("over_long")).alias("text_length"),
         F.count_if(F.coalesce(chain_broken, F.lit(True))).alias("interval_chain"),
     )
-    current = (history.groupBy(STATION).agg(F.count_if(F.col("is_current_flg")).alias("n"))
-               .agg(F.count_if(F.col("n") != 1).alias("one_current_per_station")))
-    both = totals.crossJoin(current)
     names = ["hash_key_not_null", "effective_from_not_null", "hash_key_unique", "text_length",
-             "one_current_per_station", "interval_chain"]
+             "interval_chain"]
     stack = ", ".join(f"'{n}', cast({n} as bigint)" for n in names)
-    return both.selectExpr(f"stack({len(names)}, {stack}) as (check_name, violations)")
+    per_row = totals.selectExpr(f"stack({len(names)}, {stack}) as (check_name, violations)")
+    current = (history.groupBy(STATION).agg(F.count_if(F.col("is_current_flg")).alias("n"))
+               .agg(F.count_if(F.col("n") != 1).cast("bigint").alias("violations"))
+               .select(F.lit("one_current_per_station").alias("check_name"), "violations"))
+    return per_row.unionByName(current)
 
 
 def row_hash_keys(stg_weather: DataFrame, processed_at=None) -> DataFrame:
