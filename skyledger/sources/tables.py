@@ -146,11 +146,25 @@ class Warehouse:
             raise
         return seg, self.spark.read.schema(df.schema).parquet(path)
 
-    def _commit(self, layer: str, name: str, segments: list[str], schema: T.StructType) -> None:
-        versions = self._versions(layer, name)
-        nxt = (versions[-1] + 1) if versions else 1
-        record = {"segments": segments, "schema": schema.jsonValue()}
-        self._write_new(f"{self.table_dir(layer, name)}/_v{nxt:012d}.commit", json.dumps(record))
+    def _commit(self, layer: str, name: str, segments: list[str], schema: T.StructType,
+                attempts: int = 5, based_on: int | None = None) -> None:
+        """Create the next version's marker.  Creation fails if another writer
+        took that number first; a replace then tries the next free number,
+        while an append (``based_on`` its starting version) fails rather than
+        drop the other writer's rows."""
+        record = json.dumps({"segments": segments, "schema": schema.jsonValue()})
+        for attempt in range(attempts):
+            versions = self._versions(layer, name)
+            latest = versions[-1] if versions else 0
+            if based_on is not None and latest != based_on:
+                raise RuntimeError(f"{layer}.{name} changed during an append (version {latest})")
+            nxt = latest + 1
+            try:
+                self._write_new(f"{self.table_dir(layer, name)}/_v{nxt:012d}.commit", record)
+                return
+            except Exception:
+                if attempt == attempts - 1:
+                    raise
 
     def refresh(self, df: DataFrame, layer: str, name: str, checks: Iterable[Check] = (),
                 partition_by: Iterable[str] = ()) -> DataFrame:
@@ -176,6 +190,8 @@ class Warehouse:
 
         Checks run on the new rows only.  Returns the new rows as written.
         """
+        versions = self._versions(layer, name)
+        base = versions[-1] if versions else 0
         record = self._commit_record(layer, name)
         segments = list(record["segments"]) if record else []
         seg, staged = self._write_segment(df, layer, name, ())
@@ -185,7 +201,7 @@ class Warehouse:
         except Exception:
             self._delete_own(f"{self.table_dir(layer, name)}/{seg}")
             raise
-        self._commit(layer, name, segments + [seg], df.schema)
+        self._commit(layer, name, segments + [seg], df.schema, based_on=base)
         return staged
 
     # ------------------------------------------------------------ run markers
