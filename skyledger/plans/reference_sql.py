@@ -387,7 +387,8 @@ FROM {_STAGED} s LEFT JOIN {_DIM} d ON d.iata_code = s.origin_airport_dk
 FLIGHT_KEY_VIOLATIONS_SQL = f"""
 SELECT carrier_flight_num, (CAST(flight_date AS TIMESTAMP) + to_hours(scheduled_dep_tm // 100)
     + to_minutes(scheduled_dep_tm % 100)) AT TIME ZONE 'UTC' AS scheduled_dep_tm,
-  origin_airport_dk, count(*) AS rows, list_sort(list(DISTINCT carrier_code)) AS carriers
+  origin_airport_dk, count(*) AS rows,
+  list_sort(list(DISTINCT carrier_code) FILTER (WHERE carrier_code IS NOT NULL)) AS carriers
 FROM {_STAGED}
 WHERE carrier_flight_num IS NOT NULL AND scheduled_dep_tm IS NOT NULL AND origin_airport_dk IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) > 1

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.functions.clock import utc_wall
+
 LANDING = ("flight_rows", "flight_files", "weather_lines", "airport_directory")
 
 
@@ -52,7 +54,9 @@ def spark_rows(df: DataFrame, drop: list[str] = ()) -> Counter:
     for f in df.schema.fields:
         if f.name in drop:
             continue
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+        if isinstance(f.dataType, T.TimestampType):
+            cols.append(utc_wall(F.col(f.name)).cast("string").alias(f.name))
+        elif isinstance(f.dataType, T.TimestampNTZType):
             cols.append(F.col(f.name).cast("string").alias(f.name))
         else:
             cols.append(F.col(f.name))

@@ -19,3 +19,17 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     df = job(spark, small_dir)
     con = duck(small_dir)
     assert_same(df, con, REFERENCE_SQL[name], RANDOM_ID_COLUMNS.get(name, []))
+
+
+# Jobs that must refuse to publish on the odd tables: two carriers share a
+# flight number, time and in-scope origin there, which breaks the fact key.
+FAILS_ON_ODD = {"build_completed_flights", "completed_flights_mountain_time",
+                "completed_flights_reference_minutes", "refresh_layer_table", "completed_flights"}
+
+
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - FAILS_ON_ODD))
+def test_job_matches_reference_sql_on_odd_tables(spark, name):
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    job = getattr(catalog, name, None) or getattr(operator_jobs, name, None) or getattr(catalog, ALIASES[name])
+    assert_same(job(spark, folder), duck(folder), REFERENCE_SQL[name], RANDOM_ID_COLUMNS.get(name, []))
