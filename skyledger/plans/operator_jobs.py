@@ -36,7 +36,8 @@ def _staged_values(spark, folder) -> DataFrame:
 
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the airport dimension after its checks, and read it back."""
-    return warehouse(spark).refresh(_dimension(_land(spark, folder)), "dds_dict", "dict_airports")
+    from skyledger.sources.tables import refresh_table as replace
+    return replace(warehouse(spark), _dimension(_land(spark, folder)), "dds_dict", "dict_airports")
 
 
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,3 +225,14 @@ def insert_select(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
     if columns is not None:
         df = df.toDF(*columns)
     return warehouse.append(df, layer, name)
+
+
+def refresh_table(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
+                  checks: Iterable[Check] = (), partition_by: Iterable[str] = ()) -> DataFrame:
+    """Replace a table in a layer (created if absent) after its checks pass.
+
+    See :meth:`Warehouse.refresh`; the previous contents stay readable when
+    the load or a check fails.
+    """
+    warehouse.ensure_layer(layer)
+    return warehouse.refresh(df, layer, name, checks, partition_by)
