@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so the probe is cheap even
-    when the table turns out to be large.
+    ``bounded_by`` is a cheaper table known to have at least as many rows
+    (e.g. the file manifest for the set of accepted files); when given, it is
+    counted instead of ``df``.  The count stops after ``max_rows + 1`` rows,
+    so the probe is cheap even when the table turns out to be large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = bounded_by if bounded_by is not None else df
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

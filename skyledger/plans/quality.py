@@ -14,7 +14,8 @@ from skyledger.sources.flight_files import accepted_files
 
 def loaded_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Landing lines of the files that load, with their landing ids."""
-    return rows.join(bounded_broadcast(accepted_files(rows, files)), "source_file", "left_semi")
+    return rows.join(bounded_broadcast(accepted_files(rows, files), bounded_by=files), "source_file",
+                     "left_semi")
 
 
 def _in_period(date_col):

@@ -110,5 +110,6 @@ def ingest_flight_lines(rows: DataFrame, files: DataFrame, processed_at=None,
         good = accepted_files(rows, files)
     if only_files is not None:
         good = good.join(only_files.select("source_file").distinct(), "source_file", "left_semi")
-    loaded = rows.join(bounded_broadcast(good), "source_file", "left_semi")
+    # Accepted files are a subset of the manifest, so the manifest bounds them.
+    loaded = rows.join(bounded_broadcast(good, bounded_by=files), "source_file", "left_semi")
     return typed_flight_lines(loaded).withColumn("processed_dttm", instant_literal(processed_at))
