@@ -41,7 +41,10 @@ def stage_weather(raw_weather: DataFrame) -> DataFrame:
     the job.
     """
     t = F.col("local_time")
-    local_time = fail_if(t.isNull() | day_first_timestamp(t).isNull(),
+    # Raw readings come from data lines (line 2 on); the line test keeps a
+    # header line that an optimizer reaches early from failing the job.
+    data_line = F.coalesce(F.col("line_no") != 1, F.lit(True))
+    local_time = fail_if(data_line & (t.isNull() | day_first_timestamp(t).isNull()),
                          "unparsable weather time", day_first_timestamp(t))
     return raw_weather.select(
         "airport_rk", local_time.alias("local_time"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from skyledger.functions.clock import clock_int
 from skyledger.functions.loadtime import utc_text, utc_wall_clock_literal
 from skyledger.functions.rowtext import field_text, row_md5
-from skyledger.operators.history import as_of, current_flag, ntz, validity_intervals
+from skyledger.operators.history import as_of, current_flag, next_in_order, ntz, validity_intervals
 from skyledger.operators.transforms import round_half_up_int
 from skyledger.functions.guards import fail_if
 from skyledger.schemas import HISTORY_COLUMNS, HISTORY_TEXT_LIMITS, WEATHER_MEASURES
@@ -82,14 +82,17 @@ def build_weather_history(stg_weather: DataFrame, processed_at=None, strict: boo
 def history_checks(history: DataFrame) -> DataFrame:
     """Violation count of each history integrity check, one row per check."""
     keyed = Window.partitionBy("hash_key")
-    in_order = Window.partitionBy(STATION).orderBy("effective_from_dttm", "effective_to_dttm")
     over_long = F.lit(False)
     for c, n in HISTORY_TEXT_LIMITS.items():
         over_long = over_long | F.coalesce(F.length(F.rtrim(F.col(c))) > n, F.lit(False))
-    rows = history.select(
+    # No filter touches the history here: a filter on a validated column could
+    # be pushed below the upstream row selection and raise on rows it excludes.
+    chained = next_in_order(history, [STATION], "effective_from_dttm", [F.col("effective_to_dttm")],
+                            "effective_from_dttm", "next_from")
+    rows = chained.select(
         "hash_key", STATION, "effective_from_dttm", "effective_to_dttm", "is_current_flg", over_long.alias("over_long"),
         F.when(F.col("hash_key").isNotNull(), F.count(F.lit(1)).over(keyed)).alias("copies"),
-        F.lead("effective_from_dttm").over(in_order).alias("next_from"),
+        "next_from",
     )
     chain_broken = F.when(F.col("next_from").isNotNull(),
                           F.col("effective_to_dttm") != F.col("next_from") - F.expr("INTERVAL '0.001' SECOND")
@@ -122,36 +125,62 @@ def current_readings(history: DataFrame) -> DataFrame:
         "description_rain", "descr_vision", "horiz_vision")
 
 
-def ordered_versions(versions: DataFrame) -> DataFrame:
-    """Versions numbered in history order (time, then unrounded measures)."""
-    order = Window.partitionBy(STATION).orderBy(
-        "local_time", *[F.col(c).asc_nulls_first() for c in WEATHER_MEASURES])
-    return versions.withColumn("__rn", F.row_number().over(order))
-
-
 def change_history(stg_weather: DataFrame, processed_at=None) -> DataFrame:
     """Merge consecutive versions whose ten rounded measures are all equal.
 
-    Runs are found in exact history order with a running count of changes;
-    each run keeps its first start, its last end and its last current flag.
+    Runs are found in exact history order (time, then unrounded measures),
+    first within each (station, month) with a running count of changes, then
+    stitched across months on a small table of one row per station and month:
+    a month's first run joins the previous month's last run when their
+    measures match, through any number of single-run months.  Each run keeps
+    its first start, its last end and its last current flag.
     """
-    rows = history_rows(ordered_versions(weather_versions(stg_weather, processed_at)),
-                        strict=False, extra=["__rn"])
-    order = Window.partitionBy(STATION).orderBy("__rn")
+    order = ["local_time", *[F.col(c).asc_nulls_first() for c in WEATHER_MEASURES]]
+    v = weather_versions(stg_weather, processed_at).withColumn(
+        "__b", F.year("local_time") * 12 + F.month("local_time"))
+    v = v.withColumn("__li", F.row_number().over(Window.partitionBy(STATION, "__b").orderBy(*order)))
+    rows = history_rows(v, strict=False, extra=["__b", "__li"])
+
+    in_month = Window.partitionBy(STATION, "__b").orderBy("__li")
     same = F.lit(True)
     for m in WEATHER_MEASURES:
-        same = same & F.col(m).eqNullSafe(F.lag(m).over(order))
-    flagged = rows.withColumn("__new", F.when(F.lag("__rn").over(order).isNull() | ~same, 1).otherwise(0))
+        same = same & F.col(m).eqNullSafe(F.lag(m).over(in_month))
+    flagged = rows.withColumn("__new", F.when(F.lag("__li").over(in_month).isNull() | ~same, 1).otherwise(0))
     flagged = flagged.withColumn("__run", F.sum("__new").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return flagged.groupBy(STATION, "__run").agg(
+        in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = flagged.groupBy(STATION, "__b", "__run").agg(
+        *[F.first(m).alias(m) for m in WEATHER_MEASURES],
+        F.min_by("effective_from_dttm", "__li").alias("__from"),
+        F.max_by("effective_to_dttm", "__li").alias("__to"),
+        F.max_by("is_current_flg", "__li").alias("__current"),
+        F.count(F.lit(1)).alias("__n"))
+
+    measures = F.struct(*[F.col(m) for m in WEATHER_MEASURES])
+    months = runs.groupBy(STATION, "__b").agg(
+        F.max("__run").alias("__runs"),
+        F.min_by(measures, "__run").alias("__first_m"),
+        F.max_by(measures, "__run").alias("__last_m"))
+    by_month = Window.partitionBy(STATION).orderBy("__b")
+    prev_last, prev_b, prev_runs = (F.lag("__last_m").over(by_month), F.lag("__b").over(by_month),
+                                    F.lag("__runs").over(by_month))
+    continues = prev_b.isNotNull()
+    for m in WEATHER_MEASURES:
+        continues = continues & F.col(f"__first_m.{m}").eqNullSafe(prev_last[m])
+    candidate = (F.when(~continues, F.struct(F.col("__b").alias("b"), F.lit(1).cast("long").alias("r")))
+                 .when(prev_runs > 1, F.struct(prev_b.alias("b"), prev_runs.cast("long").alias("r"))))
+    anchors = months.withColumn("__cand", candidate).withColumn("__anchor", F.last("__cand", ignorenulls=True).over(
+        by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow))).select(STATION, "__b", "__anchor")
+
+    pos = F.struct(F.col("__b").alias("b"), F.col("__run").cast("long").alias("r"))
+    grouped = runs.join(anchors, [STATION, "__b"]).withColumn(
+        "__group", F.when(F.col("__run") == 1, F.col("__anchor")).otherwise(pos)).withColumn("__pos", pos)
+    return grouped.groupBy(STATION, "__group").agg(
         *[F.first(m).alias(m) for m in WEATHER_MEASURES],
-        F.min_by("effective_from_dttm", "__rn").alias("effective_from_dttm"),
-        F.max_by("effective_to_dttm", "__rn").alias("effective_to_dttm"),
-        F.max_by("is_current_flg", "__rn").alias("is_current_flg"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select(STATION, *WEATHER_MEASURES, "effective_from_dttm", "effective_to_dttm",
-             "is_current_flg", "versions")
+        F.min_by("__from", "__pos").alias("effective_from_dttm"),
+        F.max_by("__to", "__pos").alias("effective_to_dttm"),
+        F.max_by("__current", "__pos").alias("is_current_flg"),
+        F.sum("__n").cast("bigint").alias("versions"),
+    ).select(STATION, *WEATHER_MEASURES, "effective_from_dttm", "effective_to_dttm", "is_current_flg", "versions")
 
 
 def in_force_hourly(history: DataFrame, start: str = "2024-01-01 00:00:00",

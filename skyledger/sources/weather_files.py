@@ -84,8 +84,11 @@ def typed_weather_lines(lines: DataFrame) -> DataFrame:
     parsed = parsed_weather_lines(lines)
     fail = F.raise_error(F.concat(F.lit("malformed weather line "), F.col("station_file"),
                                   F.lit(":"), F.col("line_no").cast("string")))
+    # The header test repeats inside the condition: an optimizer may evaluate
+    # these columns before the header line is filtered out.
+    fails = _is_bad() & (F.col("line_no") != 1)
     cols = [F.col("airport_rk"), F.col("line_no")]
     for name, dtype in WEATHER_FIELDS:
         value = typed(F.col(f"f_{name}"), dtype)
-        cols.append(F.when(_is_bad(), fail.cast(dtype)).otherwise(value).alias(name))
+        cols.append(F.when(fails, fail.cast(dtype)).otherwise(value).alias(name))
     return parsed.select(*cols)

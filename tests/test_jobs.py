@@ -225,3 +225,27 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_dimension(spark, small_dir):
     land = Landing.from_folder(spark, small_dir)
     plan = catalog._completed(land)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_change_history_stitches_runs_across_months(spark):
+    from decimal import Decimal
+    from skyledger.plans import weather
+
+    def reading(when, temp, text="Mist"):
+        return ("KJAC", when, Decimal(temp), Decimal("600.1"), Decimal("1010.0"), 50, "calm", 2, None,
+                text, "Clear", Decimal("16.0"))
+
+    rows = [reading(dt.datetime(2024, 1, 30, 9), "-3.9"), reading(dt.datetime(2024, 2, 2, 9), "-4.1"),
+            reading(dt.datetime(2024, 3, 5, 9), "-4.0"), reading(dt.datetime(2024, 3, 6, 9), "2.0"),
+            reading(dt.datetime(2024, 4, 1, 9), "2.2"), reading(dt.datetime(2024, 4, 2, 9), "-4.0"),
+            reading(dt.datetime(2024, 4, 2, 9), "-4.0", "Snow")]
+    stg = spark.createDataFrame(rows, "airport_rk string, local_time timestamp_ntz, air_temperature decimal(4,1), "
+                                      "pressure_ground decimal(5,1), pressure_sea decimal(5,1), humidity int, "
+                                      "mean_wind string, wind_speed int, wind_speed_10_m string, "
+                                      "description_rain string, descr_vision string, horiz_vision decimal(4,1)")
+    runs = sorted((r.effective_from_dttm, r.air_temperature, r.description_rain, r.versions, r.is_current_flg)
+                  for r in weather.change_history(stg, P).collect())
+    assert runs == [(dt.datetime(2024, 1, 30, 9), -4, "Mist", 3, False),
+                    (dt.datetime(2024, 3, 6, 9), 2, "Mist", 2, False),
+                    (dt.datetime(2024, 4, 2, 9), -4, "Mist", 1, False),
+                    (dt.datetime(2024, 4, 2, 9), -4, "Snow", 1, True)]

@@ -64,3 +64,17 @@ def test_split_by_flag_and_date_range(spark):
                                    (dt.date(2024, 7, 1),), (None,)], "d date")
     kept = filter_date_range(dates, "d", dt.date(2024, 1, 1), dt.date(2024, 6, 30))
     assert sorted(r.d for r in kept.collect()) == [dt.date(2024, 1, 1), dt.date(2024, 6, 30)]
+
+
+def test_as_of_carries_versions_across_months(spark):
+    versions = spark.createDataFrame([
+        ("S", ts(2024, 1, 20, 9), ts(2024, 3, 10, 5, 59, 59, 999000), 1),
+        ("S", ts(2024, 3, 10, 6), ts(5998, 12, 31, 23, 59, 59, 999000), 2),
+        ("T", ts(2024, 2, 1, 0), ts(5998, 12, 31, 23, 59, 59, 999000), 3)],
+        "k string, f timestamp_ntz, e timestamp_ntz, v int")
+    queries = spark.createDataFrame([("S", ts(2024, 1, 1)), ("S", ts(2024, 2, 15)), ("S", ts(2024, 3, 1)),
+                                     ("S", ts(2024, 3, 10, 6)), ("S", ts(2024, 6, 30)), ("T", ts(2024, 1, 31)),
+                                     ("T", ts(2024, 5, 5))], "k string, t timestamp_ntz")
+    got = {(r.k, r.t, r.v) for r in as_of(queries, versions, "k", "t", "f", "e", ["v"]).collect()}
+    assert got == {("S", ts(2024, 2, 15), 1), ("S", ts(2024, 3, 1), 1), ("S", ts(2024, 3, 10, 6), 2),
+                   ("S", ts(2024, 6, 30), 2), ("T", ts(2024, 5, 5), 3)}
