@@ -18,8 +18,8 @@ from skyledger.functions.codes import cancellation_reason
 from skyledger.functions.loadtime import instant_literal
 from skyledger.operators.joins import left_lookup
 from skyledger.operators.transforms import filter_in_list, split_by_flag
-from skyledger.functions.guards import fail_if, limited_text
-from skyledger.schemas import CANCELLATION_CODE_LIMIT, DELAY_CAUSE_COLUMNS, FLIGHT_FACT_KEY
+from skyledger.functions.guards import checked_id, fail_if
+from skyledger.schemas import CANCELLATION_CODE_LIMIT, DELAY_CAUSE_COLUMNS, FLIGHT_FACT_KEY, FLIGHT_TEXT_LIMITS
 
 # The four origin airports the facts cover by default.
 DEFAULT_ORIGINS = ("JAC", "LAR", "GCC", "RIW")
@@ -56,7 +56,7 @@ def completed_flights(stg_flights: DataFrame, dimension: DataFrame, origins=DEFA
     causes = [F.coalesce(F.col(c), F.lit(0)).alias(
         "late_aircraft_min" if c == "late_aircraft_delay_min" else c) for c in DELAY_CAUSE_COLUMNS]
     return rows.select(
-        F.expr("uuid()").alias("flight_id"),
+        checked_id(FLIGHT_TEXT_LIMITS).alias("flight_id"),
         "carrier_flight_num", "flight_date", instant("scheduled_dep_tm"), instant("actual_dep_tm"),
         "origin_airport_dk", "dest_airport_dk", "carrier_code", "distance_miles",
         "dep_delay_min", "arr_delay_min", *causes,
@@ -70,11 +70,10 @@ def cancelled_flights(stg_flights: DataFrame, dimension: DataFrame, origins=DEFA
     """Cancelled departures with their wall-clock scheduled time and reason."""
     rows = _in_scope(stg_flights, dimension, origins, cancelled=True)
     return rows.select(
-        F.expr("uuid()").alias("cancellation_id"),
+        checked_id({**FLIGHT_TEXT_LIMITS, **CANCELLATION_CODE_LIMIT}).alias("cancellation_id"),
         "carrier_flight_num",
         wall_clock("scheduled_dep_tm", reference_minutes).alias("scheduled_dep_tm"),
-        "origin_airport_dk", "dest_airport_dk", "carrier_code",
-        limited_text("cancellation_code", CANCELLATION_CODE_LIMIT["cancellation_code"]),
+        "origin_airport_dk", "dest_airport_dk", "carrier_code", "cancellation_code",
         cancellation_reason(F.col("cancellation_code")).alias("cancellation_reason"),
         instant_literal(processed_at).alias("processed_dttm"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import clock_int, clock_text_invalid, day_first_timestamp, us_date
 from skyledger.functions.codes import numeric_to_flag
-from skyledger.functions.guards import fail_if, limited_text
+from skyledger.functions.guards import checked_id, fail_if
 from skyledger.functions.loadtime import instant_literal
 from skyledger.operators.transforms import filter_date_range, round_half_even_int
 from skyledger.schemas import (
@@ -96,13 +96,7 @@ def stage_flights(raw_flights: DataFrame, start: date = PERIOD_START, end: date
 
 def stage_flights_from_values(distinct: DataFrame, processed_at=None) -> DataFrame:
     """Round, check lengths and add ids to distinct staged values."""
-    cols = []
-    for c in distinct.columns:
-        if c in STAGED_FLIGHT_ROUNDED:
-            cols.append(round_half_even_int(F.col(c)).alias(c))
-        elif c in FLIGHT_TEXT_LIMITS:
-            cols.append(limited_text(c, FLIGHT_TEXT_LIMITS[c]))
-        else:
-            cols.append(F.col(c))
-    return distinct.select(F.expr("uuid()").alias("flight_id"), *cols,
+    cols = [round_half_even_int(F.col(c)).alias(c) if c in STAGED_FLIGHT_ROUNDED else F.col(c)
+            for c in distinct.columns]
+    return distinct.select(checked_id(FLIGHT_TEXT_LIMITS).alias("flight_id"), *cols,
                            instant_literal(processed_at).alias("processed_dttm"))

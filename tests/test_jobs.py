@@ -249,3 +249,16 @@ def test_change_history_stitches_runs_across_months(spark):
                     (dt.datetime(2024, 3, 6, 9), 2, "Mist", 2, False),
                     (dt.datetime(2024, 4, 2, 9), -4, "Mist", 1, False),
                     (dt.datetime(2024, 4, 2, 9), -4, "Snow", 1, True)]
+
+
+def test_rejected_file_rows_never_fail_a_later_step(spark):
+    good, bad = "ontime-2024-01-0000.csv", "ontime-2024-01-0000-s.csv"
+    lines = [flight_line(1, good),
+             flight_line(2, bad, origin_code="JACKSONHOLEX", carrier_code="TOOLONG"),
+             flight_line(3, bad, field_count=29)]
+    rows, manifest = landing(spark, lines, [good, bad])
+    stg = staging.stage_flights(ingest_flight_lines(rows, manifest, P), processed_at=P)
+    dim = spark.createDataFrame([(1, "KJAC", "small", "Jackson", "KJAC", "JAC")],
+                                "id bigint, ident string, type string, name string, icao_code string, iata_code string")
+    assert facts.completed_flights(stg, dim, processed_at=P).count() == 1
+    assert stg.count() == 1
