@@ -56,29 +56,29 @@ def clock_text_invalid(text: Column) -> Column:
     return text.isNotNull() & clock_int(text).isNull()
 
 
-def _minute(h: Column, reference_minutes: bool) -> Column:
+def _minute(h: Column, zero_small_minutes: bool) -> Column:
     m = h % 100
-    if reference_minutes:
+    if zero_small_minutes:
         # The original load replaced a one-digit minute instead of padding it,
         # so minutes 1 to 9 read as 0.
         return F.when(m.between(1, 9), F.lit(0)).otherwise(m)
     return m
 
 
-def clock_invalid(h: Column, reference_minutes: bool = False) -> Column:
+def clock_invalid(h: Column, zero_small_minutes: bool = False) -> Column:
     """True where an ``HHMM`` value cannot form a time of day.
 
     Valid values run from 0 to 2400 (the midnight that ends the day) with a
-    minute below 60.  With ``reference_minutes`` the minute is first read as
+    minute below 60.  With ``zero_small_minutes`` the minute is first read as
     the original load reads it, so 2401-2409 become a valid 24:00.
     """
     hours = F.floor(h / 100)
-    minute = _minute(h, reference_minutes)
+    minute = _minute(h, zero_small_minutes)
     total = hours * 100 + minute
     return h.isNotNull() & ((h < 0) | (total > 2400) | (minute >= 60))
 
 
-def clock_on_date(date: Column, h: Column, reference_minutes: bool = False) -> Column:
+def clock_on_date(date: Column, h: Column, zero_small_minutes: bool = False) -> Column:
     """Wall-clock timestamp of ``HHMM`` value ``h`` on ``date``.
 
     ``date`` 00:00 plus ``h div 100`` hours and ``h mod 100`` minutes, so 2400
@@ -87,7 +87,7 @@ def clock_on_date(date: Column, h: Column, reference_minutes: bool = False) -> C
     """
     hours = F.floor(h / 100).cast("int")
     return date.cast(T.TimestampNTZType()) + F.make_dt_interval(
-        F.lit(0), hours, _minute(h, reference_minutes).cast("int"), F.lit(0)
+        F.lit(0), hours, _minute(h, zero_small_minutes).cast("int"), F.lit(0)
     )
 
 

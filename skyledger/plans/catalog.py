@@ -62,14 +62,14 @@ def _history(land: Landing) -> DataFrame:
     return weather.build_weather_history(_stg_weather(land), DEFAULT_LOAD_TIME)
 
 
-def _completed(land: Landing, origins=facts.DEFAULT_ORIGINS, tz="UTC", reference_minutes=False) -> DataFrame:
+def _completed(land: Landing, origins=facts.DEFAULT_ORIGINS, tz="UTC", zero_small_minutes=False) -> DataFrame:
     return facts.completed_flights(_stg_flights(land), _dimension(land), origins, tz, DEFAULT_LOAD_TIME,
-                                   reference_minutes)
+                                   zero_small_minutes)
 
 
-def _cancelled(land: Landing, origins=facts.DEFAULT_ORIGINS, reference_minutes=False) -> DataFrame:
+def _cancelled(land: Landing, origins=facts.DEFAULT_ORIGINS, zero_small_minutes=False) -> DataFrame:
     return facts.cancelled_flights(_stg_flights(land), _dimension(land), origins, DEFAULT_LOAD_TIME,
-                                   reference_minutes)
+                                   zero_small_minutes)
 
 
 def _unique(df: DataFrame) -> None:
@@ -164,14 +164,14 @@ def completed_flights_mountain_time(spark, folder):
                     "dds", "completed_flights_mountain", [_unique])
 
 
-def completed_flights_reference_minutes(spark, folder):
-    return _publish(spark, _completed(_land(spark, folder), reference_minutes=True),
-                    "dds", "completed_flights_reference_minutes", [_unique])
+def completed_flights_zero_small_minutes(spark, folder):
+    return _publish(spark, _completed(_land(spark, folder), zero_small_minutes=True),
+                    "dds", "completed_flights_zero_small_minutes", [_unique])
 
 
-def cancelled_flights_reference_minutes(spark, folder):
-    return _publish(spark, _cancelled(_land(spark, folder), reference_minutes=True),
-                    "dds", "cancelled_flights_reference_minutes", [_unique])
+def cancelled_flights_zero_small_minutes(spark, folder):
+    return _publish(spark, _cancelled(_land(spark, folder), zero_small_minutes=True),
+                    "dds", "cancelled_flights_zero_small_minutes", [_unique])
 
 
 def _all_origins(spark, rows: DataFrame, table: str) -> DataFrame:

@@ -25,11 +25,11 @@ from skyledger.schemas import CANCELLATION_CODE_LIMIT, DELAY_CAUSE_COLUMNS, FLIG
 DEFAULT_ORIGINS = ("JAC", "LAR", "GCC", "RIW")
 
 
-def wall_clock(col: str, reference_minutes: bool = False) -> Column:
+def wall_clock(col: str, zero_small_minutes: bool = False) -> Column:
     """Flight-date wall clock of an ``HHMM`` column; invalid values fail."""
     h = F.col(col)
-    return fail_if(clock_invalid(h, reference_minutes), f"{col} is not a time of day",
-                   clock_on_date(F.col("flight_date"), h, reference_minutes))
+    return fail_if(clock_invalid(h, zero_small_minutes), f"{col} is not a time of day",
+                   clock_on_date(F.col("flight_date"), h, zero_small_minutes))
 
 
 def _in_scope(stg_flights: DataFrame, dimension: DataFrame, origins, cancelled: bool) -> DataFrame:
@@ -41,17 +41,17 @@ def _in_scope(stg_flights: DataFrame, dimension: DataFrame, origins, cancelled:
 
 def completed_flights(stg_flights: DataFrame, dimension: DataFrame, origins=DEFAULT_ORIGINS,
                       tz: str = "UTC", processed_at=None,
-                      reference_minutes: bool = False) -> DataFrame:
+                      zero_small_minutes: bool = False) -> DataFrame:
     """Non-cancelled departures with four instants and zero-filled delay causes.
 
     ``origins=None`` covers every origin.  Wall-clock times are read as
-    instants in ``tz``.  With ``reference_minutes`` one-digit minutes read as
+    instants in ``tz``.  With ``zero_small_minutes`` one-digit minutes read as
     zero, as the original load computed them.
     """
     rows = _in_scope(stg_flights, dimension, origins, cancelled=False)
 
     def instant(c: str) -> Column:
-        return wall_clock_instant(wall_clock(c, reference_minutes), tz).alias(c)
+        return wall_clock_instant(wall_clock(c, zero_small_minutes), tz).alias(c)
 
     causes = [F.coalesce(F.col(c), F.lit(0)).alias(
         "late_aircraft_min" if c == "late_aircraft_delay_min" else c) for c in DELAY_CAUSE_COLUMNS]
@@ -66,13 +66,13 @@ def completed_flights(stg_flights: DataFrame, dimension: DataFrame, origins=DEFA
 
 
 def cancelled_flights(stg_flights: DataFrame, dimension: DataFrame, origins=DEFAULT_ORIGINS,
-                      processed_at=None, reference_minutes: bool = False) -> DataFrame:
+                      processed_at=None, zero_small_minutes: bool = False) -> DataFrame:
     """Cancelled departures with their wall-clock scheduled time and reason."""
     rows = _in_scope(stg_flights, dimension, origins, cancelled=True)
     return rows.select(
         checked_id({**FLIGHT_TEXT_LIMITS, **CANCELLATION_CODE_LIMIT}).alias("cancellation_id"),
         "carrier_flight_num",
-        wall_clock("scheduled_dep_tm", reference_minutes).alias("scheduled_dep_tm"),
+        wall_clock("scheduled_dep_tm", zero_small_minutes).alias("scheduled_dep_tm"),
         "origin_airport_dk", "dest_airport_dk", "carrier_code", "cancellation_code",
         cancellation_reason(F.col("cancellation_code")).alias("cancellation_reason"),
         instant_literal(processed_at).alias("processed_dttm"),

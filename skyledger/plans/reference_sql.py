@@ -120,9 +120,9 @@ SELECT DISTINCT id, ident, type, name, icao_code, iata_code FROM airport_directo
 _ORIGINS = "('JAC', 'LAR', 'GCC', 'RIW')"
 
 
-def _wall(col: str, reference_minutes: bool = False) -> str:
+def _wall(col: str, zero_small_minutes: bool = False) -> str:
     minute = f"({col} % 100)"
-    if reference_minutes:
+    if zero_small_minutes:
         minute = f"(CASE WHEN {col} % 100 BETWEEN 1 AND 9 THEN 0 ELSE {col} % 100 END)"
     return f"(CAST(flight_date AS TIMESTAMP) + to_hours({col} // 100) + to_minutes({minute}))"
 
@@ -136,9 +136,9 @@ def _in_scope(cancelled: bool, origins: str | None) -> str:
 
 
 def completed_flights_sql(origins: str | None = _ORIGINS, tz: str = "UTC",
-                          reference_minutes: bool = False) -> str:
+                          zero_small_minutes: bool = False) -> str:
     def inst(c: str) -> str:
-        return f"({_wall(c, reference_minutes)} AT TIME ZONE '{tz}') AS {c}"
+        return f"({_wall(c, zero_small_minutes)} AT TIME ZONE '{tz}') AS {c}"
 
     return f"""
 SELECT CAST(gen_random_uuid() AS VARCHAR) AS flight_id, carrier_flight_num, flight_date,
@@ -152,10 +152,10 @@ FROM ({_in_scope(False, origins)})
 """
 
 
-def cancelled_flights_sql(origins: str | None = _ORIGINS, reference_minutes: bool = False) -> str:
+def cancelled_flights_sql(origins: str | None = _ORIGINS, zero_small_minutes: bool = False) -> str:
     return f"""
 SELECT CAST(gen_random_uuid() AS VARCHAR) AS cancellation_id, carrier_flight_num,
-  {_wall('scheduled_dep_tm', reference_minutes)} AS scheduled_dep_tm,
+  {_wall('scheduled_dep_tm', zero_small_minutes)} AS scheduled_dep_tm,
   origin_airport_dk, dest_airport_dk, carrier_code, cancellation_code,
   CASE cancellation_code WHEN 'A' THEN 'Carrier' WHEN 'B' THEN 'Weather'
        WHEN 'C' THEN 'National Air System' WHEN 'D' THEN 'Security' ELSE 'Unknown' END
@@ -672,8 +672,8 @@ REFERENCE_SQL = {
     "build_cancelled_flights": CANCELLED_FLIGHTS_SQL,
     "refresh_layer_table": COMPLETED_FLIGHTS_SQL,
     "completed_flights_mountain_time": completed_flights_sql(tz="America/Denver"),
-    "completed_flights_reference_minutes": completed_flights_sql(reference_minutes=True),
-    "cancelled_flights_reference_minutes": cancelled_flights_sql(reference_minutes=True),
+    "completed_flights_reference_minutes": completed_flights_sql(zero_small_minutes=True),
+    "cancelled_flights_reference_minutes": cancelled_flights_sql(zero_small_minutes=True),
     "completed_flights_all_origins": COMPLETED_FLIGHTS_ALL_ORIGINS_SQL,
     "cancelled_flights_all_origins": CANCELLED_FLIGHTS_ALL_ORIGINS_SQL,
     "ingest_weather_files": RAW_WEATHER_SQL,

@@ -48,7 +48,7 @@ class Options:
     end: object = staging.PERIOD_END
     origins: tuple | None = facts.DEFAULT_ORIGINS
     tz: str = "UTC"
-    reference_minutes: bool = False
+    zero_small_minutes: bool = False
 
 
 @dataclass
@@ -90,10 +90,10 @@ STEPS: list[Step] = [
         wh.read("stg", "stg_weather"), opt.processed_at), (_history_keys,)),
     Step("completed_flights", "dds", lambda wh, land, opt: facts.completed_flights(
         wh.read("stg", "stg_flights"), _dimension(wh, land, opt), opt.origins, opt.tz,
-        opt.processed_at, opt.reference_minutes), (_unique_facts,)),
+        opt.processed_at, opt.zero_small_minutes), (_unique_facts,)),
     Step("cancelled_flights", "dds", lambda wh, land, opt: facts.cancelled_flights(
         wh.read("stg", "stg_flights"), _dimension(wh, land, opt), opt.origins,
-        opt.processed_at, opt.reference_minutes), (_unique_facts,)),
+        opt.processed_at, opt.zero_small_minutes), (_unique_facts,)),
 ]
 STEP_BY_TABLE = {s.table: s for s in STEPS}
 WEATHER_BRANCH = ["raw_airports", "raw_weather", "stg_airports", "stg_weather", "dict_airports",

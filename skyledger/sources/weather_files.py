@@ -24,7 +24,7 @@ def station_of(file_col: Column) -> Column:
 
 
 def parsed_weather_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their split fields and the parse verdict.
+    """Data lines with their split fields and the parse outcome.
 
     Columns: line_id, station_file, line_no, airport_rk, field_count,
     balanced, the fourteen unquoted text fields (``f_<name>``) and

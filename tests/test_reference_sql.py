@@ -10,7 +10,9 @@ from tests.compare import assert_same, duck
 ALIASES = {"stg_airports": "stage_airports", "dict_airports": "publish_airport_dimension",
            "stg_weather": "stage_weather", "weather_history": "build_weather_history",
            "stg_flights": "stage_flights", "completed_flights": "build_completed_flights",
-           "cancelled_flights": "build_cancelled_flights"}
+           "cancelled_flights": "build_cancelled_flights",
+           "completed_flights_reference_minutes": "completed_flights_zero_small_minutes",
+           "cancelled_flights_reference_minutes": "cancelled_flights_zero_small_minutes"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
