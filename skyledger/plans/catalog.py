@@ -175,11 +175,12 @@ def cancelled_flights_zero_small_minutes(spark, folder):
 
 
 def _all_origins(spark, rows: DataFrame, table: str) -> DataFrame:
+    """Write the candidates once with their key-copy counts, then publish the
+    unique-key rows and quarantine the rest by filtering the written table."""
     wh = warehouse(spark)
-    staged = wh.refresh(rows, "work", f"{table}_candidates")
-    kept, repeated = facts.split_repeated_keys(staged)
-    wh.refresh(repeated, "quarantine", f"{table}_repeated_keys")
-    return wh.refresh(kept, "dds", table, [_unique])
+    staged = wh.refresh(facts.count_key_copies(rows), "work", f"{table}_candidates")
+    wh.refresh(staged.where(F.col("key_copies") > 1), "quarantine", f"{table}_repeated_keys")
+    return wh.refresh(staged.where(F.col("key_copies") == 1).drop("key_copies"), "dds", table, [_unique])
 
 
 def completed_flights_all_origins(spark, folder):

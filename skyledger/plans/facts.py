@@ -79,8 +79,8 @@ def cancelled_flights(stg_flights: DataFrame, dimension: DataFrame, origins=DEFA
     )
 
 
-def split_repeated_keys(df: DataFrame, keys: list[str] = FLIGHT_FACT_KEY) -> tuple[DataFrame, DataFrame]:
-    """(rows whose complete key is unique, rows whose complete key repeats).
+def count_key_copies(df: DataFrame, keys: list[str] = FLIGHT_FACT_KEY, out: str = "key_copies") -> DataFrame:
+    """Add how many rows share each row's complete key (1 where a key part is NULL).
 
     One shuffle on the full key, which spreads even a hot origin because the
     flight number and time are part of it.
@@ -88,8 +88,13 @@ def split_repeated_keys(df: DataFrame, keys: list[str] = FLIGHT_FACT_KEY) -> tup
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    counted = df.withColumn("__copies", F.when(complete, F.count(F.lit(1)).over(
-        Window.partitionBy(*keys))).otherwise(F.lit(1)))
+    return df.withColumn(out, F.when(complete, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+                         .otherwise(F.lit(1)))
+
+
+def split_repeated_keys(df: DataFrame, keys: list[str] = FLIGHT_FACT_KEY) -> tuple[DataFrame, DataFrame]:
+    """(rows whose complete key is unique, rows whose complete key repeats)."""
+    counted = count_key_copies(df, keys, "__copies")
     kept = counted.where(F.col("__copies") == 1).drop("__copies")
     repeated = counted.where(F.col("__copies") > 1).drop("__copies")
     return kept, repeated
