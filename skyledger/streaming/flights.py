@@ -105,9 +105,18 @@ def facts_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension:
     staged = wh.append(staged, *STAGED)
     completed = facts.completed_flights(staged, dimension, origins, tz, processed_at)
     cancelled = facts.cancelled_flights(staged, dimension, origins, processed_at)
+    # A key includes the scheduled departure, which lies on the flight date or
+    # the next midnight, so only existing facts within a day of the batch's
+    # dates can clash; the range filter reaches the Parquet scan.
+    span = staged.agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
+    lo = F.lit(span["lo"]).cast("timestamp_ntz")
+    hi = F.date_add(F.lit(span["hi"]), 2).cast("timestamp_ntz")
+    near = {COMPLETED: F.col("flight_date").between(F.date_sub(F.lit(span["lo"]), 1),
+                                                    F.date_add(F.lit(span["hi"]), 1)),
+            CANCELLED: (F.col("scheduled_dep_tm") >= lo) & (F.col("scheduled_dep_tm") < hi)}
     for rows, table in ((completed, COMPLETED), (cancelled, CANCELLED)):
         if wh.exists(*table):
-            keys = wh.read(*table).select(*FLIGHT_FACT_KEY)
+            keys = wh.read(*table).where(near[table]).select(*FLIGHT_FACT_KEY)
             combined = keys.unionByName(rows.select(*FLIGHT_FACT_KEY))
             require_unique(combined, FLIGHT_FACT_KEY, "flight_fact_unique_key")
         wh.append(rows, *table, checks=[lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")])
