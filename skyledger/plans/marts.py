@@ -10,7 +10,6 @@ from skyledger.operators.history import as_of
 from skyledger.operators.joins import bounded_broadcast
 from skyledger.plans.facts import DEFAULT_ORIGINS
 from skyledger.plans.staging import PERIOD_END, PERIOD_START
-from skyledger.schemas import FLIGHT_CLOCK_FIELDS, FLIGHT_FIELD_NAMES
 
 
 def _mean(col: str):
