@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.checks import require_unique
 from skyledger.schemas import FLIGHT_FACT_KEY
-from skyledger.sources.flight_files import ingest_flight_lines
+from skyledger.sources.flight_files import file_load_report, ingest_flight_lines
 from skyledger.sources.tables import Warehouse
 
 
@@ -22,18 +22,24 @@ def resume_flight_ingest(wh: Warehouse, rows: DataFrame, files: DataFrame, proce
                          arrived_by=None, layer: str = "raw", table: str = "raw_flights") -> DataFrame:
     """Load the accepted files that are not in the raw table yet.
 
-    The raw table itself records which files are loaded (its distinct
-    ``source_file`` values, read from one column), and each call commits its
-    rows in a single append, so a stopped run is resumed by calling again and
-    a repeated call loads nothing twice.  Returns the raw table afterwards.
+    The raw table's commit record lists the files it holds; each call
+    appends the rows of its newly accepted files and extends that list in
+    the same commit, so a stopped run is resumed by calling again and a
+    repeated call loads nothing twice.  Only file names (bounded by the
+    manifest) pass through the driver.  Returns the raw table afterwards.
     """
+    done = set(wh.meta(layer, table).get("source_files", [])) if wh.exists(layer, table) else set()
     candidates = files_arrived_by(files, arrived_by).select("source_file")
-    if wh.exists(layer, table):
-        loaded = wh.read(layer, table).select("source_file").distinct()
-        candidates = candidates.join(loaded, "source_file", "left_anti")
-    new_rows = ingest_flight_lines(rows, files, processed_at, only_files=candidates)
-    if not wh.exists(layer, table) or new_rows.limit(1).count() > 0:
-        wh.append(new_rows, layer, table)
+    if done:
+        seen = files.sparkSession.createDataFrame([(f,) for f in sorted(done)], "source_file string")
+        candidates = candidates.join(F.broadcast(seen), "source_file", "left_anti")
+    report = file_load_report(rows.join(candidates, "source_file", "left_semi"), files.join(
+        candidates, "source_file", "left_semi"))
+    accepted = [r.source_file for r in report.where(F.col("status") == "loaded").select("source_file").collect()]
+    if accepted or not wh.exists(layer, table):
+        chosen = files.sparkSession.createDataFrame([(f,) for f in accepted], "source_file string")
+        new_rows = ingest_flight_lines(rows, files, processed_at, only_files=chosen)
+        wh.append(new_rows, layer, table, meta_items={"source_files": accepted})
     return wh.read(layer, table)
 
 

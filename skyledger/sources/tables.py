@@ -146,13 +146,18 @@ class Warehouse:
             raise
         return seg, self.spark.read.schema(df.schema).parquet(path)
 
+    def meta(self, layer: str, name: str) -> dict:
+        """Small facts recorded with the current version (e.g. loaded files)."""
+        record = self._commit_record(layer, name)
+        return dict(record.get("meta", {})) if record else {}
+
     def _commit(self, layer: str, name: str, segments: list[str], schema: T.StructType,
-                attempts: int = 5, based_on: int | None = None) -> None:
+                attempts: int = 5, based_on: int | None = None, meta: dict | None = None) -> None:
         """Create the next version's marker.  Creation fails if another writer
         took that number first; a replace then tries the next free number,
         while an append (``based_on`` its starting version) fails rather than
         drop the other writer's rows."""
-        record = json.dumps({"segments": segments, "schema": schema.jsonValue()})
+        record = json.dumps({"segments": segments, "schema": schema.jsonValue(), "meta": meta or {}})
         for attempt in range(attempts):
             versions = self._versions(layer, name)
             latest = versions[-1] if versions else 0
@@ -185,10 +190,13 @@ class Warehouse:
         self._commit(layer, name, [seg], df.schema)
         return staged
 
-    def append(self, df: DataFrame, layer: str, name: str, checks: Iterable[Check] = ()) -> DataFrame:
+    def append(self, df: DataFrame, layer: str, name: str, checks: Iterable[Check] = (),
+               meta_items: dict[str, list] | None = None) -> DataFrame:
         """Add rows to a table (created if absent), keeping what it holds.
 
-        Checks run on the new rows only.  Returns the new rows as written.
+        Checks run on the new rows only.  ``meta_items`` extends lists kept
+        with the version (e.g. the files the rows came from) in the same
+        commit as the rows.  Returns the new rows as written.
         """
         versions = self._versions(layer, name)
         base = versions[-1] if versions else 0
@@ -201,7 +209,10 @@ class Warehouse:
         except Exception:
             self._delete_own(f"{self.table_dir(layer, name)}/{seg}")
             raise
-        self._commit(layer, name, segments + [seg], df.schema, based_on=base)
+        meta = dict(record.get("meta", {})) if record else {}
+        for key, items in (meta_items or {}).items():
+            meta[key] = sorted(set(meta.get(key, [])) | set(items))
+        self._commit(layer, name, segments + [seg], df.schema, based_on=base, meta=meta)
         return staged
 
     # ------------------------------------------------------------ run markers

@@ -41,36 +41,38 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _new_files(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Files of the batch that no earlier batch loaded or rejected.
+def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, processed_at=None) -> DataFrame:
+    """Load one micro-batch of landing lines; returns the raw rows it added.
 
-    The batch names a handful of files (at most ``maxFilesPerTrigger``), so
-    their names filter the raw table by value; every appended segment holds
-    whole files, so Parquet statistics skip the segments of other files.
+    The raw and rejected tables record the files they hold in their commit
+    records, in the same commit as the rows, so a replayed batch finds its
+    files there and adds nothing.  Only file names (at most
+    ``maxFilesPerTrigger`` per batch) pass through the driver.
     """
-    names = [r.source_file for r in batch.select("source_file").distinct().collect()]
-    files = batch.select("source_file").distinct()
-    for table in (RAW, REJECTED):
-        if wh.exists(*table):
-            seen = wh.read(*table).where(F.col("source_file").isin(names)).select("source_file").distinct()
-            files = files.join(seen, "source_file", "left_anti")
-    return files
-
-
-def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, processed_at=None) -> DataFrame:
-    """Load one micro-batch of landing lines; returns the raw rows it added."""
     processed_at = processed_at or _now()
+    spark = batch.sparkSession
     batch = batch.persist()
     try:
-        fresh = _new_files(wh, batch)
-        report = file_load_report(batch.join(fresh, "source_file", "left_semi"), manifest) \
-            .join(fresh, "source_file", "left_semi")
-        rejected = report.where(F.col("status") != "loaded")
-        if rejected.limit(1).count():
-            wh.append(rejected.withColumn("seen_at", F.lit(processed_at).cast("timestamp")), *REJECTED)
-        rows = ingest_flight_lines(batch, manifest, processed_at, only_files=fresh)
-        if rows.limit(1).count():
-            return wh.append(rows, *RAW)
+        names = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        done = set()
+        for table in (RAW, REJECTED):
+            if wh.exists(*table):
+                done |= set(wh.meta(*table).get("source_files", []))
+        fresh = spark.createDataFrame([(n,) for n in names if n not in done], "source_file string")
+        report = (file_load_report(batch.join(fresh, "source_file", "left_semi"), manifest)
+                  .join(fresh, "source_file", "left_semi")).collect()
+        rejected = [r for r in report if r.status != "loaded"]
+        if rejected:
+            rows = spark.createDataFrame(
+                [tuple(r) for r in rejected],
+                "source_file string, period string, lines bigint, bad_lines bigint, status string",
+            ).withColumn("seen_at", F.lit(processed_at).cast("timestamp"))
+            wh.append(rows, *REJECTED, meta_items={"source_files": [r.source_file for r in rejected]})
+        accepted = [r.source_file for r in report if r.status == "loaded"]
+        chosen = spark.createDataFrame([(n,) for n in accepted], "source_file string")
+        rows = ingest_flight_lines(batch, manifest, processed_at, only_files=chosen)
+        if accepted:
+            return wh.append(rows, *RAW, meta_items={"source_files": accepted})
         return rows.limit(0)
     finally:
         batch.unpersist()
