@@ -262,3 +262,21 @@ def test_rejected_file_rows_never_fail_a_later_step(spark):
                                 "id bigint, ident string, type string, name string, icao_code string, iata_code string")
     assert facts.completed_flights(stg, dim, processed_at=P).count() == 1
     assert stg.count() == 1
+
+
+def test_times_stay_on_the_flight_date_and_origins_are_a_parameter(spark):
+    f = "ontime-2024-01-0000.csv"
+    lines = [flight_line(1, f, scheduled_dep_tm="2340", actual_dep_tm="2350", wheels_off_tm="2355",
+                         wheels_on_tm="0115"),
+             flight_line(2, f, carrier_flight_num="200", origin_code="DEN")]
+    rows, manifest = landing(spark, lines, [f])
+    stg = staging.stage_flights(ingest_flight_lines(rows, manifest, P), processed_at=P)
+    dim = spark.createDataFrame([(1, "KJAC", "small", "Jackson", "KJAC", "JAC"),
+                                 (2, "KDEN", "large", "Denver", "KDEN", "DEN")],
+                                "id bigint, ident string, type string, name string, icao_code string, iata_code string")
+    jac = facts.completed_flights(stg, dim, processed_at=P).collect()
+    assert [r.origin_airport_dk for r in jac] == ["JAC"]
+    # A landing after midnight is attached to the flight date, so it precedes the departure.
+    assert jac[0].wheels_on_tm < jac[0].actual_dep_tm
+    den = facts.completed_flights(stg, dim, origins=["DEN"], processed_at=P).collect()
+    assert [r.carrier_flight_num for r in den] == ["200"]
