@@ -1,4 +1,4 @@
-"""Column functions on hand-written values, including awkward ones."""
+"""Column functions on hand-written values, including awkward ones (all made up)."""
 
 import datetime as dt
 import hashlib

@@ -18,6 +18,7 @@ P = dt.datetime(2024, 7, 15, 6, tzinfo=dt.timezone.utc)
 
 
 def flight_line(row_id, source_file, **fields):
+    # Made-up flight line for the tests; fields override the defaults below.
     base = dict(year="2024", month="1", flight_dt="1/5/2024 12:00:00 AM", carrier_code="ZD", tail_num="N1",
                 carrier_flight_num="100", origin_code="JAC", origin_city_name="Jackson, WY", dest_code="DEN",
                 dest_city_name="Denver, CO", scheduled_dep_tm="0905", actual_dep_tm="0910",
@@ -232,6 +233,7 @@ def test_change_history_stitches_runs_across_months(spark):
     from skyledger.plans import weather
 
     def reading(when, temp, text="Mist"):
+        # Made-up staged reading for the test.
         return ("KJAC", when, Decimal(temp), Decimal("600.1"), Decimal("1010.0"), 50, "calm", 2, None,
                 text, "Clear", Decimal("16.0"))
 

@@ -1,4 +1,4 @@
-"""Table operators on small hand-built tables."""
+"""Table operators on small hand-built tables (made-up rows)."""
 
 import datetime as dt
 
