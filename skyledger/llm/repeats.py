@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LENGTH = 50
@@ -24,6 +24,8 @@ ANCHOR = 20
 _CHOICES = LENGTH - ANCHOR + 1
 #: Bytes of text, and passages, that a task handles at once.
 BLOCK, PASSAGES = 4_000_000, 50_000
+#: Parts that anchors are dealt into, so that passages of an anchor stay together.
+PARTS = 1 << 24
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -32,10 +34,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all strings of each text: text number, hash and place.
+    """Anchors of all strings of each text: text number, key and place.
 
     An anchor serves a run of neighbouring strings; ``place`` packs the start of
-    the first, the anchor's distance from it and the run's length less one.
+    the first, the anchor's distance from it and the run's length less one.  The
+    key holds 48 bits of the anchor's hash, then 8 bits each of a hash of the 15
+    bytes before and after it: equal strings agree on one of these sides.
     """
     raw = b"".join(texts) + bytes(LENGTH + 8)
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
@@ -60,7 +64,10 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     count = np.diff(np.concatenate([new, [len(first)]]))
     first, anchor = first[new], anchor[new]
     place = (first - starts[own[first]]) << 10 | (anchor - first) << 5 | count - 1
-    return own[first], hashes[anchor].view(np.int64), place
+    before = _mix(words[np.maximum(anchor - 15, 0)] ^ _mix(words[np.maximum(anchor - 8, 0)]))
+    after = _mix(words[anchor + ANCHOR] ^ _mix(words[anchor + ANCHOR + 7]))
+    sides = before >> np.uint64(56) << np.uint64(8) | after >> np.uint64(56)
+    return own[first], hashes[anchor] << np.uint64(16) | sides, place
 
 
 def _rank(*parts: np.ndarray) -> np.ndarray:
@@ -128,13 +135,31 @@ def repeated_strings(passages: pd.DataFrame) -> np.ndarray:
     return np.add.reduceat(hit.astype(np.int64) << step, np.cumsum(count) - count)
 
 
-def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _planes(values: np.ndarray) -> bytes:
+    """Low halves, then high halves: numbers of similar size compress well."""
+    return values.astype("<i8").view("<u4").reshape(-1, 2).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, dtype="<u4").reshape(2, -1).T.copy().view("<i8").ravel()
+
+
+def _anchor_blocks(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.DataFrame]:
+    """Anchors of a few megabytes of text, packed in one row for each share."""
     for batch in batches:
         ids, texts, size = [], [], 0
         for doc, text in [*zip(batch["doc"], batch["text"], strict=True), (None, None)]:
             if texts and (text is None or size > BLOCK):
-                own, anchor, place = find_anchors(texts)
-                yield pd.DataFrame({"doc": np.array(ids, dtype=np.int64)[own], "anchor": anchor, "place": place})
+                own, key, place = find_anchors(texts)
+                share = (key >> np.uint64(16)) % np.uint64(shares)
+                order = np.argsort(share, kind="stable")
+                doc_of, key, place = np.array(ids, dtype=np.int64)[own[order]], key[order], place[order]
+                names, cuts = np.unique(share[order], return_index=True)
+                ends = [*cuts[1:], len(order)]
+                yield pd.DataFrame({
+                    "share": names.astype(np.int32), "docs": [_planes(doc_of[a:b]) for a, b in zip(cuts, ends, strict=True)],
+                    "keys": [key[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)],
+                    "places": [_planes(place[a:b]) for a, b in zip(cuts, ends, strict=True)]})
                 ids, texts, size = [], [], 0
             if text is not None:
                 ids.append(doc)
@@ -142,19 +167,38 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 size += len(text)
 
 
+def _in_two_documents(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    order = np.argsort(key)
+    sorted_key, sorted_doc = key[order], doc[order]
+    start = np.flatnonzero(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]]))
+    several = np.minimum.reduceat(sorted_doc, start) < np.maximum.reduceat(sorted_doc, start)
+    out = np.empty(len(key), dtype=bool)
+    out[order] = np.repeat(several, np.diff([*start, len(key)]))
+    return out
+
+
+def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
+    """Anchors of one share that could belong to a string of two documents."""
+    doc, place = (np.concatenate([_from_planes(x) for x in rows[c]]) for c in ("docs", "places"))
+    key = np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64)
+    use = _in_two_documents(key >> np.uint64(8), doc)
+    use |= _in_two_documents(key & ~np.uint64(0xFF00), doc)
+    return pd.DataFrame({"doc": doc[use], "part": (key[use] >> np.uint64(16)).astype(np.int64) % PARTS, "place": place[use]})
+
+
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc, text, anchors, places in zip(batch["doc"], batch["text"], batch["anchors"], batch["places"], strict=True):
+        for doc, text, parts, places in zip(batch["doc"], batch["text"], batch["parts"], batch["places"], strict=True):
             if len(places):
                 text = bytes(text)
                 first = np.asarray(places) >> 10
                 last = first + (np.asarray(places) & 31) + LENGTH
-                yield pd.DataFrame({"doc": doc, "anchor": anchors, "place": places,
+                yield pd.DataFrame({"doc": doc, "part": parts, "place": places,
                                     "passage": [text[a:b] for a, b in zip(first, last, strict=True)]})
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare passages sorted by anchor, whole anchors at a time."""
+    """Compare passages sorted by part, whole parts at a time."""
     held: list[pd.DataFrame] = []
     for batch in _with_end(batches):
         if batch is not None:
@@ -164,7 +208,7 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not held:
             continue
         rows = pd.concat(held, ignore_index=True)
-        cut = len(rows) if batch is None else int(np.searchsorted(rows["anchor"].to_numpy(), rows["anchor"].iloc[-1]))
+        cut = len(rows) if batch is None else int(np.searchsorted(rows["part"].to_numpy(), rows["part"].iloc[-1]))
         held = [rows.iloc[cut:]] if cut < len(rows) else []
         if cut:
             ready = rows.iloc[:cut]
@@ -205,14 +249,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     copies = digests.join(first, "digest").where("doc > original").select(F.col("doc").alias("copy")).distinct().checkpoint()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = shape.repartition(parts, "doc")
-    originals = shape.join(copies, F.col("doc") == F.col("copy"), "left_anti")
-    anchors = originals.mapInPandas(_anchors, "doc long, anchor long, place long")
-    same = Window.partitionBy("anchor")
-    shared = anchors.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same)).where("low < high")
-    wanted = shared.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"), F.collect_list("place").alias("places"))
-    passages = dealt.join(wanted, "doc").mapInPandas(_passages, "doc long, anchor long, place long, passage binary")
-    found = passages.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInPandas(_compared, "doc long, first long, mask long")
-    cuts = found.groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("mask").alias("masks")).checkpoint()
+    shares = 4 * parts
+    blocks = dealt.join(copies, F.col("doc") == F.col("copy"), "left_anti").mapInPandas(
+        lambda batches: _anchor_blocks(batches, shares), "share int, docs binary, keys binary, places binary")
+    shared = blocks.groupBy("share").applyInPandas(_shared_anchors, "doc long, part int, place long")
+    wanted = shared.groupBy("doc").agg(F.collect_list("part").alias("parts"), F.collect_list("place").alias("places"))
+    passages = dealt.join(wanted, "doc").mapInPandas(_passages, "doc long, part int, place long, passage binary")
+    found = passages.repartition(parts, "part").sortWithinPartitions("part").mapInPandas(_compared, "doc long, first long, mask long")
+    cuts = found.groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("mask").alias("masks"))
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
