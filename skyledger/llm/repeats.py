@@ -240,10 +240,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``kept``, the bytes that stay.  Texts count as UTF-8 bytes, NULL as empty;
     documents under 50 bytes never lose anything.  A repeat is judged on the
     input, so of a passage's copies the one with the smallest key stays.  Keys
-    are integers and not NULL; of rows that repeat a key and differ in text,
-    none makes the others' passages repeats.
+    are integers; rows without a key count as one document before all others.
+    Of rows that repeat a key, none makes the others' passages repeats.
     """
-    shape = docs.select(F.col(key).cast("long").alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"))
+    # A key that cannot be NULL keeps Spark from filtering some uses of the dealt
+    # texts and not others, so that one shuffle serves them all.
+    no_key = F.lit(int(np.iinfo(np.int64).min))
+    shape = docs.select(F.coalesce(F.col(key).cast("long"), no_key).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"))
     digests = shape.select("doc", F.sha2("text", 256).alias("digest")).checkpoint()
     first = digests.groupBy("digest").agg(F.min("doc").alias("original"))
     copies = digests.join(first, "digest").where("doc > original").select(F.col("doc").alias("copy")).distinct().checkpoint()
@@ -273,7 +276,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     marked = dealt.join(copies, F.col("doc") == F.col("copy"), "left").join(cuts, "doc", "left").select(
         "doc", "text", F.col("copy").isNotNull().alias("copied"), "firsts", "masks")
-    return marked.mapInPandas(apply, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
+    return marked.mapInPandas(apply, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumn("key", F.nullif("key", no_key)).withColumnRenamed("key", key)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
