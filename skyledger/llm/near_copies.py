@@ -127,7 +127,7 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def band_keys(texts: DataFrame, bands: int = BANDS, rows: int = BAND_SIZE) -> DataFrame:
-    """``id`` and ``bands``, one hash a band, of every text that has words.
+    """``id``, ``digest`` and ``bands``, one hash a band, of every text with words.
 
     A shingle weighs one plus the logarithm of its count, so repetition matters
     without ruling.
@@ -142,9 +142,10 @@ def band_keys(texts: DataFrame, bands: int = BANDS, rows: int = BAND_SIZE) -> Da
                     keys = _mix(keys * _ODD + signature[:, r::rows])
                 keys = _mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
                 filled = np.flatnonzero(np.bincount(owner, minlength=high - low))
-                yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high][filled], "bands": list(keys[filled])})
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high][filled], "digest": batch["digest"].to_numpy()[low:high][filled],
+                                    "bands": list(keys[filled])})
 
-    return texts.mapInPandas(sign, "id long, bands array<long>")
+    return texts.mapInPandas(sign, "id long, digest string, bands array<long>")
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -204,8 +205,7 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, least: float = SIMILARITY)
             out.append(both / max(len(a) + len(b) - both, 1))
         return pd.Series(out, dtype=float)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    grams = texts.join(wanted, "id", "left_semi").mapInPandas(collect, "id long, grams binary").checkpoint()
+    grams = texts.mapInPandas(collect, "id long, grams binary").dropDuplicates(["id"]).checkpoint()
     left, right = (grams.select(F.col("id").alias(x), F.col("grams").alias(f"{x}_grams")) for x in "ab")
     return pairs.join(left, "a").join(right, "b").where(common("a_grams", "b_grams") >= least).select("a", "b")
 
@@ -217,17 +217,20 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     least ``least`` similarity connect; a document without copies is its own
     class.  ``links`` counts the compared texts that a document's text is
     similar to.  Equal texts share a class even without words, except that NULL
-    and empty texts stay alone.  Keys are integers and not NULL; rows that
-    repeat a key are judged by their own text.
+    and empty texts stay alone.  Keys are integers; of rows that repeat a
+    key and differ in text, one stands for all in comparisons.
     """
     digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
     members = docs.select(F.col(key).cast("long").alias("key"), digest.alias("digest"), (F.coalesce(F.length(text), F.lit(0)) == 0).alias("empty"))
     members = members.checkpoint()
-    first = members.where("not empty").groupBy("digest").agg(F.min("key").alias("id"))
-    keyed = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), digest.alias("digest")).where("text <> ''")
-    texts = keyed.join(first, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("id", "text")
-    pairs = candidate_pairs(band_keys(texts)).checkpoint()
-    links = similar_pairs(texts, pairs, least).checkpoint()
+    first = members.where("not empty").groupBy("digest").agg(F.min("key").alias("id")).checkpoint()
+    texts = docs.select(F.col(key).cast("long").alias("id"), digest.alias("digest"), F.col(text).alias("text")).where("text <> ''")
+    # Signatures are made where the texts lie; only the small result is shuffled.
+    banded = band_keys(texts).join(first, ["id", "digest"], "left_semi").dropDuplicates(["id"]).checkpoint()
+    pairs = candidate_pairs(banded).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(banded, "id").select("id", "digest")
+    compared = texts.join(wanted, ["id", "digest"], "left_semi")
+    links = similar_pairs(compared, pairs, least).checkpoint()
     both = links.union(links.select("b", "a")).toDF("a", "b")
     degree = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
     classes = _classes(degree, both).join(degree, "id")
