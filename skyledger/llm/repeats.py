@@ -136,12 +136,12 @@ def repeated_strings(passages: pd.DataFrame) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Low halves, then high halves: numbers of similar size compress well."""
-    return values.astype("<i8").view("<u4").reshape(-1, 2).T.tobytes()
+    """All first bytes, then all second bytes ...: similar numbers compress well."""
+    return values.astype("<i8").view("u1").reshape(-1, 8).T.tobytes()
 
 
 def _from_planes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, dtype="<u4").reshape(2, -1).T.copy().view("<i8").ravel()
+    return np.frombuffer(planes, dtype="u1").reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def _anchor_blocks(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.DataFrame]:
@@ -253,7 +253,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = shape.repartition(parts, "doc")
     shares = 4 * parts
-    blocks = dealt.join(copies, F.col("doc") == F.col("copy"), "left_anti").mapInPandas(
+    # An anti join would be moved below the deal and shuffle the texts once more.
+    originals = dealt.join(copies, F.col("doc") == F.col("copy"), "left").where("copy is null").select("doc", "text")
+    blocks = originals.mapInPandas(
         lambda batches: _anchor_blocks(batches, shares), "share int, docs binary, keys binary, places binary")
     shared = blocks.groupBy("share").applyInPandas(_shared_anchors, "doc long, part int, place long")
     wanted = shared.groupBy("doc").agg(F.collect_list("part").alias("parts"), F.collect_list("place").alias("places"))
