@@ -122,7 +122,7 @@ def with_following(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), place.alias("place"))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     inner = rows.where("key is not null").approxQuantile("place", [i / parts for i in range(1, parts)], 0.1 / parts)
-    dealt = Bucketizer(splits=[float("-inf"), *sorted({x for x in inner if np.isfinite(x)}), float("inf")],
+    dealt = Bucketizer(splits=[float("-inf"), *sorted({x for x in inner if np.isfinite(x)} or {0.0}), float("inf")],
                        inputCol="place", outputCol="part").transform(rows)
     tops = dealt.groupBy("part").agg(F.max("place").alias("place")).orderBy("part").collect()
     guests = [(top.place, host.part) for top, host in zip(tops, [*tops[1:], *tops[:1]], strict=True)]

@@ -117,6 +117,8 @@ def identify(rows: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
     the columns may be NULL; that evidence is then silent.  Ties go to the
     language that comes first by name.
     """
+    if not names:
+        return rows.withColumn("confidence", F.lit(None).cast("double")).withColumn("language", F.lit(None).cast("string"))
     tell = (F.col("letters") >= LEAST_LETTERS) & (F.col("known") >= LEAST_KNOWN)
     read = text_evidence(rows.withColumn("text", F.coalesce("text", F.lit(""))), names, model)
     read = read.withColumn("evidence", F.transform(

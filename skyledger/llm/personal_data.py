@@ -36,7 +36,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_WEAK_NUMBER = re.compile(r"[0-9][\x20().0-9-]{5,30}[0-9]")
+_WEAK_NUMBER = re.compile(r"[0-9]++(?:(?:[\x20.-]|\)[\x20-]?|[\x20-]?\()[0-9]++)*")
 
 Span = tuple[int, int]
 
