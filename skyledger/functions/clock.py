@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DIGITS = r"^[0-9]+$"
-_WEATHER_TIME = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+_DIGITS = r"^[0-9]+\z"
+_WEATHER_TIME = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
 
 
 def us_date(text: Column) -> Column:

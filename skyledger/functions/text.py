@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An optionally signed integer, as year and month fields must be.
-SIGNED_INT = r"^[+-]?[0-9]+$"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 # A plain decimal number with '.' as the point: no exponent, no spaces.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Numeric input a typed column accepts: surrounding spaces, sign, point, exponent.
-NUMERIC_INPUT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-INTEGER_INPUT = r"^\s*[+-]?[0-9]+\s*$"
+NUMERIC_INPUT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+INTEGER_INPUT = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def fits_type(text: Column, dtype: T.DataType) -> Column:
@@ -48,7 +48,8 @@ def typed(text: Column, dtype: T.DataType) -> Column:
 
 def _field_pattern(sep: str) -> str:
     s = re.escape(sep)
-    return f'"(?:[^"]|"")*"|[^{s}"]*'
+    # Possessive runs use no stack, however long a field is.
+    return f'"[^"]*+(?:""[^"]*+)*+"|[^{s}"]*+'
 
 
 def well_formed(line: Column, sep: str = ";") -> Column:

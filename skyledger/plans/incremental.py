@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +51,20 @@ def upsert_facts(existing: DataFrame, incoming: DataFrame, id_col: str = "flight
     """Merge ``incoming`` fact rows into ``existing`` by unique key.
 
     New keys are inserted; existing keys take the incoming row's values and
-    keep their id.  Applying the same incoming rows again changes nothing but
+    keep their id.  Rows with a NULL in their key are the same only when all
+    their values are.  Applying the same incoming rows again changes nothing but
     load times.
     """
-    prior = existing.select(*[F.col(k).alias(f"__k_{k}") for k in key], F.col(id_col).alias("__old_id"))
-    cond = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key]
+    values = [c for c in existing.columns if c not in (id_col, "processed_dttm")]
+    other = [F.col(c).alias(f"__k_{c}") for c in values]
+    prior = existing.select(*other, F.col(id_col).alias("__old_id"))
+    whole_key = reduce(and_, [F.col(k).isNotNull() for k in key])
+    same_values = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in values])
+    cond = [*[F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key], whole_key | same_values]
     updated = (incoming.join(prior, cond, "left")
                .withColumn(id_col, F.coalesce(F.col("__old_id"), F.col(id_col)))
                .select(*existing.columns))
-    untouched = existing.join(incoming.select(*[F.col(k).alias(f"__k_{k}") for k in key]), cond, "left_anti")
+    untouched = existing.join(incoming.select(*other), cond, "left_anti")
     return untouched.unionByName(updated)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import clock_on_date, us_date, utc_hour, utc_wall, wall_clock_instant
+from skyledger.functions.clock import us_date, utc_hour, utc_wall, wall_clock_instant
 from skyledger.operators.history import as_of
 from skyledger.operators.joins import bounded_broadcast
-from skyledger.plans.facts import DEFAULT_ORIGINS
+from skyledger.plans.facts import DEFAULT_ORIGINS, wall_clock
 from skyledger.plans.staging import PERIOD_END, PERIOD_START
 
 
@@ -156,7 +156,7 @@ def overnight_anomalies(completed: DataFrame) -> DataFrame:
 
 
 def key_violations(stg_flights: DataFrame) -> DataFrame:
-    dep = wall_clock_instant(clock_on_date(F.col("flight_date"), F.col("scheduled_dep_tm")), "UTC")
+    dep = wall_clock_instant(wall_clock("scheduled_dep_tm"), "UTC")
     rows = stg_flights.select("carrier_flight_num", dep.alias("scheduled_dep_tm"), "origin_airport_dk",
                               "carrier_code").dropna(subset=["carrier_flight_num", "scheduled_dep_tm",
                                                              "origin_airport_dk"])

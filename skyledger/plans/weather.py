@@ -275,8 +275,9 @@ def reading_gaps(stg_weather: DataFrame, min_gap_minutes: int = 180) -> DataFram
     times = stg_weather.select(STATION, "local_time").distinct()
     v = validity_intervals(times, [STATION], "local_time", [])
     nxt = F.col("effective_to_dttm") + F.expr("INTERVAL '0.001' SECOND")
-    minutes = ((F.unix_micros(nxt.cast("timestamp")) - F.unix_micros(F.col("local_time").cast("timestamp")))
-               / 60_000_000).cast("bigint")
+    gap = nxt - F.col("local_time")
+    minutes = sum((F.extract(F.lit(part), gap).cast("bigint") * size for part, size in (("HOUR", 60), ("MINUTE", 1))),
+                  F.extract(F.lit("DAY"), gap).cast("bigint") * 1440)
     return (v.where(~current_flag(F.col("effective_to_dttm")))
             .select(STATION, F.col("local_time").alias("last_reading"), nxt.alias("next_reading"),
                     minutes.alias("gap_minutes"))

@@ -11,6 +11,7 @@ later step selects.
 
 from __future__ import annotations
 
+import re
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toString())
+    return re.sub("^file:/+", "file:/", fs.makeQualified(p).toUri().toString())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,7 +51,7 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str], schema: T.StructTyp
           .option("nullValue", NULL_MARKER).option("multiLine", multiline)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
           .csv(list(paths)))
-    return df.select(*[f.name for f in schema.fields], CORRUPT, F.col("_metadata.file_path").alias(FILE))
+    return df.select(*[f.name for f in schema.fields], CORRUPT, F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias(FILE))
 
 
 def bad_row(schema: T.StructType) -> Column:
@@ -112,7 +113,7 @@ def load_csv_isolated(spark: SparkSession, paths: Sequence[str], schema: T.Struc
     the others still load.
     """
     listed = [(p, _qualified(spark, p), _exists(spark, p)) for p in paths]
-    present = [q for _, q, ok in listed if ok]
+    present = [p for p, _, ok in listed if ok]
     manifest = spark.createDataFrame([(p, q, ok) for p, q, ok in listed],
                                      f"path string, {FILE} string, present boolean")
     if present:
@@ -132,9 +133,9 @@ def load_csv_isolated(spark: SparkSession, paths: Sequence[str], schema: T.Struc
     if text is None:
         empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("source_file", T.StringType())]))
         return empty, report.drop(FILE)
-    good = bounded_broadcast(report.where(F.col("status") == "loaded").select(FILE))
-    rows = typed_rows(text.join(good, FILE, "left_semi"), schema, strict=False)
-    rows = rows.withColumn("source_file", F.element_at(F.split(F.col(FILE), "/"), -1)).drop(FILE)
+    good = bounded_broadcast(report.where(F.col("status") == "loaded").select(FILE, "path").dropDuplicates([FILE]))
+    rows = typed_rows(text.join(good.select(FILE), FILE, "left_semi"), schema, strict=False).join(good, FILE)
+    rows = rows.withColumn("source_file", F.element_at(F.split("path", "/"), -1)).drop(FILE, "path")
     return rows, report.drop(FILE)
 
 

@@ -57,3 +57,12 @@ def test_isolated_load_with_nothing_present(spark, tmp_path):
     rows, report = load_csv_isolated(spark, [str(tmp_path / "none.csv")], SCHEMA)
     assert rows.count() == 0
     assert [r.status for r in report.collect()] == ["missing"]
+
+
+@pytest.mark.parametrize("name", ["two words.csv", "a+b.csv", "50%25 off.csv"])
+def test_special_characters_in_a_path_lose_no_row(spark, tmp_path, name):
+    f = write(tmp_path / name, "id,name,note\n1,a,b\n2,c,d\n")
+    assert load_keyed_csv(spark, {"k": f}, SCHEMA, "key", sep=",").count() == 2
+    rows, report = load_csv_isolated(spark, [f], SCHEMA)
+    assert [(r.id, r.source_file) for r in rows.orderBy("id").collect()] == [(1, name), (2, name)]
+    assert [(r.status, r.lines) for r in report.collect()] == [("loaded", 2)]
