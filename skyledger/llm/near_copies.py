@@ -148,14 +148,20 @@ def band_keys(texts: DataFrame, bands: int = BANDS, rows: int = BAND_SIZE) -> Da
     return texts.mapInPandas(sign, "id long, digest string, bands array<long>")
 
 
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``id`` and ``class_id``, the smallest id that links lead to, of linked texts.
 
-    ``links`` holds ``a`` and ``b`` in both directions.  Every round takes the
-    smallest class among a text's neighbours and then that class's own class,
-    so chains halve; each round is written to the shared checkpoint folder.
+    ``links`` holds ``a`` and ``b`` in both directions; ``known`` holds the
+    classes that part of the links made before.  Every round takes the smallest
+    class among a text's neighbours and then that class's own class, so chains
+    halve; each round is written to the shared checkpoint folder.
     """
-    state = nodes.select("id", F.col("id").alias("class_id")).checkpoint()
+    state = links.select(F.col("a").alias("id")).distinct()
+    if known is None:
+        state = state.withColumn("class_id", F.col("id"))
+    else:
+        state = state.join(known, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    state = state.checkpoint()
     while True:
         near = links.join(state, F.col("b") == F.col("id")).groupBy("a").agg(F.min("class_id").alias("near"))
         lower = state.join(near, F.col("id") == F.col("a"), "left").select(
@@ -169,16 +175,20 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return state
 
 
-def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts to compare.
+def shared_buckets(banded: DataFrame) -> DataFrame:
+    """``id``, ``band`` and ``n`` for every bucket that holds ``n`` > 1 texts."""
+    rows = banded.select("id", F.explode("bands").alias("band"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    return rows.join(sizes, "band").select("id", "band", "n")
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """First pairs ``a``, ``b`` of texts to compare.
 
     In each bucket of a band, every text meets two others: the smallest id and
     the text that shares most buckets with others, the centre of a group of
     edited copies.  A large group so costs a few pairs for each member.
     """
-    rows = banded.select("id", F.explode("bands").alias("band"))
-    sizes = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(sizes, "band").select("id", "band", "n").checkpoint()
     weight = shared.groupBy("id").agg(F.sum(F.log("n")).alias("weight"))
     ranked = shared.join(weight, "id")
     hubs = ranked.groupBy("band").agg(F.min("id").alias("low"), F.max(F.struct("weight", "id"))["id"].alias("centre"))
@@ -186,8 +196,25 @@ def candidate_pairs(banded: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def similar_pairs(texts: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The pairs whose texts share at least ``least`` of their distinct shingles."""
+def pairs_between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a bucket but no class yet.
+
+    Only they can still join classes.  The largest class of a bucket is never
+    paired with itself, so a large group costs as many pairs as texts that
+    stand outside it.
+    """
+    placed = shared.join(classes, "id", "left").select("id", "band", F.coalesce("class_id", "id").alias("class_id"))
+    sizes = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
+    mixed = placed.join(main.where("classes > 1"), "band").checkpoint()
+    outside = mixed.where("class_id <> main").select("band", F.col("id").alias("one"), F.col("class_id").alias("one_class"))
+    # Two texts outside the largest class meet once, from the smaller id.
+    pairs = outside.join(mixed, "band").where("class_id <> one_class and (class_id = main or one < id)")
+    return pairs.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")).distinct()
+
+
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``id`` and ``grams``, the sorted hashes of each text's distinct shingles."""
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low, high in _blocks(list(batch["text"])):
@@ -196,6 +223,11 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, least: float = SIMILARITY)
                 parts = np.split(small, np.searchsorted(owner, np.arange(1, high - low)))
                 yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "grams": [np.sort(p).tobytes() for p in parts]})
 
+    return texts.mapInPandas(collect, "id long, grams binary").dropDuplicates(["id"])
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The pairs whose texts share at least ``least`` of their distinct shingles."""
     @F.pandas_udf("double")
     def common(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -205,9 +237,12 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, least: float = SIMILARITY)
             out.append(both / max(len(a) + len(b) - both, 1))
         return pd.Series(out, dtype=float)
 
-    grams = texts.mapInPandas(collect, "id long, grams binary").dropDuplicates(["id"]).checkpoint()
-    left, right = (grams.select(F.col("id").alias(x), F.col("grams").alias(f"{x}_grams")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").where(common("a_grams", "b_grams") >= least).select("a", "b")
+    left, right = (sets.select(F.col("id").alias(x), F.col("grams").alias(f"{x}_grams")) for x in "ab")
+    # Sets whose sizes differ too much cannot be similar; this spares their comparison.
+    alike = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * least
+    sizes = sets.select("id", F.length("grams").alias("size"))
+    near = pairs.join(sizes.toDF("a", "a_size"), "a").join(sizes.toDF("b", "b_size"), "b").where(alike).select("a", "b")
+    return near.join(left, "a").join(right, "b").where(common("a_grams", "b_grams") >= least).select("a", "b")
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -227,13 +262,15 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(key).cast("long").alias("id"), digest.alias("digest"), F.col(text).alias("text")).where("text <> ''")
     # Signatures are made where the texts lie; only the small result is shuffled.
     banded = band_keys(texts).join(first, ["id", "digest"], "left_semi").dropDuplicates(["id"]).checkpoint()
-    pairs = candidate_pairs(banded).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(banded, "id").select("id", "digest")
-    compared = texts.join(wanted, ["id", "digest"], "left_semi")
-    links = similar_pairs(compared, pairs, least).checkpoint()
+    shared = shared_buckets(banded).checkpoint()
+    wanted = shared.select("id").distinct().join(banded, "id").select("id", "digest")
+    sets = shingle_sets(texts.join(wanted, ["id", "digest"], "left_semi")).checkpoint()
+    links = similar_pairs(sets, hub_pairs(shared), least).checkpoint()
+    classes = _classes(links.union(links.select("b", "a")).toDF("a", "b"))
+    links = links.union(similar_pairs(sets, pairs_between_classes(shared, classes), least)).distinct().checkpoint()
     both = links.union(links.select("b", "a")).toDF("a", "b")
     degree = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
-    classes = _classes(degree, both).join(degree, "id")
+    classes = _classes(both, classes).join(degree, "id")
     own = first.join(classes, "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     return members.withColumn("digest", F.when(~F.col("empty"), F.col("digest"))).join(own, "digest", "left").select(
         F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))

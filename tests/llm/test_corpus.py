@@ -73,6 +73,27 @@ def test_near_copies_share_a_class(docs):
     assert kept.columns == docs.columns and kept.count() == 9
 
 
+def test_chains_of_edits_make_the_classes_of_all_pairs(spark):
+    rng, versions = random.Random(8), []
+    for chain in range(6):
+        text = words(100 + chain, 200).split(" ")
+        for step in range(12):
+            versions.append(" ".join(text))
+            for _ in range(rng.randint(1, 5)):
+                text[rng.randrange(200)] = f"new{chain}x{step}"
+    rng.shuffle(versions)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (v.split(" ") for v in versions)]
+    want = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    frame = spark.createDataFrame(list(enumerate(versions)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(frame).collect()}
+    assert [got[i] for i in range(len(sets))] == want
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (i % 40), "", f"s{i % 4}" if i % 5 else None, 0, "", "") for i in range(2000)]
     sizes = mixing.measure(spark.createDataFrame(rows, SCHEMA)).checkpoint()
