@@ -102,7 +102,7 @@ def active_aircraft(raw_flights: DataFrame, lg_config_k: int = 14) -> DataFrame:
                              & (F.col("cancelled_flg") == 0) & F.col("tail_num").isNotNull())
     month = F.trunc(d, "month")
     return rows.groupBy("carrier_code", month.alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("tail_num", lg_config_k)).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "tail_num"), lg_config_k)).cast("double")
         .alias("aircraft_estimate"))
 
 
@@ -110,14 +110,15 @@ def raw_profile(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per column: rows, exact NULLs and estimated distinct non-NULL values.
 
     One pass computes every column's NULL count and a mergeable HyperLogLog
-    sketch (relative error about 1% at the default size); the wide result is
+    sketch (relative error about 1% at the default size); sketches skip empty
+    text, so a character stands before every value.  The wide result is
     then unpivoted into one row per column.
     """
     cols = rows.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_config_k)).alias(f"d{i}"))
     wide = rows.agg(*aggs)
     stack = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
     return wide.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, nulls, distinct_estimate)",

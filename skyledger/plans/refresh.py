@@ -124,7 +124,7 @@ def run_refresh(wh: Warehouse, land: Landing, tables: list[str], options: Option
     for step in STEPS:
         if step.table not in wanted:
             continue
-        if step.table == "raw_flights":
+        if step.table == "raw_flights" and step.table not in done:
             write_flight_load_report(wh, land)
         if step.table in done:
             written = wh.read(step.layer, step.table)

@@ -21,11 +21,14 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from typing import Callable, Iterable
+from typing import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skyledger.operators.columns import conform_types
+from skyledger.operators.transforms import apply_defaults
+
 Check = Callable[[DataFrame], None]
 
 
@@ -224,15 +227,23 @@ class Warehouse:
 
 
 def insert_select(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
-                  columns: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None, defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Append the rows of ``df`` to a table, by column list or by position.
 
-    With ``columns`` the input's columns are renamed positionally to them;
-    otherwise they must already carry the table's names.
+    The input's columns fill ``columns``, or all of the table's columns, in
+    order, whatever their own names are.  Values take the table's types;
+    columns that are not listed take their default, else NULL.  The table keeps
+    its layout; one that does not exist yet takes the input's.
     """
-    if columns is not None:
-        df = df.toDF(*columns)
-    return warehouse.append(df, layer, name)
+    table = warehouse.read(layer, name).schema if warehouse.exists(layer, name) else None
+    targets = columns or (table.names if table else df.columns)
+    if len(targets) != len(df.columns):
+        raise ValueError(f"{layer}.{name}: {len(df.columns)} columns given for {len(targets)}")
+    unknown = set(targets) - set(table.names if table else targets)
+    if unknown or len(set(targets)) != len(targets):
+        raise ValueError(f"{layer}.{name}: unknown or repeated columns in {targets}")
+    rows = apply_defaults(df.toDF(*targets), defaults or {})
+    return warehouse.append(conform_types(rows, table) if table else rows, layer, name)
 
 
 def refresh_table(warehouse: Warehouse, df: DataFrame, layer: str, name: str,

@@ -12,11 +12,17 @@ micro-batch is handled by ``foreachBatch``:
 
 The fact stream also stages each file against everything staged before
 (de-duplication by a digest of the nineteen staged values) and appends the
-new completed and cancelled facts.
+new completed and cancelled facts.  Every table it writes lists its finished
+files in the same commit as their rows, so a batch that stopped part-way is
+completed by its replay.
+
+The manifest may be a function that returns it; it is then called in every
+batch and so sees files that were listed after the stream began.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -36,12 +42,23 @@ STAGED = ("stg", "stg_flights")
 COMPLETED = ("dds", "completed_flights")
 CANCELLED = ("dds", "cancelled_flights")
 
+Manifest = DataFrame | Callable[[], DataFrame]
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, processed_at=None) -> DataFrame:
+def _listed(manifest: Manifest) -> DataFrame:
+    return manifest() if callable(manifest) else manifest
+
+
+def _finished(wh: Warehouse, table: tuple[str, str]) -> set[str]:
+    """Files whose rows the table holds."""
+    return set(wh.meta(*table).get("source_files", []))
+
+
+def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, processed_at=None) -> DataFrame:
     """Load one micro-batch of landing lines; returns the raw rows it added.
 
     The raw and rejected tables record the files they hold in their commit
@@ -50,14 +67,12 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, processed
     ``maxFilesPerTrigger`` per batch) pass through the driver.
     """
     processed_at = processed_at or _now()
+    manifest = _listed(manifest)
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         names = [r.source_file for r in batch.select("source_file").distinct().collect()]
-        done = set()
-        for table in (RAW, REJECTED):
-            if wh.exists(*table):
-                done |= set(wh.meta(*table).get("source_files", []))
+        done = _finished(wh, RAW) | _finished(wh, REJECTED)
         fresh = spark.createDataFrame([(n,) for n in names if n not in done], "source_file string")
         report = (file_load_report(batch.join(fresh, "source_file", "left_semi"), manifest)
                   .join(fresh, "source_file", "left_semi")).collect()
@@ -78,7 +93,7 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, processed
         batch.unpersist()
 
 
-def start_flight_ingest(wh: Warehouse, lines: DataFrame, manifest: DataFrame, checkpoint: str,
+def start_flight_ingest(wh: Warehouse, lines: DataFrame, manifest: Manifest, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Run the raw flight load on a stream of landing lines."""
     writer = (lines.writeStream.foreachBatch(lambda df, _: ingest_batch(wh, df, manifest))
@@ -92,19 +107,30 @@ def _value_key():
     return F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256)
 
 
-def facts_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension: DataFrame,
+def facts_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, dimension: DataFrame,
                 origins=facts.DEFAULT_ORIGINS, tz: str = "UTC", processed_at=None) -> None:
-    """Stage one micro-batch against all earlier ones and append its facts."""
+    """Stage one micro-batch against all earlier ones and append its facts.
+
+    The value keys are written last: files they list are finished.  A replay
+    computes the others again and writes only to tables that lack them.
+    """
     processed_at = processed_at or _now()
-    raw = ingest_batch(wh, batch, manifest, processed_at)
-    if raw.limit(1).count() == 0:
+    manifest = _listed(manifest)
+    ingest_batch(wh, batch, manifest, processed_at)
+    names = {r.source_file for r in batch.select("source_file").distinct().collect()}
+    files = sorted((names & _finished(wh, RAW)) - _finished(wh, STAGED_KEYS))
+    if not files:
         return
+    chosen = batch.sparkSession.createDataFrame([(n,) for n in files], "source_file string")
+    raw = ingest_flight_lines(batch, manifest, processed_at, only_files=chosen)
+    done = {"source_files": files}
     values = staging.staged_flight_values(raw).distinct().withColumn("__value_key", _value_key())
     if wh.exists(*STAGED_KEYS):
         values = values.join(wh.read(*STAGED_KEYS), "__value_key", "left_anti")
     values = wh.refresh(values, "work", "stream_staged_values")
     staged = staging.stage_flights_from_values(values.drop("__value_key"), processed_at)
-    staged = wh.append(staged, *STAGED)
+    if not _finished(wh, STAGED).issuperset(files):
+        staged = wh.append(staged, *STAGED, meta_items=done)
     completed = facts.completed_flights(staged, dimension, origins, tz, processed_at)
     cancelled = facts.cancelled_flights(staged, dimension, origins, processed_at)
     # A key includes the scheduled departure, which lies on the flight date or
@@ -117,15 +143,18 @@ def facts_batch(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension:
                                                     F.date_add(F.lit(span["hi"]), 1)),
             CANCELLED: (F.col("scheduled_dep_tm") >= lo) & (F.col("scheduled_dep_tm") < hi)}
     for rows, table in ((completed, COMPLETED), (cancelled, CANCELLED)):
+        if _finished(wh, table).issuperset(files):
+            continue
         if wh.exists(*table):
             keys = wh.read(*table).where(near[table]).select(*FLIGHT_FACT_KEY)
             combined = keys.unionByName(rows.select(*FLIGHT_FACT_KEY))
             require_unique(combined, FLIGHT_FACT_KEY, "flight_fact_unique_key")
-        wh.append(rows, *table, checks=[lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")])
-    wh.append(values.select("__value_key"), *STAGED_KEYS)
+        wh.append(rows, *table, checks=[lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")],
+                  meta_items=done)
+    wh.append(values.select("__value_key"), *STAGED_KEYS, meta_items=done)
 
 
-def start_flight_facts(wh: Warehouse, lines: DataFrame, manifest: DataFrame, dimension: DataFrame,
+def start_flight_facts(wh: Warehouse, lines: DataFrame, manifest: Manifest, dimension: DataFrame,
                        checkpoint: str, origins=facts.DEFAULT_ORIGINS, tz: str = "UTC",
                        available_now: bool = True) -> StreamingQuery:
     """Maintain raw, staged, completed and cancelled tables from a stream."""
