@@ -25,6 +25,11 @@ def us_date(text: Column) -> Column:
     return F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy")
 
 
+def us_date_invalid(text: Column) -> Column:
+    """True where the text is present but is not a valid US date."""
+    return text.isNotNull() & us_date(text).isNull()
+
+
 def day_first_timestamp(text: Column) -> Column:
     """Wall-clock timestamp from ``d.M.yyyy H:mm`` text, seconds optional.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import (
-    clock_int, clock_invalid, clock_on_date, day_first_timestamp, us_date, wall_clock_instant,
+    clock_int, clock_invalid, clock_on_date, day_first_timestamp, us_date, us_date_invalid, wall_clock_instant,
 )
 from skyledger.functions.codes import decode
 from skyledger.functions.rowtext import field_text, row_md5
@@ -17,8 +17,10 @@ from skyledger.functions.guards import fail_if
 
 
 def normalize_dates(df: DataFrame, col: str, out: str) -> DataFrame:
-    """US date-time text (``1/5/2024 12:00:00 AM``) to a date; bad text is NULL."""
-    return df.withColumn(out, us_date(F.col(col)))
+    """US date-time text (``1/5/2024 12:00:00 AM``) to a date; other text
+    fails the job."""
+    c = F.col(col)
+    return df.withColumn(out, fail_if(us_date_invalid(c), f"{col} is not a US date", us_date(c)))
 
 
 def normalize_timestamps(df: DataFrame, col: str, out: str) -> DataFrame:

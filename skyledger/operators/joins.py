@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it is proven to have at most this many
-# rows; larger ones are joined by a shuffle (with adaptive skew handling).
-BROADCAST_ROW_LIMIT = 2_000_000
+# File names are short, so a list of this many is proven small (about 100 MB).
+FILE_LIST_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                      bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def broadcast_file_list(df: DataFrame, max_rows: int = FILE_LIST_LIMIT,
+                        bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark a list of file names for broadcast if it has at most ``max_rows`` rows.
+
+    Such a list is computed from the lines themselves, whose size Spark would
+    take for the size of the list.  A longer one is joined by a shuffle.
 
     ``bounded_by`` is a cheaper table known to have at least as many rows
     (e.g. the file manifest for the set of accepted files); when given, it is
@@ -26,18 +28,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
 
 
 def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                columns: dict[str, str] | None = None,
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                columns: dict[str, str] | None = None) -> DataFrame:
     """Left outer equi-join of ``fact`` to ``dim`` on exact key equality.
 
     Unmatched fact rows stay with NULL dimension columns; a key held by k
     dimension rows gives k copies.  ``columns`` maps output names to dimension
     columns to carry over (none by default, so the join only multiplies).
+    Spark broadcasts the dimension or shuffles both sides by its own estimate.
     """
     columns = columns or {}
     key = "__lookup_key"
     right = dim.select(F.col(dim_key).alias(key),
                        *[F.col(src).alias(out) for out, src in columns.items()])
-    right = bounded_broadcast(right, max_broadcast_rows)
     joined = fact.join(right, fact[fact_key] == right[key], "left")
     return joined.drop(key)

@@ -10,6 +10,7 @@ Load time, period, origins and time zone use the defaults below.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.loadtime import DEFAULT_LOAD_TIME
 from skyledger.operators.checks import require_unique
-from skyledger.plans import facts, incremental, marts, quality, refresh, staging, weather
+from skyledger.plans import facts, incremental, marts, network, quality, refresh, staging, weather
 from skyledger.plans.refresh import Landing, Options
 from skyledger.schemas import FLIGHT_FACT_KEY
 from skyledger.sources import flight_files, weather_files
@@ -32,8 +33,10 @@ SECOND_LOAD_TIME = datetime(2024, 7, 16, 6, 0, 0, tzinfo=timezone.utc)
 MERGE_CUTOFF_SHARE = 0.75
 
 
-def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, f"{shared_dir(spark)}/skyledger-warehouse")
+def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse of a landing folder; every folder has its own."""
+    name = hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse(spark, f"{shared_dir(spark)}/skyledger-warehouse/{name}")
 
 
 def _land(spark: SparkSession, folder: str) -> Landing:
@@ -76,24 +79,29 @@ def _unique(df: DataFrame) -> None:
     require_unique(df, FLIGHT_FACT_KEY, "flight_fact_unique_key")
 
 
-def _publish(spark, df: DataFrame, layer: str, table: str, checks=()) -> DataFrame:
-    return warehouse(spark).refresh(df, layer, table, checks)
+def _publish(spark, folder, df: DataFrame, layer: str, table: str, checks=()) -> DataFrame:
+    return warehouse(spark, folder).refresh(df, layer, table, checks)
+
+
+def _written(spark, folder, df: DataFrame, table: str) -> DataFrame:
+    """``df`` written once, for jobs that read it several times."""
+    return warehouse(spark, folder).refresh(df, "work", table)
 
 
 # ---------------------------------------------------------------- ingest
 
 def ingest_airport_directory(spark, folder):
-    return _publish(spark, raw_airports(_land(spark, folder).airport_directory), "raw", "raw_airports")
+    return _publish(spark, folder, raw_airports(_land(spark, folder).airport_directory), "raw", "raw_airports")
 
 
 def ingest_weather_files(spark, folder):
-    return _publish(spark, weather_files.typed_weather_lines(_land(spark, folder).weather_lines),
+    return _publish(spark, folder, weather_files.typed_weather_lines(_land(spark, folder).weather_lines),
                     "raw", "raw_weather")
 
 
 def ingest_flight_files(spark, folder):
     land = _land(spark, folder)
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     report = refresh.write_flight_load_report(wh, land)
     raw = flight_files.ingest_flight_lines(land.flight_rows, land.flight_files, DEFAULT_LOAD_TIME,
                                            report=report)
@@ -120,7 +128,7 @@ def weather_line_errors(spark, folder):
 def resume_flight_ingest(spark, folder):
     """First load the files delivered by the cutoff, then resume with the rest."""
     land = _land(spark, folder)
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     table = f"raw_flights_resume_{datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     incremental.resume_flight_ingest(wh, land.flight_rows, land.flight_files, DEFAULT_LOAD_TIME,
                                      ARRIVAL_CUTOFF, table=table)
@@ -133,62 +141,62 @@ def resume_flight_ingest(spark, folder):
 # ---------------------------------------------------------------- staging
 
 def stage_airports(spark, folder):
-    return _publish(spark, staging.stage_airports(raw_airports(_land(spark, folder).airport_directory)),
+    return _publish(spark, folder, staging.stage_airports(raw_airports(_land(spark, folder).airport_directory)),
                     "stg", "stg_airports")
 
 
 def publish_airport_dimension(spark, folder):
-    return _publish(spark, _dimension(_land(spark, folder)), "dds_dict", "dict_airports")
+    return _publish(spark, folder, _dimension(_land(spark, folder)), "dds_dict", "dict_airports")
 
 
 def stage_weather(spark, folder):
-    return _publish(spark, _stg_weather(_land(spark, folder)), "stg", "stg_weather")
+    return _publish(spark, folder, _stg_weather(_land(spark, folder)), "stg", "stg_weather")
 
 
 def stage_flights(spark, folder):
-    return _publish(spark, _stg_flights(_land(spark, folder)), "stg", "stg_flights")
+    return _publish(spark, folder, _stg_flights(_land(spark, folder)), "stg", "stg_flights")
 
 
 # ---------------------------------------------------------------- facts
 
 def build_completed_flights(spark, folder):
-    return _publish(spark, _completed(_land(spark, folder)), "dds", "completed_flights", [_unique])
+    return _publish(spark, folder, _completed(_land(spark, folder)), "dds", "completed_flights", [_unique])
 
 
 def build_cancelled_flights(spark, folder):
-    return _publish(spark, _cancelled(_land(spark, folder)), "dds", "cancelled_flights", [_unique])
+    return _publish(spark, folder, _cancelled(_land(spark, folder)), "dds", "cancelled_flights", [_unique])
 
 
 def completed_flights_mountain_time(spark, folder):
-    return _publish(spark, _completed(_land(spark, folder), tz="America/Denver"),
+    return _publish(spark, folder, _completed(_land(spark, folder), tz="America/Denver"),
                     "dds", "completed_flights_mountain", [_unique])
 
 
 def completed_flights_zero_small_minutes(spark, folder):
-    return _publish(spark, _completed(_land(spark, folder), zero_small_minutes=True),
+    return _publish(spark, folder, _completed(_land(spark, folder), zero_small_minutes=True),
                     "dds", "completed_flights_zero_small_minutes", [_unique])
 
 
 def cancelled_flights_zero_small_minutes(spark, folder):
-    return _publish(spark, _cancelled(_land(spark, folder), zero_small_minutes=True),
+    return _publish(spark, folder, _cancelled(_land(spark, folder), zero_small_minutes=True),
                     "dds", "cancelled_flights_zero_small_minutes", [_unique])
 
 
-def _all_origins(spark, rows: DataFrame, table: str) -> DataFrame:
+def _all_origins(spark, folder, rows: DataFrame, table: str) -> DataFrame:
     """Write the candidates once with their key-copy counts, then publish the
     unique-key rows and quarantine the rest by filtering the written table."""
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     staged = wh.refresh(facts.count_key_copies(rows), "work", f"{table}_candidates")
     wh.refresh(staged.where(F.col("key_copies") > 1), "quarantine", f"{table}_repeated_keys")
     return wh.refresh(staged.where(F.col("key_copies") == 1).drop("key_copies"), "dds", table, [_unique])
 
 
 def completed_flights_all_origins(spark, folder):
-    return _all_origins(spark, _completed(_land(spark, folder), origins=None), "completed_flights_all_origins")
+    return _all_origins(spark, folder, _completed(_land(spark, folder), origins=None), "completed_flights_all_origins")
 
 
 def cancelled_flights_all_origins(spark, folder):
-    return _all_origins(spark, _cancelled(_land(spark, folder), origins=None), "cancelled_flights_all_origins")
+    return _all_origins(spark, folder, _cancelled(_land(spark, folder), origins=None), "cancelled_flights_all_origins")
 
 
 def _completed_all_origins_rows(land: Landing) -> DataFrame:
@@ -199,7 +207,7 @@ def _completed_all_origins_rows(land: Landing) -> DataFrame:
 def upsert_flight_facts(spark, folder):
     """Build facts from files delivered by the cutoff, then upsert the rest."""
     land = _land(spark, folder)
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     dim = _dimension(land)
     early = incremental.files_arrived_by(land.flight_files, ARRIVAL_CUTOFF)
     late = land.flight_files.join(early.select("source_file"), "source_file", "left_anti")
@@ -216,7 +224,7 @@ def upsert_flight_facts(spark, folder):
 
 
 def refresh_layer_table(spark, folder):
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     wh.ensure_layer("dds")
     return wh.refresh(_completed(_land(spark, folder)), "dds", "completed_flights", [_unique])
 
@@ -238,8 +246,10 @@ def flights_unknown_origins(spark, folder):
 
 
 def fact_reconciliation(spark, folder):
-    land = _land(spark, folder)
-    return marts.fact_reconciliation(_stg_flights(land), _completed(land), _cancelled(land), _dimension(land))
+    dim = _dimension(_land(spark, folder))
+    staged = _written(spark, folder, _stg_flights(_land(spark, folder)), "staged_for_reconciliation")
+    return marts.fact_reconciliation(staged, facts.completed_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME),
+                                     facts.cancelled_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME), dim)
 
 
 def daily_origin_delays(spark, folder):
@@ -278,15 +288,41 @@ def overnight_time_anomalies(spark, folder):
     return marts.overnight_anomalies(_completed(_land(spark, folder)))
 
 
-def departure_weather(spark, folder):
+def departure_weather(spark, folder, extra=()):
     land = _land(spark, folder)
-    return marts.departure_weather(_completed(land), _history(land), _dimension(land))
+    return marts.departure_weather(_written(spark, folder, _completed(land), "departures"),
+                                   _written(spark, folder, _history(land), "departure_readings"),
+                                   _dimension(land), extra)
 
 
 def weather_delay_exposure(spark, folder):
     return marts.weather_delay_exposure(departure_weather(spark, folder))
 
 
+def route_delay_by_weather(spark, folder):
+    return marts.route_delay_by_weather(departure_weather(spark, folder, ["dest_airport_dk", "arr_delay_min"]))
+
+
+def delay_cause_report(spark, folder):
+    return marts.delay_causes(_completed_all_origins_rows(_land(spark, folder)))
+
+
+def knock_on_delays(spark, folder):
+    return network.knock_on_chains(_raw_flights(_land(spark, folder)))
+
+
+def shortest_air_routes(spark, folder):
+    return network.shortest_routes(_stg_flights(_land(spark, folder)))
+
+
+def add_missing_airports(spark, folder):
+    """Staged airports, then a placeholder for every code that only flights have."""
+    land = _land(spark, folder)
+    wh = warehouse(spark, folder)
+    wh.refresh(staging.stage_airports(raw_airports(land.airport_directory)), "stg", "stg_airports_complete")
+    return incremental.add_missing_airports(wh, _stg_flights(land), "stg", "stg_airports_complete")
+
+
 def cross_file_repeats(spark, folder):
     return quality.cross_file_repeats(_raw_flights(_land(spark, folder)))
 
@@ -332,7 +368,7 @@ def station_airport_links(spark, folder):
 
 def build_weather_history(spark, folder):
     checks = [refresh._history_keys]
-    return _publish(spark, _history(_land(spark, folder)), "dds", "weather_history", checks)
+    return _publish(spark, folder, _history(_land(spark, folder)), "dds", "weather_history", checks)
 
 
 def weather_row_hash_keys(spark, folder):
@@ -353,7 +389,7 @@ def weather_change_history(spark, folder):
 
 
 def weather_in_force_hourly(spark, folder):
-    return weather.in_force_hourly(_history(_land(spark, folder)))
+    return weather.in_force_hourly(_written(spark, folder, _history(_land(spark, folder)), "hourly_readings"))
 
 
 def weather_time_conflicts(spark, folder):
@@ -372,7 +408,7 @@ def daily_station_weather(spark, folder):
 def merge_weather_history(spark, folder):
     """Build the history from the first lines of each file, then merge the rest."""
     land = _land(spark, folder)
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     lines = land.weather_lines
     last = lines.groupBy("station_file").agg(F.max("line_no").alias("__last"))
     cut = lines.join(last, "station_file").withColumn(
@@ -391,20 +427,20 @@ def merge_weather_history(spark, folder):
 # ---------------------------------------------------------------- refresh runs
 
 def refresh_warehouse(spark, folder):
-    return refresh.refresh_warehouse(warehouse(spark), _land(spark, folder), Options(DEFAULT_LOAD_TIME))
+    return refresh.refresh_warehouse(warehouse(spark, folder), _land(spark, folder), Options(DEFAULT_LOAD_TIME))
 
 
 def refresh_weather_branch(spark, folder):
-    return refresh.refresh_weather_branch(warehouse(spark), _land(spark, folder), Options(DEFAULT_LOAD_TIME))
+    return refresh.refresh_weather_branch(warehouse(spark, folder), _land(spark, folder), Options(DEFAULT_LOAD_TIME))
 
 
 def refresh_flight_branch(spark, folder):
-    return refresh.refresh_flight_branch(warehouse(spark), _land(spark, folder), Options(DEFAULT_LOAD_TIME))
+    return refresh.refresh_flight_branch(warehouse(spark, folder), _land(spark, folder), Options(DEFAULT_LOAD_TIME))
 
 
 def restart_warehouse_refresh(spark, folder):
     """A run that stopped after the raw and staging layers, then restarted."""
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     land = _land(spark, folder)
     run_id = f"refresh-{datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     opts = Options(DEFAULT_LOAD_TIME)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.checks import require_unique
 from skyledger.schemas import FLIGHT_FACT_KEY
 from skyledger.sources.flight_files import file_load_report, ingest_flight_lines
-from skyledger.sources.tables import Warehouse
+from skyledger.sources.tables import Warehouse, insert_select
 
 
 def files_arrived_by(files: DataFrame, cutoff) -> DataFrame:
@@ -40,8 +40,8 @@ def resume_flight_ingest(wh: Warehouse, rows: DataFrame, files: DataFrame, proce
         candidates, "source_file", "left_semi"))
     accepted = [r.source_file for r in report.where(F.col("status") == "loaded").select("source_file").collect()]
     if accepted or not wh.exists(layer, table):
-        chosen = files.sparkSession.createDataFrame([(f,) for f in accepted], "source_file string")
-        new_rows = ingest_flight_lines(rows, files, processed_at, only_files=chosen)
+        chosen = files.sparkSession.createDataFrame([(f, "loaded") for f in accepted], "source_file string, status string")
+        new_rows = ingest_flight_lines(rows, files, processed_at, report=chosen)
         wh.append(new_rows, layer, table, meta_items={"source_files": accepted})
     return wh.read(layer, table)
 
@@ -70,5 +70,19 @@ def upsert_facts(existing: DataFrame, incoming: DataFrame, id_col: str = "flight
 
 def checked_upsert(wh: Warehouse, incoming: DataFrame, layer: str, table: str) -> DataFrame:
     """Upsert into a published fact table, validating the key before swapping."""
+    incoming = wh.refresh(incoming, "work", f"{table}_incoming")
     merged = upsert_facts(wh.read(layer, table), incoming)
     return wh.refresh(merged, layer, table, [lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")])
+
+
+def add_missing_airports(wh: Warehouse, stg_flights: DataFrame, layer: str, table: str) -> DataFrame:
+    """Append a placeholder for every code of a flight that no airport has.
+
+    A placeholder holds the code alone; its ICAO code is ``Unknown``.  Codes
+    compare exactly.  A repeated call adds nothing.  Returns the table afterwards.
+    """
+    known = wh.read(layer, table).select("iata_code")
+    used = stg_flights.select(F.explode(F.array("origin_airport_dk", "dest_airport_dk")).alias("iata_code"))
+    missing = used.dropna().distinct().join(known, "iata_code", "left_anti")
+    insert_select(wh, missing, layer, table, ["iata_code"], {"icao_code": F.lit("Unknown")})
+    return wh.read(layer, table)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import us_date, utc_hour, utc_wall, wall_clock_instant
 from skyledger.operators.history import as_of
-from skyledger.operators.joins import bounded_broadcast
 from skyledger.plans.facts import DEFAULT_ORIGINS, wall_clock
 from skyledger.plans.staging import PERIOD_END, PERIOD_START
 
@@ -168,17 +169,17 @@ def key_violations(stg_flights: DataFrame) -> DataFrame:
 
 
 def origin_lookup(stg_flights: DataFrame, dimension: DataFrame) -> DataFrame:
-    dim = bounded_broadcast(dimension.select(
+    dim = dimension.select(
         F.col("iata_code").alias("__code"), F.col("id").alias("airport_id"),
-        F.col("name").alias("airport_name"), "icao_code"))
+        F.col("name").alias("airport_name"), "icao_code")
     joined = stg_flights.join(dim, stg_flights["origin_airport_dk"] == dim["__code"], "left")
     return joined.select("carrier_flight_num", "flight_date", "scheduled_dep_tm", "origin_airport_dk",
                          "carrier_code", "airport_id", "airport_name", "icao_code")
 
 
 def unknown_origins(stg_flights: DataFrame, dimension: DataFrame) -> DataFrame:
-    codes = bounded_broadcast(dimension.where(F.col("iata_code").isNotNull())
-                              .select(F.col("iata_code").alias("origin_airport_dk")).distinct())
+    codes = (dimension.where(F.col("iata_code").isNotNull())
+             .select(F.col("iata_code").alias("origin_airport_dk")).distinct())
     return (stg_flights.join(codes, "origin_airport_dk", "left_anti")
             .groupBy("origin_airport_dk").agg(F.count(F.lit(1)).alias("flights")))
 
@@ -196,9 +197,11 @@ def station_links(stations: DataFrame, dimension: DataFrame) -> DataFrame:
         "airport_rk", "airport_id", "iata_code", "name")
 
 
-def departure_weather(completed: DataFrame, history: DataFrame, dimension: DataFrame) -> DataFrame:
+def departure_weather(completed: DataFrame, history: DataFrame, dimension: DataFrame,
+                      extra: Sequence[str] = ()) -> DataFrame:
     """Each completed flight with its origin station's reading in force at the
-    scheduled departure (UTC instants equal wall clock).
+    scheduled departure (UTC instants equal wall clock), and ``extra`` columns
+    of the flight.
 
     The as-of lookup runs on distinct (station, departure time) pairs, which
     are bounded by stations x minutes of the period however many flights
@@ -206,8 +209,7 @@ def departure_weather(completed: DataFrame, history: DataFrame, dimension: DataF
     """
     stations = (dimension.where(F.col("iata_code").isNotNull()).groupBy("iata_code")
                 .agg(F.min("icao_code").alias("airport_rk")))
-    flights = (completed.join(bounded_broadcast(stations),
-                              completed["origin_airport_dk"] == stations["iata_code"], "left")
+    flights = (completed.join(stations, completed["origin_airport_dk"] == stations["iata_code"], "left")
                .withColumn("__t", utc_wall(F.col("scheduled_dep_tm"))))
     payload = ["effective_from_dttm", "air_temperature", "wind_speed", "horiz_vision", "description_rain"]
     found = as_of(flights.where(F.col("airport_rk").isNotNull()), history, "airport_rk", "__t",
@@ -215,7 +217,7 @@ def departure_weather(completed: DataFrame, history: DataFrame, dimension: DataF
     out = flights.join(found, ["airport_rk", "__t"], "left")
     return out.select("carrier_flight_num", "scheduled_dep_tm", "origin_airport_dk", "airport_rk",
                       "effective_from_dttm", "air_temperature", "wind_speed", "horiz_vision",
-                      "description_rain", "dep_delay_min")
+                      "description_rain", "dep_delay_min", *extra)
 
 
 def weather_delay_exposure(dep_weather: DataFrame) -> DataFrame:
@@ -224,6 +226,37 @@ def weather_delay_exposure(dep_weather: DataFrame) -> DataFrame:
         F.count_if(F.col("dep_delay_min") >= 15).alias("delayed_15"))
 
 
+def route_delay_by_weather(dep_weather: DataFrame) -> DataFrame:
+    """Arrival delay per route and present-weather text at departure.
+
+    A NULL destination and a NULL text are groups of their own.
+    """
+    return dep_weather.groupBy("origin_airport_dk", "dest_airport_dk", "description_rain").agg(
+        F.count(F.lit(1)).alias("flights"), _mean("arr_delay_min").alias("avg_arr_delay"),
+        F.count_if(F.col("arr_delay_min") >= 15).alias("arrived_late_15"))
+
+
+DELAY_CAUSES = {"Carrier": "carrier_delay_min", "Weather": "weather_delay_min",
+                "National Air System": "nas_delay_min", "Security": "security_delay_min",
+                "Late Aircraft": "late_aircraft_min"}
+
+
+def delay_causes(completed: DataFrame) -> DataFrame:
+    """Delay minutes of each cause per origin and month, and their share.
+
+    Every origin and month with a flight has a row for each cause; the share
+    is NULL where no cause brought a minute.
+    """
+    totals = completed.groupBy("origin_airport_dk", F.trunc("flight_date", "month").alias("month")).agg(
+        F.array(*[F.struct(F.lit(cause).alias("cause"), F.count_if(F.col(c) > 0).alias("delayed_flights"),
+                           F.sum(F.col(c).cast("bigint")).alias("minutes"))
+                  for cause, c in DELAY_CAUSES.items()]).alias("causes"),
+        F.sum(sum((F.col(c).cast("bigint") for c in DELAY_CAUSES.values()), F.lit(0))).alias("total"))
+    return totals.select("origin_airport_dk", "month", "total", F.inline("causes")).select(
+        "origin_airport_dk", "month", "cause", "delayed_flights", "minutes",
+        F.try_divide(F.col("minutes").cast("double"), F.col("total").cast("double")).alias("share"))
+
+
 def carrier_monthly_cancellations(stg_flights: DataFrame) -> DataFrame:
     """Per carrier and month of the flight date, over every origin: staged
     flights, cancelled ones and the cancelled share."""

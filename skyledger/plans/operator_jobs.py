@@ -37,13 +37,13 @@ def _staged_values(spark, folder) -> DataFrame:
 def refresh_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the airport dimension after its checks, and read it back."""
     from skyledger.sources.tables import refresh_table as replace
-    return replace(warehouse(spark), _dimension(_land(spark, folder)), "dds_dict", "dict_airports")
+    return replace(warehouse(spark, folder), _dimension(_land(spark, folder)), "dds_dict", "dict_airports")
 
 
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:
     """Append staged airports to a fresh table by column list; return the table."""
     from skyledger.sources.tables import insert_select as insert
-    wh = warehouse(spark)
+    wh = warehouse(spark, folder)
     table = f"stg_airports_inserted_{datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     staged = raw_airports(_land(spark, folder).airport_directory).select(*STAGED_AIRPORT_COLUMNS).distinct()
     insert(wh, staged, "stg", table, columns=STAGED_AIRPORT_COLUMNS)
@@ -145,7 +145,7 @@ STATION_GROUPS = 4
 
 def union_all(spark, folder):
     """Staged weather split into station groups and stacked back into one table."""
-    stg = _stg_weather(_land(spark, folder))
+    stg = catalog._written(spark, folder, _stg_weather(_land(spark, folder)), "staged_for_union")
     group = F.pmod(F.hash("airport_rk"), F.lit(STATION_GROUPS))
     return transforms.union_all(*[stg.where(group == g) for g in range(STATION_GROUPS)])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import clock_int, us_date
-from skyledger.operators.joins import bounded_broadcast
+from skyledger.operators.joins import broadcast_file_list
 from skyledger.plans.staging import PERIOD_END, PERIOD_START
 from skyledger.schemas import FLIGHT_CLOCK_FIELDS, FLIGHT_FIELD_NAMES
 from skyledger.sources.flight_files import accepted_files
@@ -14,7 +14,7 @@ from skyledger.sources.flight_files import accepted_files
 
 def loaded_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Landing lines of the files that load, with their landing ids."""
-    return rows.join(bounded_broadcast(accepted_files(rows, files), bounded_by=files), "source_file",
+    return rows.join(broadcast_file_list(accepted_files(rows, files), bounded_by=files), "source_file",
                      "left_semi")
 
 
@@ -48,7 +48,7 @@ def outside_period(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def late_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of listed files dated before the first day of the file's period."""
-    listed = bounded_broadcast(files.select("source_file", "period"))
+    listed = broadcast_file_list(files.select("source_file", "period"))
     d = us_date(F.col("flight_dt"))
     period_start = F.to_date(F.concat(F.col("period"), F.lit("-01")))
     return (rows.join(listed, "source_file")

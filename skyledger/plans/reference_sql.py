@@ -20,10 +20,6 @@ _NUMERIC_FIELDS = [
     "flights_cnt", "distance", "distance_group_num", "carrier_delay_min", "weather_delay_min",
     "nas_delay_min", "security_delay_min", "late_aircraft_delay_min",
 ]
-_TEXT_FIELDS = [
-    "flight_dt", "carrier_code", "tail_num", "carrier_flight_num", "origin_code", "origin_city_name",
-    "dest_code", "dest_city_name", "scheduled_dep_tm", "actual_dep_tm",
-]
 _ALL_FIELDS = [
     "year", "month", "flight_dt", "carrier_code", "tail_num", "carrier_flight_num", "origin_code",
     "origin_city_name", "dest_code", "dest_city_name", "scheduled_dep_tm", "actual_dep_tm",
@@ -107,8 +103,7 @@ _ROUNDED = ["distance_miles", "dep_delay_min", "arr_delay_min", "carrier_delay_m
 STAGED_FLIGHTS_SQL = f"""
 SELECT CAST(gen_random_uuid() AS VARCHAR) AS flight_id, carrier_flight_num, flight_date,
   scheduled_dep_tm, actual_dep_tm, origin_airport_dk, dest_airport_dk, carrier_code,
-  {", ".join(f"CAST(round_even({c}, 0) AS INTEGER) AS {c}" for c in _ROUNDED[:2])},
-  {", ".join(f"CAST(round_even({c}, 0) AS INTEGER) AS {c}" for c in _ROUNDED[2:])},
+  {", ".join(f"CAST(round_even({c}, 0) AS INTEGER) AS {c}" for c in _ROUNDED)},
   wheels_off_tm, wheels_on_tm, cancelled_flag, cancellation_code, {LOAD_TIME} AS processed_dttm
 FROM ({_STAGED_VALUES})
 """
@@ -467,15 +462,35 @@ FROM (SELECT DISTINCT regexp_replace(station_file, '\\.csv$', '') AS airport_rk
 LEFT JOIN {_DIM} d ON d.icao_code = s.airport_rk
 """
 
-DEPARTURE_WEATHER_SQL = f"""
+_DEPARTURES_WITH_WEATHER = f"""
 WITH st AS (SELECT iata_code, min(icao_code) AS airport_rk FROM {_DIM} WHERE iata_code IS NOT NULL GROUP BY 1),
 h AS (SELECT * FROM ({WEATHER_HISTORY_SQL})),
 c AS (SELECT c.*, st.airport_rk, timezone('UTC', c.scheduled_dep_tm) AS t
       FROM {_COMPLETED} c LEFT JOIN st ON st.iata_code = c.origin_airport_dk)
 SELECT c.carrier_flight_num, c.scheduled_dep_tm, c.origin_airport_dk, c.airport_rk, h.effective_from_dttm,
-  h.air_temperature, h.wind_speed, h.horiz_vision, h.description_rain, c.dep_delay_min
+  h.air_temperature, h.wind_speed, h.horiz_vision, h.description_rain, c.dep_delay_min,
+  c.dest_airport_dk, c.arr_delay_min
 FROM c LEFT JOIN h ON h.airport_rk = c.airport_rk AND h.effective_from_dttm <= c.t AND c.t <= h.effective_to_dttm
 """
+DEPARTURE_WEATHER_SQL = f"SELECT * EXCLUDE (dest_airport_dk, arr_delay_min) FROM ({_DEPARTURES_WITH_WEATHER})"
+
+ROUTE_DELAY_BY_WEATHER_SQL = f"""
+SELECT origin_airport_dk, dest_airport_dk, description_rain, count(*) AS flights, avg(arr_delay_min) AS avg_arr_delay,
+  count(*) FILTER (WHERE arr_delay_min >= 15) AS arrived_late_15
+FROM ({_DEPARTURES_WITH_WEATHER}) GROUP BY ALL
+"""
+
+DELAY_CAUSE_REPORT_SQL = f"""
+WITH causes AS (
+  UNPIVOT (SELECT origin_airport_dk, CAST(date_trunc('month', flight_date) AS DATE) AS month,
+      carrier_delay_min AS "Carrier", weather_delay_min AS "Weather", nas_delay_min AS "National Air System",
+      security_delay_min AS "Security", late_aircraft_min AS "Late Aircraft"
+    FROM ({COMPLETED_FLIGHTS_ALL_ORIGINS_SQL}))
+  ON COLUMNS(* EXCLUDE (origin_airport_dk, month)) INTO NAME cause VALUE lost),
+sums AS (SELECT origin_airport_dk, month, cause, count(*) FILTER (WHERE lost > 0) AS delayed_flights,
+    CAST(sum(lost) AS BIGINT) AS minutes FROM causes GROUP BY ALL)
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY origin_airport_dk, month), 0) AS share FROM sums
+"""
 
 WEATHER_DELAY_EXPOSURE_SQL = f"""
 SELECT origin_airport_dk, description_rain, count(*) AS flights, avg(dep_delay_min) AS avg_dep_delay,
@@ -492,6 +507,37 @@ SELECT origin_airport_dk, count(*) AS n FROM {_STAGED} WHERE dep_delay_min IS NO
 _RAW = f"({RAW_FLIGHTS_SQL})"
 _DATED = f"(SELECT *, {_FLIGHT_DATE} AS flight_date FROM {_RAW})"
 
+_DAY = "PARTITION BY tail_num, flight_date ORDER BY n"
+
+KNOCK_ON_DELAYS_SQL = f"""
+WITH legs AS (
+  SELECT DISTINCT tail_num, flight_date, CAST(scheduled_dep_tm AS INTEGER) AS dep, carrier_code, carrier_flight_num,
+    origin_code, dest_code, dep_delay_min, arr_delay_min
+  FROM {_DATED} WHERE flight_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AND cancelled_flg = 0
+    AND tail_num IS NOT NULL AND scheduled_dep_tm IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY tail_num, flight_date ORDER BY dep NULLS FIRST,
+    carrier_code NULLS FIRST, carrier_flight_num NULLS FIRST, origin_code NULLS FIRST, dest_code NULLS FIRST,
+    dep_delay_min NULLS FIRST, arr_delay_min NULLS FIRST) AS n FROM legs),
+marked AS (SELECT *, coalesce(lag(dest_code) OVER ({_DAY}) = origin_code AND lag(arr_delay_min) OVER ({_DAY}) >= 15
+    AND dep_delay_min >= 15, false) AS late FROM numbered),
+runs AS (SELECT *, sum(CASE WHEN late THEN 0 ELSE 1 END) OVER ({_DAY}) AS run FROM marked),
+firsts AS (SELECT * FROM runs WHERE NOT late),
+rest AS (SELECT tail_num, flight_date, run, count(*) AS legs, sum(dep_delay_min) AS minutes, max(n) AS last_n
+    FROM runs WHERE late GROUP BY ALL)
+SELECT f.tail_num, f.flight_date, f.dep AS first_dep_tm, f.carrier_flight_num AS first_flight_num,
+  f.origin_code AS first_origin, f.arr_delay_min AS first_arr_delay, l.dest_code AS last_dest,
+  r.legs + 1 AS legs, r.minutes AS knock_on_min
+FROM firsts f JOIN rest r USING (tail_num, flight_date, run)
+JOIN runs l ON l.tail_num = r.tail_num AND l.flight_date = r.flight_date AND l.n = r.last_n
+"""
+
+ADD_MISSING_AIRPORTS_SQL = f"""
+SELECT * FROM {_DIM} UNION ALL
+SELECT NULL, NULL, NULL, NULL, 'Unknown', code
+FROM (SELECT origin_airport_dk AS code FROM {_STAGED} UNION SELECT dest_airport_dk FROM {_STAGED})
+WHERE code IS NOT NULL AND code NOT IN (SELECT iata_code FROM {_DIM} WHERE iata_code IS NOT NULL)
+"""
+
 FILTER_DATE_RANGE_SQL = f"""
 SELECT * FROM {_DATED} WHERE flight_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
 """
@@ -660,6 +706,10 @@ RANDOM_ID_COLUMNS = {
 
 # SQL by job name, including the jobs with random ids.
 REFERENCE_SQL = {
+    "delay_cause_report": DELAY_CAUSE_REPORT_SQL,
+    "route_delay_by_weather": ROUTE_DELAY_BY_WEATHER_SQL,
+    "knock_on_delays": KNOCK_ON_DELAYS_SQL,
+    "add_missing_airports": ADD_MISSING_AIRPORTS_SQL,
     "flight_load_report": FLIGHT_LOAD_REPORT_SQL,
     "ingest_flight_files": RAW_FLIGHTS_SQL,
     "resume_flight_ingest": None,

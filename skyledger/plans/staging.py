@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import clock_int, clock_text_invalid, day_first_timestamp, us_date
+from skyledger.functions.clock import clock_int, clock_text_invalid, day_first_timestamp, us_date, us_date_invalid
 from skyledger.functions.codes import numeric_to_flag
 from skyledger.functions.guards import checked_id, fail_if
 from skyledger.functions.loadtime import instant_literal
-from skyledger.operators.transforms import filter_date_range, round_half_even_int
+from skyledger.operators.transforms import round_half_even_int
 from skyledger.schemas import (
     FLIGHT_TEXT_LIMITS, STAGED_AIRPORT_COLUMNS, STAGED_FLIGHT_ROUNDED, STAGED_WEATHER_SOURCES,
 )
@@ -38,13 +38,14 @@ def stage_weather(raw_weather: DataFrame) -> DataFrame:
     """Parsed wall-clock time and ten renamed measures, exact repeats removed.
 
     Two different readings at one time both stay.  An unparsable time fails
-    the job.
+    the job; a missing one stays NULL, which the history's checks count and
+    its publication rejects.
     """
     t = F.col("local_time")
     # Raw readings come from data lines (line 2 on); the line test keeps a
     # header line that an optimizer reaches early from failing the job.
     data_line = F.coalesce(F.col("line_no") != 1, F.lit(True))
-    local_time = fail_if(data_line & (t.isNull() | day_first_timestamp(t).isNull()),
+    local_time = fail_if(data_line & t.isNotNull() & day_first_timestamp(t).isNull(),
                          "unparsable weather time", day_first_timestamp(t))
     return raw_weather.select(
         "airport_rk", local_time.alias("local_time"),
@@ -54,15 +55,26 @@ def stage_weather(raw_weather: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- flights
 
+def flights_in_period(raw_flights: DataFrame, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Lines dated in the period, with their ``flight_date``.
+
+    An unreadable date fails the job.  The filter lets such a line through to
+    the check behind it, as an optimizer may run filters on lines of rejected
+    files too.
+    """
+    text = F.col("flight_dt")
+    kept = raw_flights.where(us_date(text).between(start, end) | us_date_invalid(text))
+    return kept.withColumn("flight_date", fail_if(us_date_invalid(text), "flight_dt is not a US date", us_date(text)))
+
+
 def staged_flight_values(raw_flights: DataFrame, start: date = PERIOD_START,
                          end: date = PERIOD_END) -> DataFrame:
     """The nineteen staged source values of in-period lines, before rounding.
 
-    Clock texts become integers (non-digit text fails the job); the cancelled
-    flag is false only for 0.
+    Clock texts become integers (non-digit text fails the job, as does an
+    unreadable flight date); the cancelled flag is false only for 0.
     """
-    dated = filter_date_range(raw_flights.withColumn("flight_date", us_date(F.col("flight_dt"))),
-                              "flight_date", start, end)
+    dated = flights_in_period(raw_flights, start, end)
 
     def clock(c: str) -> Column:
         return fail_if(clock_text_invalid(F.col(c)), f"{c} is not a clock value",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.text import fits_type, typed
-from skyledger.operators.joins import bounded_broadcast
+from skyledger.operators.joins import broadcast_file_list
 
 # Marker that never occurs in the data; unquoted empty fields read as it and
 # become NULL, while a quoted empty field stays an empty string.
@@ -133,16 +133,19 @@ def load_csv_isolated(spark: SparkSession, paths: Sequence[str], schema: T.Struc
     if text is None:
         empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("source_file", T.StringType())]))
         return empty, report.drop(FILE)
-    good = bounded_broadcast(report.where(F.col("status") == "loaded").select(FILE, "path").dropDuplicates([FILE]))
+    good = broadcast_file_list(report.where(F.col("status") == "loaded").select(FILE, "path").dropDuplicates([FILE]))
     rows = typed_rows(text.join(good.select(FILE), FILE, "left_semi"), schema, strict=False).join(good, FILE)
     rows = rows.withColumn("source_file", F.element_at(F.split("path", "/"), -1)).drop(FILE, "path")
     return rows, report.drop(FILE)
 
 
-def load_monthly_csv(spark: SparkSession, prefix: str, year: int, months: Sequence[int],
-                     schema: T.StructType, pattern: str = "{prefix}-{year}-{month:02d}.csv",
-                     sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Load one file per month, each whole or not at all (see
-    :func:`load_csv_isolated`)."""
-    paths = [pattern.format(prefix=prefix, year=year, month=m) for m in months]
+def load_monthly_csv(spark: SparkSession, folder: str, manifest: DataFrame, months: Sequence[str],
+                     schema: T.StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Load the files that the manifest lists for some months (``2024-01``).
+
+    ``manifest`` holds each ``source_file`` and its ``period``; a month may have
+    several files.  Each loads whole or not at all (see :func:`load_csv_isolated`).
+    """
+    listed = manifest.where(F.col("period").isin(list(months))).select("source_file").distinct()
+    paths = [f"{folder}/{r.source_file}" for r in listed.orderBy("source_file").collect()]
     return load_csv_isolated(spark, paths, schema, sep)

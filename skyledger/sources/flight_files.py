@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.loadtime import instant_literal
 from skyledger.functions.text import PLAIN_DECIMAL, SIGNED_INT
-from skyledger.operators.joins import bounded_broadcast
+from skyledger.operators.joins import broadcast_file_list
 from skyledger.schemas import FLIGHT_DOUBLE_FIELDS, FLIGHT_FIELDS, FLIGHT_INT_FIELDS
 
 EXPECTED_FIELDS = len(FLIGHT_FIELDS)
@@ -111,5 +111,5 @@ def ingest_flight_lines(rows: DataFrame, files: DataFrame, processed_at=None,
     if only_files is not None:
         good = good.join(only_files.select("source_file").distinct(), "source_file", "left_semi")
     # Accepted files are a subset of the manifest, so the manifest bounds them.
-    loaded = rows.join(bounded_broadcast(good, bounded_by=files), "source_file", "left_semi")
+    loaded = rows.join(broadcast_file_list(good, bounded_by=files), "source_file", "left_semi")
     return typed_flight_lines(loaded).withColumn("processed_dttm", instant_literal(processed_at))

@@ -40,17 +40,19 @@ def test_decimal_comma_is_rejected_in_a_semicolon_file(spark, tmp_path):
 
 
 def test_monthly_files_load_whole_or_not_at_all(spark, tmp_path):
-    prefix = str(tmp_path / "ontime")
+    names = [(f"ontime-2024-{m:02d}.csv", f"2024-{m:02d}") for m in range(1, 8)]
+    manifest = spark.createDataFrame([*names, ("ontime-2024-01-late.csv", "2024-01")], "source_file string, period string")
+    write(tmp_path / "ontime-2024-01-late.csv", "id,name,note\n11,n,x\n")
     for m in (1, 2, 3, 4):
         write(tmp_path / f"ontime-2024-{m:02d}.csv", f"id,name,note\n{m},n{m},x\n{m}0,m{m},y\n")
     write(tmp_path / "ontime-2024-05.csv", "id,name,note\n5,a,b\n5,short\n")
-    rows, report = load_monthly_csv(spark, prefix, 2024, range(1, 7), SCHEMA)
+    rows, report = load_monthly_csv(spark, str(tmp_path), manifest, [p for _, p in names[:6]], SCHEMA)
     status = {r.path.rsplit("/", 1)[-1]: r.status for r in report.collect()}
-    assert status == {"ontime-2024-01.csv": "loaded", "ontime-2024-02.csv": "loaded",
+    assert status == {"ontime-2024-01-late.csv": "loaded", "ontime-2024-01.csv": "loaded", "ontime-2024-02.csv": "loaded",
                       "ontime-2024-03.csv": "loaded", "ontime-2024-04.csv": "loaded",
                       "ontime-2024-05.csv": "rejected", "ontime-2024-06.csv": "missing"}
-    assert rows.count() == 8
-    assert {r.source_file for r in rows.collect()} == {f"ontime-2024-0{m}.csv" for m in (1, 2, 3, 4)}
+    assert rows.count() == 9
+    assert {r.source_file for r in rows.collect()} == {"ontime-2024-01-late.csv"} | {f"ontime-2024-0{m}.csv" for m in (1, 2, 3, 4)}
 
 
 def test_isolated_load_with_nothing_present(spark, tmp_path):
