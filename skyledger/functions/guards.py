@@ -15,12 +15,6 @@ def fail_if(cond: Column, message: str, value: Column) -> Column:
     return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)
 
 
-def limited_text(col: str, limit: int) -> Column:
-    """Text that must fit ``limit`` characters, trailing spaces aside."""
-    c = F.col(col)
-    return fail_if(F.length(F.rtrim(c)) > limit, f"{col} longer than {limit} characters", c).alias(col)
-
-
 def over_limit(limits: dict[str, int]) -> tuple[Column, Column]:
     """(any column longer than its limit, message naming the first such column)."""
     cond = F.lit(False)

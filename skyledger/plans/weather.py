@@ -209,10 +209,6 @@ def daily_station_weather(stg_weather: DataFrame) -> DataFrame:
     )
 
 
-def history_columns(df: DataFrame) -> DataFrame:
-    return df.select(*HISTORY_COLUMNS)
-
-
 VERSION_STATE_COLUMNS = [STATION, "local_time", *WEATHER_MEASURES, "effective_from_dttm",
                          "effective_to_dttm", "hash_key", "processed_dttm"]
 
