@@ -18,7 +18,7 @@ from skyledger.functions.rowtext import field_text, row_md5
 from skyledger.operators.history import as_of, current_flag, next_in_order, ntz, validity_intervals
 from skyledger.operators.transforms import round_half_up_int
 from skyledger.functions.guards import fail_if
-from skyledger.schemas import HISTORY_COLUMNS, HISTORY_TEXT_LIMITS, WEATHER_MEASURES
+from skyledger.schemas import HISTORY_TEXT_LIMITS, WEATHER_MEASURES
 
 STATION = "airport_rk"
 
