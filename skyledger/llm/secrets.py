@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-BARE_SECRET = r"(?<![A-Za-z0-9+/=_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+#: May follow "=" directly, as in lines of environment files.
+BARE_SECRET = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"(?:https?|wss?|s3|jdbc:[a-z]+)://[A-Za-z0-9.-]+(?::[0-9]+)?"
 #: Farthest distance, in characters, between the parts of one credential.
 SCOPE = 300

@@ -126,6 +126,17 @@ def test_secrets_and_linked_parts(spark):
     assert clean[0] == "é [secret] token: ab" and clean[2] == cases[2] and clean[3] is None
 
 
+def test_unquoted_secret_beside_its_access_identifier(spark):
+    # Made-up credentials for this test.
+    access, bare = "AKIA" + "Q7" * 8, "aB3/" * 10
+    text = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={bare}\nREGION=x"
+    frame = spark.createDataFrame([(0, text), (1, f"AWS_SECRET_ACCESS_KEY={bare}")], "doc_id long, text string")
+    linked = {r[0]: [text[s.start:s.end] for s in r[1]] for r in secrets.scan_secrets(frame).select("row.doc_id", "found.linked").collect()}
+    assert linked == {0: [bare], 1: []}
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(frame).collect()}
+    assert clean[0] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nREGION=x"
+
+
 def test_personal_data_and_linked_mentions():
     # Made-up personal data for this test.
     text = "é a.b@c.example.com, 4111 1111 1111 1111 and +1 (555) 010-9999; later 1 555 010 9999. 10.0.0.300 10.0.0.3"
