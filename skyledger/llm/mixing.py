@@ -57,6 +57,27 @@ def share_targets(sources: DataFrame, budget: float, cap: float) -> DataFrame:
     return ranked.withColumn("target", F.least(limit, F.coalesce(uncapped, limit))).drop("level")
 
 
+def share_additions(sources: DataFrame, extra: float) -> DataFrame:
+    """Add ``target``: the words to add to each source, ``extra`` times all words.
+
+    With its additions a source holds one level times its weight, but never less
+    than its own words nor more than twice as many.  The words added at a level
+    are a line between the levels where a source starts to grow or is doubled.
+    """
+    size, weight = F.col("source_size").cast("double"), F.col("weight")
+    bends = sources.select(F.explode(F.array(
+        F.struct((size / weight).alias("at"), weight.alias("slope"), (-size).alias("base")),
+        F.struct((2 * size / weight).alias("at"), (-weight).alias("slope"), (2 * size).alias("base")))).alias("bend"))
+    before = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    lines = bends.select("bend.*").groupBy("at").agg(F.sum("slope").alias("slope"), F.sum("base").alias("base")).select(
+        "at", F.sum("slope").over(before).alias("slope"), F.sum("base").over(before).alias("base"))
+    goal = sources.agg((F.sum(size) * extra).alias("goal"))
+    level = lines.crossJoin(F.broadcast(goal)).where("slope > 0 and slope * at + base >= goal").agg(
+        F.min(F.struct("at", ((F.col("goal") - F.col("base")) / F.col("slope")).alias("level")))["level"].alias("level"))
+    added = F.least(size, F.greatest(F.lit(0.0), F.col("level") * weight - size))
+    return sources.crossJoin(F.broadcast(level)).withColumn("target", F.when(F.col("level").isNull(), size).otherwise(added)).drop("level")
+
+
 def _tilt(bins: Column, target: Column, cap: float) -> Column:
     """Root of sum(words * min(cap, exp(tilt * length))) = target."""
     shortest = F.array_min(F.transform(bins, lambda b: b["length"]))
@@ -141,11 +162,12 @@ def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), ex
     """The documents with the extra copies that bring sources to their weights.
 
     Every document stays once; ``extra`` times all words are added as second
-    copies, shared among the sources by weight.  Rows that agree in id, source
-    and length get the same number of copies.
+    copies, to the sources that hold less than their weight asks for.  Rows that
+    agree in id, source and length get the same number of copies.
     """
     sizes = measure(docs).checkpoint()
-    extra_copies = mix_sources(sizes, cyclic_weights(sizes, weights), extra, 1)
+    sources = share_additions(cyclic_weights(sizes, weights).checkpoint(), extra)
+    extra_copies = round_to_copies(sizes, balance(sizes, sources, 1.0), 1)
     extra_copies = extra_copies.groupBy("doc", *_SOURCE, "size").agg(F.min("copies").alias("copies"))
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.coalesce("source", F.lit("")).alias("name"),
                         F.col("source").isNull().alias("none"), word_count(F.col("text")).alias("words"))

@@ -110,6 +110,20 @@ def test_repeating_documents_keeps_each(docs):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == 11
 
 
+def test_repeating_documents_brings_sources_to_their_weights(spark):
+    def grown(counts):
+        rows = [(i * 1000 + j, "w " * (5 + j % 30), "", f"s{i:02}", 0, "", "") for i, n in enumerate(counts) for j in range(n)]
+        docs = spark.createDataFrame(rows, SCHEMA)
+        size = F.sum(mixing.word_count(F.col("text")))
+        own, mixed = ({r[0]: r[1] for r in d.groupBy("source").agg(size).collect()} for d in (docs, mixing.repeat_documents(docs)))
+        return [mixed[s] / own[s] for s in sorted(own)]
+
+    # Twenty equal sources: the heaviest double, the lightest keep their size, the rest share what is left.
+    assert grown([90] * 20) == pytest.approx([(2, 1, 1.5)[i % 3] for i in range(20)], abs=0.03)
+    # A large source with a low weight does not grow.
+    assert grown([60, 600, 300, 300])[1] == 1
+
+
 def test_secrets_and_linked_parts(spark):
     # Made-up credentials for this test.
     access, bare = "AKIA" + "Q7" * 8, "aB3/" * 10
