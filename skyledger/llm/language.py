@@ -30,8 +30,10 @@ DECLARED_RIGHT, SUFFIX_RIGHT = 0.9, 0.8
 PRIOR_WEIGHT = 5.0
 #: Text evidence counts for at most this many letters, as letters are not independent.
 FULL_TEXT = 200
-#: Letters below which a text cannot be told, and the least share of seen trigrams.
+#: Letters below which a text says nothing itself, and the least share of seen trigrams.
 LEAST_LETTERS, LEAST_KNOWN = 3, 0.2
+#: Letters from which a text of unseen trigrams is in another language, whatever is declared.
+FOREIGN_LETTERS = 20
 
 
 def _cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +102,14 @@ def text_evidence(rows: DataFrame, names: list[str], model: np.ndarray) -> DataF
     return rows.withColumn("read", read("text")).select("*", "read.*").drop("read")
 
 
+def _code(value: Column) -> Column:
+    """Language code without its region, in lower case; empty for NULL."""
+    return F.lower(F.regexp_extract(F.coalesce(value, F.lit("")), r"^[A-Za-z]+", 0))
+
+
 def _claim(value: Column, names: list[str], right: float) -> Column:
     """Log-probability of a claimed language under each language."""
-    known = F.lower(F.regexp_extract(F.coalesce(value, F.lit("")), r"^[A-Za-z]+", 0))
+    known = _code(value)
     wrong = (1 - right) / max(len(names) - 1, 1)
     hit = known.isin(*names) if names else F.lit(False)
     return F.when(hit, F.array(*[F.log(F.when(known == x, right).otherwise(wrong)) for x in names])).otherwise(
@@ -112,17 +119,22 @@ def _claim(value: Column, names: list[str], right: float) -> Column:
 def identify(rows: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
     """Language of rows with ``text``, ``declared``, ``suffix``, ``host`` and ``site``.
 
-    Adds ``language`` (NULL where the text has next to no letters or trigrams
-    known to the model) and ``confidence``, its posterior probability.  Any of
-    the columns may be NULL; that evidence is then silent.  Ties go to the
-    language that comes first by name.
+    Adds ``language`` and ``confidence``, its posterior probability.  A text too
+    short to tell is silent evidence: the declared language and the priors
+    decide, if they make one language likelier than all others together.  NULL
+    are blank texts, those in a language unknown to the model, and short ones
+    without such a lead.  Any of the columns may be NULL; that evidence is then
+    silent.  Ties go to the language that comes first by name.
     """
     if not names:
         return rows.withColumn("confidence", F.lit(None).cast("double")).withColumn("language", F.lit(None).cast("string"))
     tell = (F.col("letters") >= LEAST_LETTERS) & (F.col("known") >= LEAST_KNOWN)
     read = text_evidence(rows.withColumn("text", F.coalesce("text", F.lit(""))), names, model)
-    read = read.withColumn("evidence", F.transform(
-        F.arrays_zip(F.col("evidence").alias("a"), _claim(F.col("declared"), names, DECLARED_RIGHT).alias("b"),
+    declared = _code(F.col("declared"))
+    short = ~tell & F.col("text").rlike(r"\S") & (
+        ((F.col("letters") < LEAST_LETTERS) & (declared == "")) | ((F.col("letters") < FOREIGN_LETTERS) & declared.isin(*names)))
+    read = read.withColumn("short", short).withColumn("evidence", F.transform(
+        F.arrays_zip(F.when(tell, F.col("evidence")).otherwise(F.array(*[F.lit(0.0) for _ in names])).alias("a"), _claim(F.col("declared"), names, DECLARED_RIGHT).alias("b"),
                      _claim(F.col("suffix"), names, SUFFIX_RIGHT).alias("c")), lambda x: x["a"] + x["b"] + x["c"]))
     ranked = [F.when(F.array_position("evidence", F.array_max("evidence")) == i + 1, 1).otherwise(0) for i in range(len(names))]
     votes = read.where(tell).groupBy("host", "site").agg(*[F.sum(v).cast("double").alias(f"v{i}") for i, v in enumerate(ranked)])
@@ -145,10 +157,11 @@ def identify(rows: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
     silent = F.array(*[F.lit(float(np.log(x))) for x in corpus])
     posterior = F.zip_with("evidence", F.coalesce("prior", silent), lambda a, b: a + b)
     best = F.array_max("posterior")
-    return joined.withColumn("posterior", posterior).withColumn(
-        "confidence", F.when(tell, 1 / F.aggregate("posterior", F.lit(0.0), lambda s, x: s + F.exp(x - best)))
-    ).withColumn("language", F.when(tell, F.element_at(F.array(*map(F.lit, names)), F.array_position("posterior", best).cast("int")))
-    ).drop("posterior", "prior", "prior_host", "prior_site", "evidence", "letters", "known")
+    sure = 1 / F.aggregate("posterior", F.lit(0.0), lambda s, x: s + F.exp(x - best))
+    told = tell | (F.col("short") & (sure > 0.5))
+    return joined.withColumn("posterior", posterior).withColumn("confidence", F.when(told, sure)).withColumn(
+        "language", F.when(told, F.element_at(F.array(*map(F.lit, names)), F.array_position("posterior", best).cast("int")))
+    ).drop("posterior", "prior", "prior_host", "prior_site", "evidence", "letters", "known", "short")
 
 
 def visible_text(html: Column) -> Column:
@@ -170,12 +183,14 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_told_languages(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told; the rest hold no running text.
+    """Documents whose language can be told; all, if none is labelled to learn from.
 
     The source of a document stands for its host, its ``lang`` for what the
     markup declares.
     """
     names, model = train_text_model(docs)
+    if not names:
+        return docs
     rows = docs.select(F.struct("*").alias("row"), F.col("text"), F.col("lang").alias("declared"),
                        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"), F.lit("").alias("site"))
     return identify(rows, names, model).where("language is not null").select("row.*")

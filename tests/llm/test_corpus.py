@@ -192,6 +192,16 @@ def test_language_of_held_out_documents(spark, small_dir):
     assert right > 0.97
 
 
+def test_short_texts_keep_their_declared_language(spark):
+    rows = [(i, words(i, 40), "en" if i % 2 else "fr", f"s{i % 2}", 0, "", "") for i in range(40)]
+    rows += [(100, "A.", "en", "s1", 0, "", ""), (101, "12", "fr", "s0", 0, "", ""), (102, "B.", None, "s1", 0, "", ""),
+             (103, " ", "en", "s1", 0, "", ""), (104, "привет " * 20, None, "s1", 0, "", "")]
+    kept = {r.doc_id for r in language.keep_told_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {*range(40), 100, 101, 102}
+    unlabelled = spark.createDataFrame([(i, t, None, *rest) for i, t, _, *rest in rows], SCHEMA)
+    assert language.keep_told_languages(unlabelled).count() == len(rows)
+
+
 def test_odd_and_empty_tables(spark, docs):
     kept = language.keep_told_languages(docs)
     assert kept.columns == docs.columns and {5, 6} & {r.doc_id for r in kept.collect()} == set()
