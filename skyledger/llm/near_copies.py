@@ -1,7 +1,7 @@
-"""Near-duplicate documents by weighted MinHash over word shingles.
+"""Near-duplicate documents by MinHash with darts over word shingles.
 
-Equal texts are one document from the start.  Each distinct text is a weighted
-set of five-word shingles.  Darts fall on a plane of element weight and rank,
+Equal texts are one document from the start.  Each distinct text is a set of
+five-word shingles.  Darts fall on a plane of element weight and rank,
 the same darts for every document; the earliest dart inside a document's region
 is kept for each coordinate.  Documents that agree on a band of coordinates are
 candidates, the exact share of common shingles decides, and links make classes.
@@ -129,14 +129,14 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
 def band_keys(texts: DataFrame, bands: int = BANDS, rows: int = BAND_SIZE) -> DataFrame:
     """``id``, ``digest`` and ``bands``, one hash a band, of every text with words.
 
-    A shingle weighs one plus the logarithm of its count, so repetition matters
-    without ruling.
+    Every distinct shingle weighs the same, as in the comparison that decides;
+    so a text and its repeated self are candidates.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low, high in _blocks(list(batch["text"])):
-                element, owner, count = shingles(list(batch["text"].iloc[low:high]))
-                signature = dart_signatures(element, owner, 1 + np.log(np.maximum(count, 1)), high - low, bands * rows)
+                element, owner, _ = shingles(list(batch["text"].iloc[low:high]))
+                signature = dart_signatures(element, owner, np.ones(len(element)), high - low, bands * rows)
                 keys = np.zeros((high - low, bands), dtype=np.uint64)
                 for r in range(rows):
                     keys = _mix(keys * _ODD + signature[:, r::rows])
@@ -148,7 +148,7 @@ def band_keys(texts: DataFrame, bands: int = BANDS, rows: int = BAND_SIZE) -> Da
     return texts.mapInPandas(sign, "id long, digest string, bands array<long>")
 
 
-def _classes(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def linked_classes(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``id`` and ``class_id``, the smallest id that links lead to, of linked texts.
 
     ``links`` holds ``a`` and ``b`` in both directions; ``known`` holds the
@@ -207,10 +207,13 @@ def pairs_between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
     sizes = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
     mixed = placed.join(main.where("classes > 1"), "band").checkpoint()
-    outside = mixed.where("class_id <> main").select("band", F.col("id").alias("one"), F.col("class_id").alias("one_class"))
-    # Two texts outside the largest class meet once, from the smaller id.
-    pairs = outside.join(mixed, "band").where("class_id <> one_class and (class_id = main or one < id)")
-    return pairs.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")).distinct()
+    mixed = mixed.join(mixed.groupBy("id").agg(F.collect_list("band").alias("bands")), "id").checkpoint()
+    outside = mixed.where("class_id <> main").select(
+        "band", F.col("id").alias("one"), F.col("class_id").alias("one_class"), F.col("bands").alias("one_bands"))
+    # Two texts meet in the first bucket they share; outside the largest class, from the smaller id.
+    pairs = outside.join(mixed, "band").where(
+        "class_id <> one_class and (class_id = main or one < id) and band = array_min(array_intersect(bands, one_bands))")
+    return pairs.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b"))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
@@ -266,11 +269,11 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     wanted = shared.select("id").distinct().join(banded, "id").select("id", "digest")
     sets = shingle_sets(texts.join(wanted, ["id", "digest"], "left_semi")).checkpoint()
     links = similar_pairs(sets, hub_pairs(shared), least).checkpoint()
-    classes = _classes(links.union(links.select("b", "a")).toDF("a", "b"))
+    classes = linked_classes(links.union(links.select("b", "a")).toDF("a", "b"))
     links = links.union(similar_pairs(sets, pairs_between_classes(shared, classes), least)).distinct().checkpoint()
     both = links.union(links.select("b", "a")).toDF("a", "b")
     degree = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
-    classes = _classes(both, classes).join(degree, "id")
+    classes = linked_classes(both, classes).join(degree, "id")
     own = first.join(classes, "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     return members.withColumn("digest", F.when(~F.col("empty"), F.col("digest"))).join(own, "digest", "left").select(
         F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))

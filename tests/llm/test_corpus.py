@@ -94,6 +94,12 @@ def test_chains_of_edits_make_the_classes_of_all_pairs(spark):
     assert [got[i] for i in range(len(sets))] == want
 
 
+def test_a_text_and_its_repeated_self_are_near_copies(spark):
+    once = [words(200 + i, 300) for i in range(20)]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(once + [" ".join([t] * 5) for t in once])], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(frame).collect()} == {i: i % 20 for i in range(40)}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (i % 40), "", f"s{i % 4}" if i % 5 else None, 0, "", "") for i in range(2000)]
     sizes = mixing.measure(spark.createDataFrame(rows, SCHEMA)).checkpoint()
