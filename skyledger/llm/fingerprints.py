@@ -15,9 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm import near_copies
+
 #: Samples of the walk in each doubling of its length; each is one hex digit.
 SAMPLES = 32
 _FIRST_LEVEL = 5
@@ -176,27 +178,53 @@ def _compared(keys: list, texts: list[str], following: list[str]) -> pd.DataFram
         "near_edited": likeness(own, changed), "near_next": likeness(own, after)})
 
 
+def _band_keys(bands: int, digits: int) -> Column:
+    """Keys of ``bands`` draws from each of the walk's last doublings.
+
+    The last five doublings hold nearly all that likeness weighs, so fingerprints
+    that are alike agree there.  Each draw stays within a quarter of a doubling:
+    one common passage is enough.
+    """
+    rng, window = np.random.default_rng(11), max(SAMPLES // 4, digits)
+    starts = [i % (SAMPLES // window) * window for i in range(bands)]
+    draws = [(start, start + np.sort(rng.choice(window, digits, replace=False))) for start in starts]
+    length = F.length("fingerprint")
+    last = F.floor((length - 1) / SAMPLES).cast("int")
+
+    def keys(level: Column) -> Column:
+        # A text too short for one window is keyed by what it has.
+        return F.array(*[F.when((level * SAMPLES + start + window <= length) | ((level == 0) & F.lit(start == 0)), F.xxhash64(
+            level, F.lit(i), *[F.substring("fingerprint", level * SAMPLES + int(p) + 1, F.lit(1)) for p in places]))
+            for i, (start, places) in enumerate(draws)])
+
+    return F.filter(F.flatten(F.transform(F.sequence(F.greatest(last - 4, F.lit(0)), last), keys)), lambda key: key.isNotNull())
+
+
 def near_prints(prints: DataFrame, least: float = 0.8, bands: int = 16, digits: int = 5) -> DataFrame:
     """Link documents whose fingerprints are alike: ``doc_id``, ``near_id``, ``likeness``.
 
-    ``prints`` holds ``doc_id`` and ``fingerprint``.  Equal samples in one of
-    ``bands`` draws make two documents candidates.  Within a band each document
-    is compared with the smallest id only, so a large group costs one
-    comparison for each member and band.  Empty texts link to none.
+    ``prints`` holds ``doc_id`` and ``fingerprint``.  Equal fingerprints link to
+    their smallest id, which stands for them.  Equal samples in one of ``bands``
+    draws from a doubling of the walk make candidates.  They first meet two
+    others of their bucket, then all that no links connect them with yet.
+    Empty texts link to none.
     """
-    rng = np.random.default_rng(11)
-    draws = [np.sort(rng.choice(4 * SAMPLES, digits, replace=False)) + 1 for _ in range(bands)]
-    band = F.array(*[F.concat(F.lit(f"{i}:"), *[F.substring("fingerprint", int(p), 1) for p in draw]) for i, draw in enumerate(draws)])
-    keyed = prints.where("fingerprint <> '-'").select("doc_id", "fingerprint", F.explode(band).alias("band"))
-    first = keyed.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(first, "band").where(F.col("doc_id") > F.col("first.doc_id")).select(
-        "doc_id", "fingerprint", F.col("first.doc_id").alias("near_id"), F.col("first.fingerprint").alias("near_print"))
+    filled = prints.where("fingerprint <> '-'").select("doc_id", "fingerprint")
+    texts = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
+    equal = filled.join(texts, "fingerprint").where("doc_id <> id").select("doc_id", F.col("id").alias("near_id"), F.lit(1.0).alias("likeness"))
+    shared = near_copies.shared_buckets(texts.select("id", _band_keys(bands, digits).alias("bands"))).checkpoint()
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(likeness(list(a), list(b)))
 
-    return pairs.dropDuplicates(["doc_id", "near_id"]).select("doc_id", "near_id", alike("fingerprint", "near_print").alias("likeness")).where(F.col("likeness") >= least)
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("a_print", "a"), "a").join(texts.toDF("b_print", "b"), "b")
+        return both.select("b", "a", alike("a_print", "b_print").alias("likeness")).where(F.col("likeness") >= least)
+
+    first = linked(near_copies.hub_pairs(shared)).checkpoint()
+    classes = near_copies.linked_classes(first.select("a", "b").union(first.select("b", "a")))
+    return equal.distinct().union(first).union(linked(near_copies.pairs_between_classes(shared, classes)))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,17 @@ def test_fingerprints_follow_edits(docs):
     assert (1, 0) in pairs and not any(9 in p for p in pairs)
 
 
+def test_alike_prints_link_behind_other_titles_and_common_openings(spark):
+    opening, long = words(300, 80), [words(301 + i, 3000) for i in range(4)]
+    edited = long[1][:9000] + "edited" + long[1][9006:]
+    every = [long[0], words(310, 60)[:300].ljust(300) + long[0][300:], *[f"{opening} {t}" for t in (long[2], long[1], edited, long[3])]]
+    prints = fingerprints.fingerprint_texts(every)
+    want = {(b, a) for b in range(6) for a in range(b) if fingerprints.likeness([prints[a]], [prints[b]])[0] >= 0.8}
+    assert want == {(1, 0), (4, 3)}
+    frame = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string")
+    assert {(r.doc_id, r.near_id) for r in fingerprints.near_prints(frame).collect()} == want
+
+
 def test_pieces_decode_exactly_and_match_the_library(docs):
     rows = pieces.encode_documents(docs).collect()
     assert len(rows) == 11 and all(r.exact for r in rows)
