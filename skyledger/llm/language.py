@@ -22,8 +22,8 @@ from skyledger.llm.urls import url_host
 CELLS = 1 << 16
 #: Labelled documents of each language that the text model learns from, at most.
 TRAINING_DOCS = 2000
-#: Bytes read at once.
-BLOCK = 4_000_000
+#: Characters read at once; a task needs about forty bytes for each.
+BLOCK = 1_000_000
 #: Share of declarations and address suffixes taken to be right.
 DECLARED_RIGHT, SUFFIX_RIGHT = 0.9, 0.8
 #: Documents' worth of evidence that a wider prior adds to a narrower one.
@@ -48,6 +48,18 @@ def _cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (grams[use] * np.uint32(2654435761) >> np.uint32(16)).astype(np.int64) % CELLS, owner[1:-1][use]
 
 
+def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts of about ``BLOCK`` characters; a longer text stands alone."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > BLOCK:
+            yield first, i
+            first, size = i, 0
+        size += len(text)
+    if first < len(texts):
+        yield first, len(texts)
+
+
 def train_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                      most: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages, and log-probabilities by trigram cell and language.
@@ -64,7 +76,8 @@ def train_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang"
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, part in batch.groupby("lang"):
-                n = np.bincount(_cells(list(part["text"]))[0], minlength=CELLS)
+                texts = list(part["text"])
+                n = sum(np.bincount(_cells(texts[low:high])[0], minlength=CELLS) for low, high in _blocks(texts))
                 yield pd.DataFrame({"lang": name, "cell": np.flatnonzero(n), "n": n[n > 0]})
 
     cells = sample.mapInPandas(count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
@@ -85,15 +98,11 @@ def text_evidence(rows: DataFrame, names: list[str], model: np.ndarray) -> DataF
     def read(column: pd.Series) -> pd.DataFrame:
         table, texts = shared.value, list(column)
         sums, letters = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts), dtype=np.int64)
-        first, size = 0, 0
-        for i, text in enumerate([*texts, None]):
-            if text is None or size > BLOCK:
-                cells, owner = _cells(texts[first:i])
-                for j in range(table.shape[1]):
-                    sums[first:i, j] = np.bincount(owner, weights=table[cells, j], minlength=i - first)
-                letters[first:i] = np.bincount(owner, minlength=i - first)
-                first, size = i, 0
-            size += len(text or "")
+        for low, high in _blocks(texts):
+            cells, owner = _cells(texts[low:high])
+            for j in range(table.shape[1]):
+                sums[low:high, j] = np.bincount(owner, weights=table[cells, j], minlength=high - low)
+            letters[low:high] = np.bincount(owner, minlength=high - low)
         scale = np.minimum(1, FULL_TEXT / np.maximum(letters, 1))[:, None]
         scores = sums[:, :-1] * scale
         scores -= scores.max(axis=1, keepdims=True) if scores.shape[1] else 0
@@ -191,6 +200,9 @@ def keep_told_languages(docs: DataFrame) -> DataFrame:
     names, model = train_text_model(docs)
     if not names:
         return docs
-    rows = docs.select(F.struct("*").alias("row"), F.col("text"), F.col("lang").alias("declared"),
+    # The text stands beside the other columns, so it travels once.  Documents without one go anyway.
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c != "text"])
+    rows = docs.select(others.alias("row"), F.col("text"), F.col("lang").alias("declared"),
                        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"), F.lit("").alias("site"))
-    return identify(rows, names, model).where("language is not null").select("row.*")
+    told = identify(rows, names, model).where("language is not null")
+    return told.select(*[F.col("text" if c == "text" else f"row.`{c}`") for c in docs.columns])

@@ -88,7 +88,7 @@ def _likeness_keys(token: str, kind: str | None) -> list[str]:
     if kind == "email" or kind is None and not token[:1].isdigit():
         return [token.partition("@")[0].lower()]
     digits = _NOT_DIGIT.sub("", token)
-    if kind == "ip" or kind is None and token.count(".") == 3:
+    if kind == "ip" or kind is None and _IP.fullmatch(token):
         return [".".join(str(int(p or 0)) if len(p) < 9 else p for p in token.split("."))]
     return [digits, "end" + digits[-9:]] if len(digits) > 9 else [digits]
 

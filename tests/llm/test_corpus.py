@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyledger.llm import code_search, fingerprints, language, mixing, near_copies, personal_data, pieces, repeats, secrets, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -178,6 +180,24 @@ def test_personal_data_and_linked_mentions():
     assert personal_data.linked_mentions("call 1 555 010 9999", personal_data.checked_spans("call 1 555 010 9999")) == []
 
 
+def test_base_spans_follow_the_patterns_on_random_text():
+    # Made-up text of the signs that the patterns use.
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def passes(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        return {"email": True, "ip": all(int(p) <= 255 for p in found.split(".")) if kind == "ip" else None,
+                "card": 13 <= len(digits) <= 19 and personal_data.luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(12)
+    pieces_of_text = ["a@b.co", "10.0.0.3", "4111 1111 1111 1111", "+1 555 010 9999", "x.y@z", "10.0.0.300", *"0123456789.@+-( )", "é", " 12 ", "\n"]
+    for text in ["a@b.co runs 12 10.0.0.300", *("".join(rng.choices(pieces_of_text, k=rng.randint(1, 40))) for _ in range(4000))]:
+        checked = personal_data.checked_spans(text)
+        assert checked == {k: [m.span() for m in re.finditer(p, text) if passes(k, m[0])] for k, p in patterns.items()}, text
+        personal_data.linked_mentions(text, checked)
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, f"https://good{i}.example.net/en/{i}") for i in range(30)] + [(100 + i, f"http://spam{i}.Example.net/x/{i}?q") for i in range(30)]
     rows += [(200, "https://good.example.edu/en/7"), (201, "http://spam.example.edu/x/9"), (202, None), (203, "no scheme"), (200, rows[0][1])]
@@ -219,6 +239,15 @@ def test_short_texts_keep_their_declared_language(spark):
     assert language.keep_told_languages(unlabelled).count() == len(rows)
 
 
+def test_the_whole_pipeline_on_odd_documents(spark, docs, tmp_path):
+    more = [(100 + i, words(400 + i, 60), "en" if i % 2 else "fr", f"s{i % 3}") for i in range(30)]
+    plain = docs.select("doc_id", "text", "lang", "source").union(spark.createDataFrame(more, "doc_id long, text string, lang string, source string"))
+    plain.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in rows}
+    assert {100 + i for i in range(30)} <= kept and not {1, 2, 5, 6} & kept and all(r.exact for r in rows)
+
+
 def test_odd_and_empty_tables(spark, docs):
     kept = language.keep_told_languages(docs)
     assert kept.columns == docs.columns and {5, 6} & {r.doc_id for r in kept.collect()} == set()
