@@ -96,6 +96,23 @@ def clock_on_date(date: Column, h: Column, zero_small_minutes: bool = False) ->
     )
 
 
+def valid_clock(text: Column) -> Column:
+    """``HHMM`` value of a clock text; NULL where it is no time of day."""
+    h = clock_int(text)
+    return F.when(~clock_invalid(h), h)
+
+
+def next_clock_time(after: Column, h: Column) -> Column:
+    """First wall-clock time at or after ``after`` when the clock shows ``h``.
+
+    ``h`` is an ``HHMM`` value, 2400 showing as 0000; ``after`` has no
+    fractional seconds.
+    """
+    shown = F.floor(h / 100) * 3600 + h % 100 * 60
+    now = F.hour(after) * 3600 + F.minute(after) * 60 + F.second(after)
+    return F.timestamp_add("SECOND", F.pmod(shown - now, F.lit(86400)), after)
+
+
 def wall_clock_instant(wall: Column, tz: str) -> Column:
     """Read a wall-clock timestamp as an instant in zone ``tz``.
 

@@ -48,14 +48,14 @@ def typed(text: Column, dtype: T.DataType) -> Column:
 
 def _field_pattern(sep: str) -> str:
     s = re.escape(sep)
-    # Possessive runs use no stack, however long a field is.
+    # Possessive runs use no stack, however long a field or a line is.
     return f'"[^"]*+(?:""[^"]*+)*+"|[^{s}"]*+'
 
 
 def well_formed(line: Column, sep: str = ";") -> Column:
     """True where every field is either plain or properly double-quoted."""
     f = _field_pattern(sep)
-    return line.rlike(f"^(?:{f})(?:{re.escape(sep)}(?:{f}))*$")
+    return line.rlike(f"^(?:{f})(?:{re.escape(sep)}(?:{f}))*+$")
 
 
 def split_quoted(line: Column, sep: str = ";") -> Column:

@@ -11,16 +11,18 @@ Load time, period, origins and time zone use the defaults below.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
+import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import wall_clock_instant
 from skyledger.functions.loadtime import DEFAULT_LOAD_TIME
 from skyledger.operators.checks import require_unique
-from skyledger.plans import facts, incremental, marts, network, quality, refresh, staging, weather
+from skyledger.plans import airport_days, facts, forecast, geography, incremental, marts, network, quality, refresh, staging, weather
 from skyledger.plans.refresh import Landing, Options
-from skyledger.schemas import FLIGHT_FACT_KEY
+from skyledger.schemas import FLIGHT_FACT_KEY, TABLE_TEXT_LIMITS
 from skyledger.sources import flight_files, weather_files
 from skyledger.sources.airports import raw_airports
 from skyledger.sources.tables import Warehouse, shared_dir
@@ -31,6 +33,11 @@ ARRIVAL_CUTOFF = datetime(2024, 5, 31, tzinfo=timezone.utc)
 SECOND_LOAD_TIME = datetime(2024, 7, 16, 6, 0, 0, tzinfo=timezone.utc)
 # Share of each weather file loaded before the rest is merged in.
 MERGE_CUTOFF_SHARE = 0.75
+# A month that is rebuilt after files delivered past the cutoff brought more of it.
+BACKFILL_CUTOFF = datetime(2024, 5, 1, tzinfo=timezone.utc)
+BACKFILL_MONTH = "2024-03"
+# Flights before this date teach the delay model, the others are predicted.
+LEARN_BEFORE = date(2024, 5, 1)
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -80,7 +87,7 @@ def _unique(df: DataFrame) -> None:
 
 
 def _publish(spark, folder, df: DataFrame, layer: str, table: str, checks=()) -> DataFrame:
-    return warehouse(spark, folder).refresh(df, layer, table, checks)
+    return warehouse(spark, folder).refresh(df, layer, table, checks, lengths=TABLE_TEXT_LIMITS.get(table, {}))
 
 
 def _written(spark, folder, df: DataFrame, table: str) -> DataFrame:
@@ -219,10 +226,25 @@ def upsert_flight_facts(spark, folder):
                                        processed_at=processed_at)
 
     table = "completed_flights_upserted"
-    wh.refresh(facts_of(early, DEFAULT_LOAD_TIME), "dds", table, [_unique])
+    incremental.publish_by_month(wh, facts_of(early, DEFAULT_LOAD_TIME), "dds", table)
     return incremental.checked_upsert(wh, facts_of(late, SECOND_LOAD_TIME), "dds", table)
 
 
+def backfill_flight_month(spark, folder):
+    """Facts of the files delivered by the cutoff, then one month rebuilt from all files."""
+    land = _land(spark, folder)
+    wh = warehouse(spark, folder)
+    dim = _dimension(land)
+
+    def facts_of(files: DataFrame | None, processed_at) -> DataFrame:
+        raw = flight_files.ingest_flight_lines(land.flight_rows, land.flight_files, processed_at, only_files=files)
+        return facts.completed_flights(staging.stage_flights(raw, processed_at=processed_at), dim, processed_at=processed_at)
+
+    table = ("dds", "completed_flights_backfilled")
+    incremental.publish_by_month(wh, facts_of(incremental.files_arrived_by(land.flight_files, BACKFILL_CUTOFF), DEFAULT_LOAD_TIME), *table)
+    return incremental.backfill_month(wh, facts_of(None, SECOND_LOAD_TIME), *table, BACKFILL_MONTH)
+
+
 def refresh_layer_table(spark, folder):
     wh = warehouse(spark, folder)
     wh.ensure_layer("dds")
@@ -415,12 +437,9 @@ def merge_weather_history(spark, folder):
         "__early", F.col("line_no") <= F.floor(F.col("__last") * MERGE_CUTOFF_SHARE))
     early = cut.where("__early").drop("__last", "__early")
     late = cut.where("not __early").drop("__last", "__early")
-    state = wh.refresh(weather.version_state(
-        staging.stage_weather(weather_files.typed_weather_lines(early)), DEFAULT_LOAD_TIME),
-        "work", "weather_versions_merge")
-    stg_new = staging.stage_weather(weather_files.typed_weather_lines(late))
-    merged = wh.refresh(weather.merge_versions(state, stg_new, SECOND_LOAD_TIME),
-                        "work", "weather_versions_merge", [refresh._history_keys])
+    table = ("work", f"weather_versions_merge_{datetime.now().strftime('%Y%m%d%H%M%S%f')}")
+    for part, processed_at in ((early, DEFAULT_LOAD_TIME), (late, SECOND_LOAD_TIME)):
+        merged = incremental.merge_readings(wh, staging.stage_weather(weather_files.typed_weather_lines(part)), *table, processed_at)
     return weather.history_rows(merged)
 
 
@@ -456,3 +475,58 @@ def weather_reading_gaps(spark, folder):
 
 def carrier_monthly_cancellations(spark, folder):
     return marts.carrier_monthly_cancellations(_stg_flights(_land(spark, folder)))
+
+
+def expire_table_versions(spark, folder, keep=2):
+    """Refresh all tables three times in a warehouse of their own, then free what only old versions used."""
+    wh = Warehouse(spark, f"{warehouse(spark, folder).root}/expiry-{uuid.uuid4().hex}")
+    land = _land(spark, folder)
+    for _ in range(3):
+        report = refresh.refresh_warehouse(wh, land, Options(DEFAULT_LOAD_TIME))
+    return refresh.expire_versions(wh, report, keep)
+
+
+# ---------------------------------------------------------------- network, places and forecasts
+
+def nearest_weather_stations(spark, folder):
+    land = _land(spark, folder)
+    stations = land.weather_lines.select(weather_files.station_of(F.col("station_file")).alias("airport_rk"))
+    return geography.nearest_stations(land.airport_directory, stations)
+
+
+def predict_arrival_delays(spark, folder):
+    """Learn from the flights before a date and predict the arrival delay of all others."""
+    flights = completed_flights_all_origins(spark, folder)
+    model = f"{warehouse(spark, folder).root}/models/arrival-delay-{uuid.uuid4().hex}"
+    past = F.coalesce(F.col("flight_date") < F.lit(LEARN_BEFORE), F.lit(False))
+    forecast.learn_arrival_delays(flights.where(past), model)
+    return forecast.predict_arrival_delays(flights.where(~past), model)
+
+
+def earliest_arrivals(spark, folder):
+    return network.earliest_arrivals(_raw_flights(_land(spark, folder)))
+
+
+def delay_spreading_airports(spark, folder):
+    return network.delay_spreaders(_stg_flights(_land(spark, folder)))
+
+
+def peak_aircraft_on_ground(spark, folder):
+    return airport_days.most_at_once(airport_days.ground_stays(airport_days.flown_legs(_raw_flights(_land(spark, folder)))))
+
+
+def airports_late_together(spark, folder):
+    return airport_days.airports_late_together(_stg_flights(_land(spark, folder)))
+
+
+def cancellations_by_weather(spark, folder):
+    land = _land(spark, folder)
+    staged, dim = _written(spark, folder, _stg_flights(land), "flights_for_cancellations"), _dimension(land)
+    columns = ["carrier_flight_num", "origin_airport_dk", "scheduled_dep_tm", "dep_delay_min", "cancelled", "cancellation_reason"]
+    done = facts.completed_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME).withColumns(
+        {"cancelled": F.lit(False), "cancellation_reason": F.lit(None).cast("string")})
+    dropped = facts.cancelled_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME).withColumns(
+        {"cancelled": F.lit(True), "dep_delay_min": F.lit(None).cast("int"), "scheduled_dep_tm": wall_clock_instant(F.col("scheduled_dep_tm"), "UTC")})
+    return marts.cancellations_by_weather(marts.departure_weather(
+        _written(spark, folder, done.select(columns).unionByName(dropped.select(columns)), "scheduled_flights"),
+        _written(spark, folder, _history(land), "cancellation_readings"), dim, columns[-2:]))

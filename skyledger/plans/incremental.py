@@ -5,11 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.checks import require_unique
-from skyledger.schemas import FLIGHT_FACT_KEY
+from skyledger.plans import weather
+from skyledger.plans.refresh import _history_keys
+from skyledger.schemas import FLIGHT_FACT_KEY, FLIGHT_TEXT_LIMITS
 from skyledger.sources.flight_files import file_load_report, ingest_flight_lines
 from skyledger.sources.tables import Warehouse, insert_select
 
@@ -68,11 +70,55 @@ def upsert_facts(existing: DataFrame, incoming: DataFrame, id_col: str = "flight
     return untouched.unionByName(updated)
 
 
+def flight_month() -> Column:
+    """Part of a fact table that a flight belongs to, such as ``2024-03``."""
+    return F.substring(F.col("flight_date").cast("string"), 1, 7)
+
+
+def _unique_key(rows: DataFrame) -> None:
+    require_unique(rows, FLIGHT_FACT_KEY, "flight_fact_unique_key")
+
+
+def publish_by_month(wh: Warehouse, facts: DataFrame, layer: str, table: str) -> DataFrame:
+    """Publish flight facts with files of their own for each month."""
+    return wh.refresh(facts, layer, table, [_unique_key], part=flight_month(), lengths=FLIGHT_TEXT_LIMITS)
+
+
 def checked_upsert(wh: Warehouse, incoming: DataFrame, layer: str, table: str) -> DataFrame:
-    """Upsert into a published fact table, validating the key before swapping."""
+    """Upsert into a fact table published by month, validating the key before swapping.
+
+    Only the months around the incoming flights are read and written again: a
+    departure at midnight shares its time with the next or the last date.
+    """
     incoming = wh.refresh(incoming, "work", f"{table}_incoming")
-    merged = upsert_facts(wh.read(layer, table), incoming)
-    return wh.refresh(merged, layer, table, [lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")])
+    days = F.array("flight_date", F.date_sub("flight_date", 1), F.date_add("flight_date", 1))
+    months = [r[0] for r in incoming.select(F.explode(days).alias("flight_date")).select(flight_month()).distinct().collect()]
+    merged = upsert_facts(wh.read(layer, table, parts=months), incoming)
+    return wh.replace_parts(merged, layer, table, flight_month(), months, [_unique_key])
+
+
+def backfill_month(wh: Warehouse, facts: DataFrame, layer: str, table: str, month: str) -> DataFrame:
+    """Replace one month of a fact table published by month; returns the table.
+
+    Other months keep their files, ids and load times, even where ``facts``
+    holds more of their flights.  If the unique key repeats in the resulting
+    table the job fails and the table stays as it was.
+    """
+    return wh.replace_parts(facts.where(flight_month() == month), layer, table, flight_month(), [month], [_unique_key])
+
+
+def merge_readings(wh: Warehouse, stg_new: DataFrame, layer: str, table: str, processed_at=None) -> DataFrame:
+    """Merge staged readings into a table of history versions, created if absent.
+
+    Each station has files of its own, and only the stations with new readings
+    are read and written again.  Only their names pass through the driver.
+    """
+    station = F.col(weather.STATION)
+    if not wh.exists(layer, table):
+        return wh.refresh(weather.version_state(stg_new, processed_at), layer, table, [_history_keys], part=station)
+    stations = [r[0] for r in stg_new.select(station).distinct().collect()]
+    merged = weather.merge_versions(wh.read(layer, table, parts=stations), stg_new, processed_at)
+    return wh.replace_parts(merged, layer, table, station, stations, [_history_keys])
 
 
 def add_missing_airports(wh: Warehouse, stg_flights: DataFrame, layer: str, table: str) -> DataFrame:

@@ -236,6 +236,18 @@ def route_delay_by_weather(dep_weather: DataFrame) -> DataFrame:
         F.count_if(F.col("arr_delay_min") >= 15).alias("arrived_late_15"))
 
 
+def cancellations_by_weather(flights_weather: DataFrame) -> DataFrame:
+    """How often flights were cancelled, per origin and present-weather text.
+
+    Reads scheduled flights with the weather in force; ``cancelled`` tells the
+    cancelled ones, ``cancellation_reason`` why.  A NULL text is a group of its own.
+    """
+    sums = flights_weather.groupBy("origin_airport_dk", "description_rain").agg(
+        F.count("*").alias("flights"), F.count_if("cancelled").alias("cancelled"),
+        F.count_if(F.col("cancelled") & (F.col("cancellation_reason") == "Weather")).alias("weather_cancelled"))
+    return sums.withColumn("cancelled_share", F.col("cancelled") / F.col("flights"))
+
+
 DELAY_CAUSES = {"Carrier": "carrier_delay_min", "Weather": "weather_delay_min",
                 "National Air System": "nas_delay_min", "Security": "security_delay_min",
                 "Late Aircraft": "late_aircraft_min"}

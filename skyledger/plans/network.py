@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import clock_int
+from skyledger.functions.clock import clock_int, clock_on_date, next_clock_time, valid_clock
 from skyledger.plans.facts import DEFAULT_ORIGINS
 from skyledger.plans.staging import flights_in_period
 
@@ -69,3 +69,68 @@ def shortest_routes(stg_flights: DataFrame, origins: Sequence[str] = DEFAULT_ORI
                 .select("origin", "airport", "best.*").checkpoint())
     return ways.where("origin <> airport").select(
         F.col("origin").alias("origin_airport_dk"), F.col("airport").alias("dest_airport_dk"), "miles", "legs")
+
+
+def earliest_arrivals(raw_flights: DataFrame, origins: Sequence[str] = DEFAULT_ORIGINS, change_minutes: int = 30) -> DataFrame:
+    """Earliest arrival at every airport that a day's journey from each origin reaches.
+
+    A journey takes flights of one date, with ``change_minutes`` or more between
+    them.  Each round adds one flight to the journeys that the last one made
+    earlier, so the first round that reaches a time does it with the fewest
+    flights.  Files give clock times only: a flight lands when the clock at its
+    destination shows the scheduled arrival, from four hours before to twenty
+    hours after departure.  Rounds are written to the shared checkpoint folder.
+    """
+    clocks = flights_in_period(raw_flights).where("cancelled_flg = 0").withColumn(
+        "departs", clock_on_date(F.col("flight_date"), valid_clock(F.col("scheduled_dep_tm")))).withColumn(
+        "lands", next_clock_time(F.col("departs") - F.expr("INTERVAL 4 HOURS"), valid_clock(F.col("scheduled_arr_tm"))))
+    flights = clocks.select("flight_date", F.col("origin_code").alias("leaves"), F.col("dest_code").alias("reaches"), "departs", "lands").dropna().distinct().checkpoint()
+    first = flights.where(F.col("leaves").isin(*origins)).select(F.col("leaves").alias("origin"), "flight_date", F.col("reaches").alias("airport"), "lands")
+    found, legs = None, 1
+    while True:
+        if found is not None:
+            ready = F.col("lands") + F.make_dt_interval(mins=F.lit(change_minutes))
+            waiting = found.where(F.col("flights") == legs - 1).select("origin", "flight_date", F.col("airport").alias("leaves"), ready.alias("ready"))
+            first = waiting.join(flights, ["flight_date", "leaves"]).where("departs >= ready").select("origin", "flight_date", F.col("reaches").alias("airport"), "lands")
+        new = first.where("airport <> origin").select("*", F.lit(legs).alias("flights"))
+        # Of equal arrivals the one with fewer flights sorts first.
+        every = new if found is None else found.unionByName(new)
+        found = every.groupBy("origin", "flight_date", "airport").agg(F.min(F.struct("lands", "flights")).alias("best")).select(
+            "origin", "flight_date", "airport", "best.*").checkpoint()
+        if not found.where(F.col("flights") == legs).head(1):
+            return found.select(F.col("origin").alias("origin_airport_dk"), "flight_date", F.col("airport").alias("dest_airport_dk"),
+                                F.col("lands").alias("arrival_tm"), "flights")
+        legs += 1
+
+
+def delay_spreaders(stg_flights: DataFrame, late_minutes: int = 15, follow: float = 0.85, precision: float = 1e-3) -> DataFrame:
+    """Score airports by the delay they pass on to airports that pass delay on.
+
+    An airport's score is an equal share of ``1 - follow`` plus ``follow`` of the
+    scores of the airports that its late flights reach, in proportion to its part
+    of the delay minutes arriving there; the scores of airports that receive none
+    are shared equally.  That equal sharing only scales all scores, so it is left
+    to the end, where they are made to add up to 1.
+
+    Steps go on until none raises a score by a tenth of ``precision``; later
+    ones add less and less, by ``follow`` each.  Routes number at most the pairs of
+    airports; scores are written to the shared checkpoint folder every few steps.
+    """
+    late = stg_flights.where("not cancelled_flag and origin_airport_dk <> dest_airport_dk").where(F.col("arr_delay_min") >= late_minutes)
+    routes = late.groupBy(F.col("origin_airport_dk").alias("a"), F.col("dest_airport_dk").alias("b")).agg(F.sum("arr_delay_min").alias("w")).checkpoint()
+    arriving = routes.groupBy("b").agg(F.sum("w").alias("arriving"))
+    links = routes.join(arriving, "b").select("a", "b", (F.col("w") / F.col("arriving")).alias("part")).checkpoint()
+    sent = routes.select(F.inline(F.array(F.struct(F.col("a").alias("airport"), "w"), F.struct(F.col("b").alias("airport"), F.lit(0).cast("bigint").alias("w")))))
+    scores = sent.groupBy("airport").agg(F.sum("w").alias("delay_minutes")).withColumn("score", F.lit(1.0)).checkpoint()
+    growth = 1.0
+    while growth > precision / 10:
+        for _ in range(4):
+            reached = links.join(scores.select(F.col("airport").alias("b"), "score"), "b")
+            passed = reached.groupBy("a").agg(F.sum(F.col("score") * F.col("part")).alias("passed"))
+            raised = 1 + follow * F.coalesce("passed", F.lit(0.0))
+            scores = scores.join(passed, F.col("airport") == F.col("a"), "left").select(
+                "airport", "delay_minutes", raised.alias("score"), (raised / F.col("score") - 1).alias("growth"))
+        scores = scores.checkpoint()
+        growth = scores.agg(F.max("growth")).first()[0] or 0.0
+    total = scores.agg(F.sum("score")).first()[0] or 1.0
+    return scores.select(F.col("airport").alias("airport_code"), "delay_minutes", (F.col("score") / total).alias("score"))

@@ -635,6 +635,63 @@ SELECT carrier_code, CAST(date_trunc('month', flight_date) AS DATE) AS month, co
 FROM {_STAGED} GROUP BY ALL
 """
 
+# Facts of the files delivered by 1 May, with March rebuilt from all files.
+_DELIVERED = "(SELECT * FROM flight_files WHERE arrived_at <= TIMESTAMP '2024-05-01 00:00:00')"
+BACKFILL_FLIGHT_MONTH_SQL = f"""
+SELECT * FROM ({COMPLETED_FLIGHTS_SQL}) WHERE strftime(flight_date, '%Y-%m') = '2024-03'
+UNION ALL
+SELECT * FROM ({COMPLETED_FLIGHTS_SQL.replace("FROM flight_files f", f"FROM {_DELIVERED} f")}) WHERE strftime(flight_date, '%Y-%m') <> '2024-03'
+"""
+
+NEAREST_WEATHER_STATIONS_SQL = """
+WITH a AS (SELECT id, any_value(iata_code) AS iata_code, any_value(icao_code) AS icao_code,
+    radians(any_value(latitude_deg)::DOUBLE) AS lat, radians(any_value(longitude_deg)::DOUBLE) AS lon FROM airport_directory GROUP BY id),
+s AS (SELECT airport_rk, arg_min(a.lat, a.id) AS lat, arg_min(a.lon, a.id) AS lon
+  FROM (SELECT DISTINCT regexp_replace(station_file, '\\.csv$', '') AS airport_rk FROM weather_lines)
+  JOIN a ON a.icao_code = airport_rk WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL GROUP BY 1),
+d AS (SELECT a.id, s.airport_rk, 2 * 6371 * asin(least(1, sqrt(pow(sin((s.lat - a.lat) / 2), 2)
+    + cos(a.lat) * cos(s.lat) * pow(sin((s.lon - a.lon) / 2), 2)))) AS km FROM a, s WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL)
+SELECT a.id AS airport_id, a.iata_code, n.airport_rk, n.km AS distance_km
+FROM a LEFT JOIN (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, airport_rk) = 1) n ON n.id = a.id
+"""
+
+
+def _next_clock(after: str, clock: str) -> str:
+    """First time at or after ``after`` when the clock shows ``clock``."""
+    shown = f"(CAST({clock} AS INTEGER) // 100 * 3600 + CAST({clock} AS INTEGER) % 100 * 60)"
+    now = f"CAST(epoch({after} - date_trunc('day', {after})) AS BIGINT)"
+    return f"({after} + to_seconds((({shown} - {now}) % 86400 + 86400) % 86400))"
+
+
+PEAK_AIRCRAFT_ON_GROUND_SQL = f"""
+WITH f AS (SELECT *, CAST(flight_date AS TIMESTAMP) + to_minutes(CAST(scheduled_dep_tm AS INTEGER) // 100 * 60 + CAST(scheduled_dep_tm AS INTEGER) % 100)
+    + to_seconds(CAST(ceil(dep_delay_min * 60) AS BIGINT)) AS gone FROM {_DATED}
+  WHERE flight_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AND cancelled_flg = 0),
+o AS (SELECT *, {_next_clock("gone", "wheels_off_tm")} AS off_at FROM f),
+legs AS (SELECT DISTINCT tail_num, off_at, {_next_clock("(off_at - INTERVAL 4 HOUR)", "wheels_on_tm")} AS on_at, origin_code, dest_code FROM o
+  WHERE tail_num IS NOT NULL AND off_at IS NOT NULL AND wheels_on_tm IS NOT NULL AND origin_code IS NOT NULL AND dest_code IS NOT NULL),
+stays AS (SELECT dest_code AS airport_code, on_at AS since, until FROM (
+    SELECT *, lead(off_at) OVER w AS until, lead(origin_code) OVER w AS left_from FROM legs
+    WINDOW w AS (PARTITION BY tail_num ORDER BY off_at, on_at, origin_code, dest_code)) WHERE left_from = dest_code AND until > on_at),
+present AS (SELECT a.airport_code, a.since, count(*) AS aircraft FROM (SELECT DISTINCT airport_code, since FROM stays) a
+  JOIN stays s ON s.airport_code = a.airport_code AND s.since <= a.since AND a.since < s.until GROUP BY ALL)
+SELECT airport_code, (SELECT count(*) FROM stays s WHERE s.airport_code = p.airport_code) AS stays,
+  max(aircraft) AS peak_aircraft, arg_min(since, (-aircraft, since)) AS peak_from
+FROM present p GROUP BY airport_code
+"""
+
+CANCELLATIONS_BY_WEATHER_SQL = f"""
+WITH st AS (SELECT iata_code, min(icao_code) AS airport_rk FROM {_DIM} WHERE iata_code IS NOT NULL GROUP BY 1),
+h AS (SELECT * FROM ({WEATHER_HISTORY_SQL})),
+f AS (SELECT origin_airport_dk, timezone('UTC', scheduled_dep_tm) AS t, NULL AS reason, false AS cancelled FROM {_COMPLETED}
+  UNION ALL SELECT origin_airport_dk, scheduled_dep_tm, cancellation_reason, true FROM {_CANCELLED})
+SELECT f.origin_airport_dk, h.description_rain, count(*) AS flights, count(*) FILTER (WHERE cancelled) AS cancelled,
+  count(*) FILTER (WHERE cancelled AND reason = 'Weather') AS weather_cancelled, count(*) FILTER (WHERE cancelled) / count(*) AS cancelled_share
+FROM f LEFT JOIN st ON st.iata_code = f.origin_airport_dk
+LEFT JOIN h ON h.airport_rk = st.airport_rk AND h.effective_from_dttm <= f.t AND f.t <= h.effective_to_dttm
+GROUP BY ALL
+"""
+
 SPLIT_BY_FLAG_SQL = f"""
 SELECT *, CASE WHEN cancelled_flag THEN 'true' ELSE 'false' END AS side FROM {_STAGED} WHERE cancelled_flag IS NOT NULL
 """
@@ -702,6 +759,7 @@ RANDOM_ID_COLUMNS = {
     "hhmm_to_timestamp": ["flight_id"],
     "localize_timestamps": ["flight_id"],
     "surrogate_key": ["reading_id"],
+    "backfill_flight_month": ["flight_id", "processed_dttm"],
 }
 
 # SQL by job name, including the jobs with random ids.
@@ -795,6 +853,10 @@ REFERENCE_SQL = {
     "refresh_table": AIRPORT_DIMENSION_SQL,
     "insert_select": AIRPORT_DIMENSION_SQL,
     "weather_history_checks": WEATHER_HISTORY_CHECKS_SQL,
+    "backfill_flight_month": BACKFILL_FLIGHT_MONTH_SQL,
+    "nearest_weather_stations": NEAREST_WEATHER_STATIONS_SQL,
+    "peak_aircraft_on_ground": PEAK_AIRCRAFT_ON_GROUND_SQL,
+    "cancellations_by_weather": CANCELLATIONS_BY_WEATHER_SQL,
 }
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v is not None}
 

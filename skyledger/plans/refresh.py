@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.checks import require_not_null, require_unique
 from skyledger.plans import facts, staging, weather
-from skyledger.schemas import FLIGHT_FACT_KEY
+from skyledger.schemas import FLIGHT_FACT_KEY, TABLE_TEXT_LIMITS
 from skyledger.sources.airports import raw_airports
 from skyledger.sources.flight_files import file_load_report, ingest_flight_lines
 from skyledger.sources.tables import Warehouse
@@ -129,7 +129,8 @@ def run_refresh(wh: Warehouse, land: Landing, tables: list[str], options: Option
         if step.table in done:
             written = wh.read(step.layer, step.table)
         else:
-            written = wh.refresh(step.build(wh, land, options), step.layer, step.table, step.checks)
+            written = wh.refresh(step.build(wh, land, options), step.layer, step.table, step.checks,
+                                 lengths=TABLE_TEXT_LIMITS.get(step.table, {}))
             if run_id:
                 wh.mark_done(run_id, step.table)
         counts.append((step.table, written.count()))
@@ -137,6 +138,17 @@ def run_refresh(wh: Warehouse, land: Landing, tables: list[str], options: Option
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def expire_versions(wh: Warehouse, report: DataFrame, keep: int = 2) -> DataFrame:
+    """Free what only old versions of the refreshed tables use, keeping the newest ``keep``.
+
+    ``report`` is the last refresh's.  Only versions that ``wh`` itself wrote are
+    removed (see :meth:`Warehouse.expire`).  Returns the versions left and the
+    current rows of each table.
+    """
+    left = [(r.table_name, len(wh.expire(STEP_BY_TABLE[r.table_name].layer, r.table_name, keep)), r.row_count) for r in report.collect()]
+    return report.sparkSession.createDataFrame(left, "table_name string, versions bigint, row_count bigint")
+
+
 def refresh_warehouse(wh: Warehouse, land: Landing, options: Options | None = None,
                       run_id: str | None = None) -> DataFrame:
     return run_refresh(wh, land, ALL_TABLES, options, run_id)

@@ -94,6 +94,14 @@ FLIGHT_TEXT_LIMITS = {
 }
 CANCELLATION_CODE_LIMIT = {"cancellation_code": 1}
 
+# Text limits that published tables keep, so that later inserts respect them too.
+TABLE_TEXT_LIMITS = {
+    "stg_flights": FLIGHT_TEXT_LIMITS,
+    "completed_flights": FLIGHT_TEXT_LIMITS,
+    "cancelled_flights": {**FLIGHT_TEXT_LIMITS, **CANCELLATION_CODE_LIMIT},
+    "weather_history": {"description_rain": 100, "descr_vision": 100},
+}
+
 FLIGHT_FACT_KEY = ["carrier_flight_num", "scheduled_dep_tm", "origin_airport_dk"]
 
 COMPLETED_FLIGHT_COLUMNS = [
@@ -158,7 +166,7 @@ HISTORY_COLUMNS = [
     "horiz_vision", "effective_from_dttm", "effective_to_dttm", "is_current_flg",
     "is_deleted_flg", "processed_dttm",
 ]
-HISTORY_TEXT_LIMITS = {"description_rain": 100, "descr_vision": 100}
+HISTORY_TEXT_LIMITS = TABLE_TEXT_LIMITS["weather_history"]
 
 # ---------------------------------------------------------------- airports
 

@@ -12,8 +12,12 @@ highest committed version, so
 
 Markers are created, never overwritten.  Plain Parquet has no transactions
 across tables, so two writers of one table at once are not supported.
-Older versions are kept; removing them is left to the operator's retention
-policy.
+
+A table may be written in *parts* (months of flights, stations of a history):
+each part has files of its own, so replacing one leaves the others' files as
+they are.  Text columns may have length limits; they stay with the table, and
+a longer text fails the write.  Older versions are kept until
+:meth:`Warehouse.expire` removes those that the same object wrote.
 """
 
 from __future__ import annotations
@@ -22,10 +26,13 @@ import json
 import time
 import uuid
 from typing import Callable, Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.functions.guards import fail_if
 from skyledger.operators.columns import conform_types
 from skyledger.operators.transforms import apply_defaults
 
@@ -48,6 +55,21 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def within_lengths(df: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """``df`` that fails when it is written with a text longer than its limit.
+
+    Trailing spaces beyond the limit are allowed, as in a SQL ``VARCHAR``.
+    """
+    return df.withColumns({c: fail_if(F.coalesce(F.length(F.rtrim(F.col(c))) > n, F.lit(False)), f"{c} longer than {n} characters", F.col(c))
+                           for c, n in lengths.items() if c in df.columns})
+
+
+def _part_of(segment: str) -> str | None:
+    """Part whose rows a segment holds; None if it was not written in parts."""
+    folder = segment.rpartition("/")[2]
+    return unquote(folder[5:]) if folder.startswith("part=") else None
+
+
 class Warehouse:
     """Layered tables under one root folder (any Hadoop file system URI)."""
 
@@ -58,6 +80,8 @@ class Warehouse:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._io = jvm.org.apache.commons.io.IOUtils
+        # What this object wrote; nothing else is ever deleted.
+        self._own: set[str] = set()
 
     # ------------------------------------------------------------ file system
     def _fs(self, path: str):
@@ -89,7 +113,7 @@ class Warehouse:
             stream.close()
 
     def _delete_own(self, path: str) -> None:
-        """Remove a folder this object wrote in the current call."""
+        """Remove a file or folder that this object wrote."""
         self._fs(path).delete(self._Path(path), True)
 
     # ------------------------------------------------------------ layout
@@ -107,44 +131,73 @@ class Warehouse:
                 out.append(int(n[2:-7]))
         return sorted(out)
 
-    def _commit_record(self, layer: str, name: str) -> dict | None:
+    def _commit_path(self, layer: str, name: str, version: int) -> str:
+        return f"{self.table_dir(layer, name)}/_v{version:012d}.commit"
+
+    def _commit_record(self, layer: str, name: str, version: int | None = None) -> dict | None:
         versions = self._versions(layer, name)
         if not versions:
             return None
-        return json.loads(self._read_text(
-            f"{self.table_dir(layer, name)}/_v{versions[-1]:012d}.commit"))
+        return json.loads(self._read_text(self._commit_path(layer, name, version or versions[-1])))
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self._versions(layer, name))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        record = self._commit_record(layer, name)
+    def versions(self, layer: str, name: str) -> list[int]:
+        """Numbers of the versions that can be read, oldest first."""
+        return self._versions(layer, name)
+
+    def _open(self, layer: str, name: str, segments: list[str], schema: T.StructType) -> DataFrame:
+        if not segments:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.table_dir(layer, name)}/{s}" for s in segments])
+
+    def read(self, layer: str, name: str, version: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows now or as of an older version, or those of some parts."""
+        record = self._commit_record(layer, name, version)
         if record is None:
             raise FileNotFoundError(f"no committed table {layer}.{name} under {self.root}")
-        schema = T.StructType.fromJson(record["schema"])
-        base = self.table_dir(layer, name)
-        paths = [f"{base}/{seg}" for seg in record["segments"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        segments = record["segments"]
+        if parts is not None:
+            wanted = set(parts)
+            segments = [s for s in segments if _part_of(s) in wanted]
+        return self._open(layer, name, segments, T.StructType.fromJson(record["schema"]))
 
     # ------------------------------------------------------------ writes
-    def _write_segment(self, df: DataFrame, layer: str, name: str,
-                       partition_by: Iterable[str]) -> tuple[str, DataFrame]:
+    def _write_segment(self, df: DataFrame, layer: str, name: str, lengths: Mapping[str, int],
+                       part: Column | None = None) -> tuple[str, list[str]]:
+        """Write rows to a new folder; returns it and the segments it holds, one for each part."""
         self.ensure_layer(layer)
         seg = f"seg-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.table_dir(layer, name)}/{seg}"
-        writer = df.write.mode("errorifexists")
-        partition_by = list(partition_by)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        rows = within_lengths(df, lengths)
+        self._own.add(path)
+        try:
+            if part is None:
+                rows.write.mode("errorifexists").parquet(path)
+                return seg, [seg]
+            # Rows of a part go to few files, and a large part to several tasks.
+            dealt = rows.withColumn("part", part).hint("rebalance", F.col("part"))
+            dealt.write.mode("errorifexists").partitionBy("part").parquet(path)
+            return seg, [f"{seg}/{folder}" for folder in sorted(self._list(path)) if folder.startswith("part=")]
+        except Exception:
+            self._drop_segment(layer, name, seg)
+            raise
+
+    def _drop_segment(self, layer: str, name: str, seg: str) -> None:
+        path = f"{self.table_dir(layer, name)}/{seg}"
+        if path in self._own and self._exists(path):
+            self._delete_own(path)
+
+    def _checked(self, layer: str, name: str, seg: str, rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+        """``rows`` after their checks passed; a failed one removes the new segment."""
         try:
-            writer.parquet(path)
+            for check in checks:
+                check(rows)
         except Exception:
-            if self._exists(path):
-                self._delete_own(path)
+            self._drop_segment(layer, name, seg)
             raise
-        return seg, self.spark.read.schema(df.schema).parquet(path)
+        return rows
 
     def meta(self, layer: str, name: str) -> dict:
         """Small facts recorded with the current version (e.g. loaded files)."""
@@ -152,12 +205,13 @@ class Warehouse:
         return dict(record.get("meta", {})) if record else {}
 
     def _commit(self, layer: str, name: str, segments: list[str], schema: T.StructType,
-                attempts: int = 5, based_on: int | None = None, meta: dict | None = None) -> None:
+                attempts: int = 5, based_on: int | None = None, meta: dict | None = None,
+                lengths: Mapping[str, int] | None = None) -> None:
         """Create the next version's marker.  Creation fails if another writer
         took that number first; a replace then tries the next free number,
         while an append (``based_on`` its starting version) fails rather than
         drop the other writer's rows."""
-        record = json.dumps({"segments": segments, "schema": schema.jsonValue(), "meta": meta or {}})
+        record = json.dumps({"segments": segments, "schema": schema.jsonValue(), "meta": meta or {}, "lengths": dict(lengths or {})})
         for attempt in range(attempts):
             versions = self._versions(layer, name)
             latest = versions[-1] if versions else 0
@@ -165,56 +219,95 @@ class Warehouse:
                 raise RuntimeError(f"{layer}.{name} changed during an append (version {latest})")
             nxt = latest + 1
             try:
-                self._write_new(f"{self.table_dir(layer, name)}/_v{nxt:012d}.commit", record)
+                self._write_new(self._commit_path(layer, name, nxt), record)
+                self._own.add(self._commit_path(layer, name, nxt))
                 return
             except Exception:
                 if attempt == attempts - 1:
                     raise
 
     def refresh(self, df: DataFrame, layer: str, name: str, checks: Iterable[Check] = (),
-                partition_by: Iterable[str] = ()) -> DataFrame:
+                part: Column | None = None, lengths: Mapping[str, int] | None = None) -> DataFrame:
         """Replace a table's contents after its checks pass on the written data.
 
         The rows are written once to a new segment; the checks read that
         segment; only then does the table switch to it.  On failure the
-        segment is removed and the previous contents stay readable.
+        segment is removed and the previous contents stay readable.  ``part``
+        names the part of each row, for :meth:`replace_parts`.  ``lengths`` are
+        the table's text limits; without them it keeps those it has.
         Returns the written rows.
         """
-        seg, staged = self._write_segment(df, layer, name, partition_by)
-        try:
-            for check in checks:
-                check(staged)
-        except Exception:
-            self._delete_own(f"{self.table_dir(layer, name)}/{seg}")
-            raise
-        self._commit(layer, name, [seg], df.schema)
+        if lengths is None:
+            lengths = (self._commit_record(layer, name) or {}).get("lengths", {})
+        seg, segments = self._write_segment(df, layer, name, lengths, part)
+        staged = self._checked(layer, name, seg, self._open(layer, name, segments, df.schema), checks)
+        self._commit(layer, name, segments, df.schema, lengths=lengths)
         return staged
 
+    def replace_parts(self, df: DataFrame, layer: str, name: str, part: Column, parts: Iterable[str],
+                      checks: Iterable[Check] = ()) -> DataFrame:
+        """Replace what a table holds for ``parts`` by the rows of ``df``.
+
+        The table was written with the same ``part``; the files of its other
+        parts stay as they are.  A listed part without rows becomes empty.
+        Checks read the whole table as it will be; on failure it stays as it was.
+        Returns the table afterwards.
+        """
+        parts, base = set(parts), self._versions(layer, name)[-1]
+        record = self._commit_record(layer, name, base)
+        if any(_part_of(s) is None for s in record["segments"]):
+            raise ValueError(f"{layer}.{name} was not written in parts")
+        schema = T.StructType.fromJson(record["schema"])
+        seg, new = self._write_segment(df.select(*schema.names), layer, name, record.get("lengths", {}), part)
+        if {_part_of(s) for s in new} - parts:
+            self._drop_segment(layer, name, seg)
+            raise ValueError(f"{layer}.{name}: rows outside of {sorted(parts)}")
+        segments = [s for s in record["segments"] if _part_of(s) not in parts] + new
+        table = self._checked(layer, name, seg, self._open(layer, name, segments, schema), checks)
+        self._commit(layer, name, segments, schema, based_on=base, meta=record.get("meta"), lengths=record.get("lengths"))
+        return table
+
     def append(self, df: DataFrame, layer: str, name: str, checks: Iterable[Check] = (),
                meta_items: dict[str, list] | None = None) -> DataFrame:
         """Add rows to a table (created if absent), keeping what it holds.
 
-        Checks run on the new rows only.  ``meta_items`` extends lists kept
-        with the version (e.g. the files the rows came from) in the same
-        commit as the rows.  Returns the new rows as written.
+        Checks run on the new rows only; the table's length limits hold for
+        them.  ``meta_items`` extends lists kept with the version (e.g. the
+        files the rows came from) in the same commit as the rows.  Returns the
+        new rows as written.
         """
         versions = self._versions(layer, name)
         base = versions[-1] if versions else 0
-        record = self._commit_record(layer, name)
-        segments = list(record["segments"]) if record else []
-        seg, staged = self._write_segment(df, layer, name, ())
-        try:
-            for check in checks:
-                check(staged)
-        except Exception:
-            self._delete_own(f"{self.table_dir(layer, name)}/{seg}")
-            raise
-        meta = dict(record.get("meta", {})) if record else {}
+        record = self._commit_record(layer, name) or {}
+        seg, new = self._write_segment(df, layer, name, record.get("lengths", {}))
+        staged = self._checked(layer, name, seg, self._open(layer, name, new, df.schema), checks)
+        meta = dict(record.get("meta", {}))
         for key, items in (meta_items or {}).items():
             meta[key] = sorted(set(meta.get(key, [])) | set(items))
-        self._commit(layer, name, segments + [seg], df.schema, based_on=base, meta=meta)
+        self._commit(layer, name, [*record.get("segments", []), *new], df.schema, based_on=base, meta=meta, lengths=record.get("lengths"))
         return staged
 
+    def expire(self, layer: str, name: str, keep: int = 2) -> list[int]:
+        """Remove a table's older versions and the files that only they used.
+
+        The newest ``keep`` versions stay readable.  Only versions and files
+        that this object wrote are removed; those of earlier runs stay.
+        Returns the versions left.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must stay")
+        versions = self._versions(layer, name)
+        old = [v for v in versions[:-keep] if self._commit_path(layer, name, v) in self._own]
+        used = {v: set(self._commit_record(layer, name, v)["segments"]) for v in versions}
+        needed = set().union(*[used[v] for v in versions if v not in old])
+        # Markers go first, so that no version is ever listed without its files.
+        for version in old:
+            self._delete_own(self._commit_path(layer, name, version))
+        for segment in set().union(*[used[v] for v in old]) - needed:
+            if f"{self.table_dir(layer, name)}/{segment.partition('/')[0]}" in self._own:
+                self._delete_own(f"{self.table_dir(layer, name)}/{segment}")
+        return [v for v in versions if v not in old]
+
     # ------------------------------------------------------------ run markers
     def mark_done(self, scope: str, item: str) -> None:
         """Record that ``item`` of a restartable run ``scope`` is complete."""
@@ -233,7 +326,8 @@ def insert_select(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
     The input's columns fill ``columns``, or all of the table's columns, in
     order, whatever their own names are.  Values take the table's types;
     columns that are not listed take their default, else NULL.  The table keeps
-    its layout; one that does not exist yet takes the input's.
+    its layout and length limits: a longer text fails the insert and leaves the
+    table as it was.  One that does not exist yet takes the input's layout.
     """
     table = warehouse.read(layer, name).schema if warehouse.exists(layer, name) else None
     targets = columns or (table.names if table else df.columns)
@@ -247,11 +341,11 @@ def insert_select(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
 
 
 def refresh_table(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
-                  checks: Iterable[Check] = (), partition_by: Iterable[str] = ()) -> DataFrame:
+                  checks: Iterable[Check] = (), lengths: Mapping[str, int] | None = None) -> DataFrame:
     """Replace a table in a layer (created if absent) after its checks pass.
 
     See :meth:`Warehouse.refresh`; the previous contents stay readable when
     the load or a check fails.
     """
     warehouse.ensure_layer(layer)
-    return warehouse.refresh(df, layer, name, checks, partition_by)
+    return warehouse.refresh(df, layer, name, checks, lengths=lengths)

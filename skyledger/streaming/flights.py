@@ -8,7 +8,9 @@ micro-batch is handled by ``foreachBatch``:
 * files are accepted or rejected whole by the same rules as the batch load;
 * rows of files already in the raw table are skipped, so a replayed batch
   after a restart commits nothing twice;
-* rejected files are appended to a report table.
+* rejected files are appended to a report table, with their batch;
+* lines of files that the manifest does not name are kept aside, and load in
+  the first batch after it does.
 
 The fact stream also stages each file against everything staged before
 (de-duplication by a digest of the nineteen staged values) and appends the
@@ -37,6 +39,7 @@ from skyledger.sources.tables import Warehouse
 
 RAW = ("raw", "raw_flights")
 REJECTED = ("reports", "rejected_flight_files")
+UNLISTED = ("raw", "unlisted_flight_rows")
 STAGED_KEYS = ("stg", "stg_flight_value_keys")
 STAGED = ("stg", "stg_flights")
 COMPLETED = ("dds", "completed_flights")
@@ -58,45 +61,82 @@ def _finished(wh: Warehouse, table: tuple[str, str]) -> set[str]:
     return set(wh.meta(*table).get("source_files", []))
 
 
-def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, processed_at=None) -> DataFrame:
-    """Load one micro-batch of landing lines; returns the raw rows it added.
+def lines_due(wh: Warehouse, batch: DataFrame, manifest: DataFrame, table: tuple[str, str] = RAW) -> DataFrame:
+    """The batch's lines, and those kept aside of files that are listed by now.
 
-    The raw and rejected tables record the files they hold in their commit
-    records, in the same commit as the rows, so a replayed batch finds its
-    files there and adds nothing.  Only file names (at most
-    ``maxFilesPerTrigger`` per batch) pass through the driver.
+    Leaves out kept lines of files that ``table`` holds or that were rejected.
     """
-    processed_at = processed_at or _now()
+    waiting = _finished(wh, UNLISTED) - _finished(wh, table) - _finished(wh, REJECTED)
+    if not waiting:
+        return batch
+    names = batch.sparkSession.createDataFrame([(n,) for n in sorted(waiting)], "source_file string")
+    listed = names.join(manifest, "source_file", "left_semi").join(batch, "source_file", "left_anti")
+    return batch.unionByName(wh.read(*UNLISTED).join(listed, "source_file", "left_semi"))
+
+
+def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, processed_at=None, batch_id: int | None = None) -> DataFrame:
+    """Load one micro-batch of landing lines; returns the raw rows it added."""
     manifest = _listed(manifest)
-    spark = batch.sparkSession
-    batch = batch.persist()
+    return _ingest_lines(wh, lines_due(wh, batch, manifest), manifest, processed_at or _now(), batch_id)
+
+
+def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processed_at, batch_id: int | None) -> DataFrame:
+    """Accept or reject each file of ``lines``; returns the raw rows added.
+
+    Every table records the files it holds in its commit records, in the same
+    commit as the rows, so a replayed batch finds its files there and adds
+    nothing.  Only file names (at most ``maxFilesPerTrigger`` per batch, and
+    those listed late) pass through the driver.
+    """
+    spark = lines.sparkSession
+    lines = lines.persist()
     try:
-        names = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        names = [r.source_file for r in lines.select("source_file").distinct().collect()]
         done = _finished(wh, RAW) | _finished(wh, REJECTED)
         fresh = spark.createDataFrame([(n,) for n in names if n not in done], "source_file string")
-        report = (file_load_report(batch.join(fresh, "source_file", "left_semi"), manifest)
+        report = (file_load_report(lines.join(fresh, "source_file", "left_semi"), manifest)
                   .join(fresh, "source_file", "left_semi")).collect()
-        rejected = [r for r in report if r.status != "loaded"]
-        if rejected:
+        by_status = {status: [r.source_file for r in report if r.status == status] for status in ("loaded", "rejected", "unlisted")}
+        aside = sorted(set(by_status["unlisted"]) - _finished(wh, UNLISTED))
+        if aside:
+            chosen = spark.createDataFrame([(n,) for n in aside], "source_file string")
+            wh.append(lines.join(chosen, "source_file", "left_semi"), *UNLISTED, meta_items={"source_files": aside})
+        told = set(wh.meta(*REJECTED).get("unlisted_files", []))
+        turned_down = [r for r in report if r.status == "rejected" or r.status == "unlisted" and r.source_file not in told]
+        if turned_down:
             rows = spark.createDataFrame(
-                [tuple(r) for r in rejected],
-                "source_file string, period string, lines bigint, bad_lines bigint, status string",
+                [(*r, batch_id) for r in turned_down],
+                "source_file string, period string, lines bigint, bad_lines bigint, status string, batch_id bigint",
             ).withColumn("seen_at", F.lit(processed_at).cast("timestamp"))
-            wh.append(rows, *REJECTED, meta_items={"source_files": [r.source_file for r in rejected]})
-        accepted = [r.source_file for r in report if r.status == "loaded"]
+            wh.append(rows, *REJECTED, meta_items={"source_files": by_status["rejected"], "unlisted_files": by_status["unlisted"]})
+        accepted = by_status["loaded"]
         chosen = spark.createDataFrame([(n,) for n in accepted], "source_file string")
-        rows = ingest_flight_lines(batch, manifest, processed_at, only_files=chosen)
+        rows = ingest_flight_lines(lines, manifest, processed_at, only_files=chosen)
         if accepted:
             return wh.append(rows, *RAW, meta_items={"source_files": accepted})
         return rows.limit(0)
     finally:
-        batch.unpersist()
+        lines.unpersist()
+
+
+def rejected_files(wh: Warehouse) -> DataFrame:
+    """Files whose lines arrived but are not loaded, why, and in which batch that was decided.
+
+    A file that was listed after its lines came counts by its last decision.
+    """
+    spark = wh.spark
+    if not wh.exists(*REJECTED):
+        return spark.createDataFrame([], "source_file string, status string, lines bigint, bad_lines bigint, batch_id bigint")
+    loaded = spark.createDataFrame([(n,) for n in sorted(_finished(wh, RAW))], "source_file string")
+    last = wh.read(*REJECTED).join(loaded, "source_file", "left_anti").groupBy("source_file").agg(
+        F.max_by(F.struct("status", "lines", "bad_lines", "batch_id"), F.struct("batch_id", "seen_at", F.col("status") == "rejected")).alias("last"))
+    return last.select("source_file", "last.*")
 
 
 def start_flight_ingest(wh: Warehouse, lines: DataFrame, manifest: Manifest, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Run the raw flight load on a stream of landing lines."""
-    writer = (lines.writeStream.foreachBatch(lambda df, _: ingest_batch(wh, df, manifest))
+    writer = (lines.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(wh, df, manifest, batch_id=batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -108,7 +148,7 @@ def _value_key():
 
 
 def facts_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, dimension: DataFrame,
-                origins=facts.DEFAULT_ORIGINS, tz: str = "UTC", processed_at=None) -> None:
+                origins=facts.DEFAULT_ORIGINS, tz: str = "UTC", processed_at=None, batch_id: int | None = None) -> None:
     """Stage one micro-batch against all earlier ones and append its facts.
 
     The value keys are written last: files they list are finished.  A replay
@@ -116,7 +156,8 @@ def facts_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, dimension:
     """
     processed_at = processed_at or _now()
     manifest = _listed(manifest)
-    ingest_batch(wh, batch, manifest, processed_at)
+    batch = lines_due(wh, batch, manifest, STAGED_KEYS)
+    _ingest_lines(wh, batch, manifest, processed_at, batch_id)
     names = {r.source_file for r in batch.select("source_file").distinct().collect()}
     files = sorted((names & _finished(wh, RAW)) - _finished(wh, STAGED_KEYS))
     if not files:
@@ -159,7 +200,7 @@ def start_flight_facts(wh: Warehouse, lines: DataFrame, manifest: Manifest, dime
                        available_now: bool = True) -> StreamingQuery:
     """Maintain raw, staged, completed and cancelled tables from a stream."""
     writer = (lines.writeStream
-              .foreachBatch(lambda df, _: facts_batch(wh, df, manifest, dimension, origins, tz))
+              .foreachBatch(lambda df, batch_id: facts_batch(wh, df, manifest, dimension, origins, tz, batch_id=batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

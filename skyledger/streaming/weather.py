@@ -4,8 +4,8 @@ Each micro-batch of lines is parsed and staged, then merged into the version
 state (history versions that keep their staged readings) with
 :func:`skyledger.plans.weather.merge_versions`: late lines re-open and split
 the interval they fall into, so the chain of versions stays exact.  The state
-is one table, replaced once per batch after its checks pass, so a batch
-either lands whole or not at all; readings already present are ignored, which
+is one table, of which a batch replaces its stations' parts after the checks
+pass, so it either lands whole or not at all; readings already present are ignored, which
 makes a replayed batch after a restart a no-op.
 """
 
@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.plans import refresh, staging, weather
+from skyledger.plans import incremental, staging, weather
 from skyledger.sources.tables import Warehouse
 from skyledger.sources.weather_files import typed_weather_lines
 
@@ -26,11 +26,7 @@ STATE = ("dds", "weather_versions")
 def history_batch(wh: Warehouse, lines: DataFrame, processed_at=None) -> None:
     processed_at = processed_at or datetime.now(timezone.utc)
     new = staging.stage_weather(typed_weather_lines(lines))
-    if wh.exists(*STATE):
-        state = weather.merge_versions(wh.read(*STATE), new, processed_at)
-    else:
-        state = weather.version_state(new, processed_at)
-    wh.refresh(state, *STATE, [refresh._history_keys])
+    incremental.merge_readings(wh, new, *STATE, processed_at)
 
 
 def current_history(wh: Warehouse) -> DataFrame:

@@ -7,7 +7,9 @@ from skyledger.plans import marts, staging
 from skyledger.plans.refresh import Landing
 from skyledger.sources.airports import raw_airports
 from skyledger.sources.tables import Warehouse, insert_select
+from skyledger.sources.weather_files import weather_line_errors
 from skyledger.streaming import flights
+from tests.test_jobs import P, flight_line, landing
 
 
 class Stopped(Exception):
@@ -65,3 +67,46 @@ def test_profile_counts_empty_text_as_a_value(spark):
     rows = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "tail string")
     found = marts.raw_profile(rows).first()
     assert (found["nulls"], round(found["distinct_estimate"])) == (1, 3)
+
+
+def test_files_listed_after_their_lines_came_are_loaded(spark, tmp_path):
+    names = ["ontime-2024-01-0000.csv", "ontime-2024-01-0001.csv", "ontime-2024-02-0000.csv", "ontime-2024-03-0000.csv"]
+    lines = [flight_line(i, n, carrier_flight_num=str(i)) for i, n in enumerate(names)] + [flight_line(9, names[3], field_count=29)]
+    rows, manifest = landing(spark, lines, names)
+    wh = StoppingWarehouse(spark, str(tmp_path))
+
+    def batch(number, name, listed):
+        """One batch, replayed until no write stops it."""
+        for _ in range(5):
+            try:
+                return flights.ingest_batch(wh, rows.where(F.col("source_file") == name), manifest.where(F.col("source_file").isin(listed)), P, number)
+            except Stopped:
+                pass
+        raise AssertionError("a replay writes again")
+
+    def state():
+        loaded = sorted(r.source_file for r in wh.read(*flights.RAW).collect()) if wh.exists(*flights.RAW) else []
+        return loaded, sorted(tuple(r) for r in flights.rejected_files(wh).collect())
+
+    batch(0, names[0], [])
+    batch(1, names[3], [])
+    assert state() == ([], [(names[0], "unlisted", 1, 0, 0), (names[3], "unlisted", 2, 1, 1)])
+    batch(2, names[1], names)
+    assert state() == (names[:2], [(names[3], "rejected", 2, 1, 2)])
+    batch(3, names[2], names)
+    assert state() == (names[:3], [(names[3], "rejected", 2, 1, 2)])
+
+
+def test_facts_of_a_file_listed_late(spark, tmp_path):
+    names = ["ontime-2024-01-0000.csv", "ontime-2024-01-0001.csv"]
+    rows, manifest = landing(spark, [flight_line(i, n, carrier_flight_num=str(i)) for i, n in enumerate(names)], names)
+    dimension = spark.createDataFrame([(1, "JAC")], "id long, iata_code string")
+    wh = Warehouse(spark, str(tmp_path))
+    for name, listed in zip(names, ([], names), strict=True):
+        flights.facts_batch(wh, rows.where(F.col("source_file") == name), manifest.where(F.col("source_file").isin(listed)), dimension)
+    assert sorted(r.carrier_flight_num for r in wh.read(*flights.COMPLETED).collect()) == ["0", "1"]
+
+
+def test_a_line_of_very_many_fields_is_reported(spark):
+    lines = spark.createDataFrame([(1, "KJAC.csv", 2, ";" * 50_000)], "line_id long, station_file string, line_no int, line string")
+    assert weather_line_errors(lines).count() == 1

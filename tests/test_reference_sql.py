@@ -26,7 +26,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
 # Jobs that must refuse to publish on the odd tables: two carriers share a
 # flight number, time and in-scope origin there, which breaks the fact key.
 FAILS_ON_ODD = {"build_completed_flights", "completed_flights_mountain_time",
-                "completed_flights_reference_minutes", "refresh_layer_table", "completed_flights"}
+                "completed_flights_reference_minutes", "refresh_layer_table", "completed_flights",
+                "backfill_flight_month"}
 
 
 @pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - FAILS_ON_ODD))
