@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_EPOCH = "1970-01-01 00:00:00"
 _DIGITS = r"^[0-9]+\z"
 _WEATHER_TIME = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
 
@@ -102,15 +103,26 @@ def valid_clock(text: Column) -> Column:
     return F.when(~clock_invalid(h), h)
 
 
-def next_clock_time(after: Column, h: Column) -> Column:
+def _day_seconds(h: Column) -> Column:
+    return F.floor(h / 100) * 3600 + h % 100 * 60
+
+
+def wall_seconds(date: Column, h: Column) -> Column:
+    """Wall-clock time of an ``HHMM`` value on a date, in seconds from 1970."""
+    return F.unix_date(date).cast("bigint") * 86400 + _day_seconds(h)
+
+
+def next_clock_seconds(after: Column, h: Column) -> Column:
     """First wall-clock time at or after ``after`` when the clock shows ``h``.
 
-    ``h`` is an ``HHMM`` value, 2400 showing as 0000; ``after`` has no
-    fractional seconds.
+    Times are seconds from 1970; 2400 shows as 0000.
     """
-    shown = F.floor(h / 100) * 3600 + h % 100 * 60
-    now = F.hour(after) * 3600 + F.minute(after) * 60 + F.second(after)
-    return F.timestamp_add("SECOND", F.pmod(shown - now, F.lit(86400)), after)
+    return after + F.pmod(_day_seconds(h) - after, F.lit(86400))
+
+
+def wall_time(seconds: Column) -> Column:
+    """Wall-clock timestamp of seconds from 1970."""
+    return F.timestamp_add("SECOND", seconds, F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def wall_clock_instant(wall: Column, tz: str) -> Column:
@@ -125,9 +137,6 @@ def wall_clock_instant(wall: Column, tz: str) -> Column:
     )
 
 
-_EPOCH = "1970-01-01 00:00:00"
-
-
 def utc_wall(instant: Column) -> Column:
     """UTC wall clock of an instant as ``TIMESTAMP_NTZ``, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import clock_on_date, next_clock_time, valid_clock
+from skyledger.functions.clock import next_clock_seconds, valid_clock, wall_seconds, wall_time
 from skyledger.plans.staging import flights_in_period
 
 LEG = ["tail_num", "take_off", "landing", "origin_code", "dest_code"]
@@ -20,11 +20,11 @@ def flown_legs(raw_flights: DataFrame) -> DataFrame:
     to twenty hours after take-off, as each clock is local.  Lines that lack a
     value give no leg.
     """
-    scheduled = clock_on_date(F.col("flight_date"), valid_clock(F.col("scheduled_dep_tm")))
-    left = F.timestamp_add("SECOND", F.ceil(F.col("dep_delay_min") * 60), scheduled)
-    lines = flights_in_period(raw_flights).where("cancelled_flg = 0")
-    legs = lines.withColumn("take_off", next_clock_time(left, valid_clock(F.col("wheels_off_tm")))).withColumn(
-        "landing", next_clock_time(F.col("take_off") - F.expr("INTERVAL 4 HOURS"), valid_clock(F.col("wheels_on_tm"))))
+    left = wall_seconds(F.col("flight_date"), valid_clock(F.col("scheduled_dep_tm"))) + F.ceil(F.col("dep_delay_min") * 60)
+    off = next_clock_seconds(left, valid_clock(F.col("wheels_off_tm")))
+    on = next_clock_seconds(F.col("off") - 4 * 3600, valid_clock(F.col("wheels_on_tm")))
+    legs = flights_in_period(raw_flights).where("cancelled_flg = 0").withColumn("off", off).withColumns(
+        {"take_off": wall_time(F.col("off")), "landing": wall_time(on)})
     return legs.select(*LEG).dropna().distinct()
 
 

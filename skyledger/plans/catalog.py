@@ -17,7 +17,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import wall_clock_instant
 from skyledger.functions.loadtime import DEFAULT_LOAD_TIME
 from skyledger.operators.checks import require_unique
 from skyledger.plans import airport_days, facts, forecast, geography, incremental, marts, network, quality, refresh, staging, weather
@@ -522,11 +521,39 @@ def airports_late_together(spark, folder):
 def cancellations_by_weather(spark, folder):
     land = _land(spark, folder)
     staged, dim = _written(spark, folder, _stg_flights(land), "flights_for_cancellations"), _dimension(land)
-    columns = ["carrier_flight_num", "origin_airport_dk", "scheduled_dep_tm", "dep_delay_min", "cancelled", "cancellation_reason"]
-    done = facts.completed_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME).withColumns(
-        {"cancelled": F.lit(False), "cancellation_reason": F.lit(None).cast("string")})
-    dropped = facts.cancelled_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME).withColumns(
-        {"cancelled": F.lit(True), "dep_delay_min": F.lit(None).cast("int"), "scheduled_dep_tm": wall_clock_instant(F.col("scheduled_dep_tm"), "UTC")})
-    return marts.cancellations_by_weather(marts.departure_weather(
-        _written(spark, folder, done.select(columns).unionByName(dropped.select(columns)), "scheduled_flights"),
-        _written(spark, folder, _history(land), "cancellation_readings"), dim, columns[-2:]))
+    return marts.cancellations_by_weather(
+        facts.completed_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME), facts.cancelled_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME),
+        _written(spark, folder, _history(land), "cancellation_readings"), dim)
+
+
+def refresh_marts(spark, folder):
+    """Build eight reports from one state of the data and publish them together in layer ``dm``."""
+    land = _land(spark, folder)
+    wh, dim = warehouse(spark, folder), _dimension(land)
+    staged = _written(spark, folder, _stg_flights(land), "mart_flights")
+    readings = _written(spark, folder, _stg_weather(land), "mart_weather")
+    history = _written(spark, folder, weather.build_weather_history(readings, DEFAULT_LOAD_TIME), "mart_readings")
+    completed = _written(spark, folder, facts.completed_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME), "mart_completed")
+    cancelled = facts.cancelled_flights(staged, dim, processed_at=DEFAULT_LOAD_TIME)
+    everywhere, _ = facts.split_repeated_keys(facts.completed_flights(staged, dim, None, processed_at=DEFAULT_LOAD_TIME))
+    departures = _written(spark, folder, marts.departure_weather(completed, history, dim, ["dest_airport_dk", "arr_delay_min"]), "mart_departures")
+    written = wh.refresh_together({
+        "daily_origin_delays": marts.daily_origin_delays(completed),
+        "cancellation_summary": marts.cancellation_summary(cancelled),
+        "carrier_punctuality": marts.carrier_punctuality(completed),
+        "delay_cause_report": marts.delay_causes(everywhere),
+        "weather_delay_exposure": marts.weather_delay_exposure(departures),
+        "route_delay_by_weather": marts.route_delay_by_weather(departures),
+        "cancellations_by_weather": marts.cancellations_by_weather(completed, cancelled, history, dim),
+        "daily_station_weather": weather.daily_station_weather(readings),
+    }, "dm")
+    return spark.createDataFrame([(name, rows.count()) for name, rows in written.items()], "table_name string, row_count bigint")
+
+
+def recover_rejected_flights(spark, folder):
+    """Stage the flights of the loaded files, then add the good lines of the rejected ones."""
+    land = _land(spark, folder)
+    wh = warehouse(spark, folder)
+    table = ("stg", "stg_flights_recovered")
+    wh.refresh(_stg_flights(land), *table, lengths=TABLE_TEXT_LIMITS["stg_flights"])
+    return incremental.recover_rejected_lines(wh, land.flight_rows, land.flight_files, SECOND_LOAD_TIME, *table)

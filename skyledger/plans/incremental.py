@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.checks import require_unique
+from skyledger.operators.joins import broadcast_file_list
 from skyledger.plans import weather
 from skyledger.plans.refresh import _history_keys
+from skyledger.plans.staging import stage_flights_from_values, staged_flight_values
 from skyledger.schemas import FLIGHT_FACT_KEY, FLIGHT_TEXT_LIMITS
-from skyledger.sources.flight_files import file_load_report, ingest_flight_lines
+from skyledger.sources.flight_files import file_load_report, ingest_flight_lines, line_is_bad, typed_flight_lines
 from skyledger.sources.tables import Warehouse, insert_select
 
 
@@ -70,6 +72,34 @@ def upsert_facts(existing: DataFrame, incoming: DataFrame, id_col: str = "flight
     return untouched.unionByName(updated)
 
 
+def recover_rejected_lines(wh: Warehouse, rows: DataFrame, files: DataFrame, processed_at, layer: str, table: str,
+                           quarantine: tuple[str, str] = ("quarantine", "rejected_flight_lines")) -> DataFrame:
+    """Append the good lines of rejected files to a staged flights table.
+
+    The table holds the staged flights of all loaded files.  Bad lines go to the
+    quarantine table with their ``row_id``.  Flights are compared by their source
+    values, before rounding, with those of the loaded files and of files
+    recovered before, which the table's commit record lists; so a repeated
+    call adds nothing.  An over-long text fails the job and leaves the table as it
+    was.  Returns the table afterwards.
+    """
+    report = wh.refresh(file_load_report(rows, files), "work", f"{table}_load_report")
+    rejected = report.where("status = 'rejected'").select("source_file")
+    known = set(wh.meta(layer, table).get("recovered_files", []))
+    fresh = [r.source_file for r in rejected.collect() if r.source_file not in known]
+    if not fresh:
+        return wh.read(layer, table)
+    lines = rows.join(broadcast_file_list(rejected, bounded_by=files), "source_file", "left_semi")
+    wh.refresh(lines.where(line_is_bad()), *quarantine)
+    good = typed_flight_lines(lines.where(~line_is_bad()))
+    loaded = ingest_flight_lines(rows, files, processed_at, report=report).drop("processed_dttm")
+    if known:
+        loaded = loaded.unionByName(good.where(F.col("source_file").isin(sorted(known))))
+    new = staged_flight_values(good.where(F.col("source_file").isin(fresh))).subtract(staged_flight_values(loaded))
+    wh.append(stage_flights_from_values(new, processed_at), layer, table, meta_items={"recovered_files": fresh})
+    return wh.read(layer, table)
+
+
 def flight_month() -> Column:
     """Part of a fact table that a flight belongs to, such as ``2024-03``."""
     return F.substring(F.col("flight_date").cast("string"), 1, 7)

@@ -236,13 +236,18 @@ def route_delay_by_weather(dep_weather: DataFrame) -> DataFrame:
         F.count_if(F.col("arr_delay_min") >= 15).alias("arrived_late_15"))
 
 
-def cancellations_by_weather(flights_weather: DataFrame) -> DataFrame:
+def cancellations_by_weather(completed: DataFrame, cancelled: DataFrame, history: DataFrame, dimension: DataFrame) -> DataFrame:
     """How often flights were cancelled, per origin and present-weather text.
 
-    Reads scheduled flights with the weather in force; ``cancelled`` tells the
-    cancelled ones, ``cancellation_reason`` why.  A NULL text is a group of its own.
+    The weather is the origin station's reading in force at the scheduled
+    departure; flights without one form a group of their own.
     """
-    sums = flights_weather.groupBy("origin_airport_dk", "description_rain").agg(
+    columns = ["carrier_flight_num", "origin_airport_dk", "scheduled_dep_tm", "dep_delay_min", "cancelled", "cancellation_reason"]
+    done = completed.withColumns({"cancelled": F.lit(False), "cancellation_reason": F.lit(None).cast("string")})
+    dropped = cancelled.withColumns({"cancelled": F.lit(True), "dep_delay_min": F.lit(None).cast("int"),
+                                     "scheduled_dep_tm": wall_clock_instant(F.col("scheduled_dep_tm"), "UTC")})
+    flights = departure_weather(done.select(columns).unionByName(dropped.select(columns)), history, dimension, columns[-2:])
+    sums = flights.groupBy("origin_airport_dk", "description_rain").agg(
         F.count("*").alias("flights"), F.count_if("cancelled").alias("cancelled"),
         F.count_if(F.col("cancelled") & (F.col("cancellation_reason") == "Weather")).alias("weather_cancelled"))
     return sums.withColumn("cancelled_share", F.col("cancelled") / F.col("flights"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import clock_int, clock_on_date, next_clock_time, valid_clock
+from skyledger.functions.clock import clock_int, next_clock_seconds, valid_clock, wall_seconds, wall_time
 from skyledger.plans.facts import DEFAULT_ORIGINS
 from skyledger.plans.staging import flights_in_period
 
@@ -81,15 +81,16 @@ def earliest_arrivals(raw_flights: DataFrame, origins: Sequence[str] = DEFAULT_O
     destination shows the scheduled arrival, from four hours before to twenty
     hours after departure.  Rounds are written to the shared checkpoint folder.
     """
-    clocks = flights_in_period(raw_flights).where("cancelled_flg = 0").withColumn(
-        "departs", clock_on_date(F.col("flight_date"), valid_clock(F.col("scheduled_dep_tm")))).withColumn(
-        "lands", next_clock_time(F.col("departs") - F.expr("INTERVAL 4 HOURS"), valid_clock(F.col("scheduled_arr_tm"))))
-    flights = clocks.select("flight_date", F.col("origin_code").alias("leaves"), F.col("dest_code").alias("reaches"), "departs", "lands").dropna().distinct().checkpoint()
+    departs = wall_seconds(F.col("flight_date"), valid_clock(F.col("scheduled_dep_tm")))
+    lands = next_clock_seconds(departs - 4 * 3600, valid_clock(F.col("scheduled_arr_tm")))
+    flights = flights_in_period(raw_flights).where("cancelled_flg = 0").select(
+        "flight_date", F.col("origin_code").alias("leaves"), F.col("dest_code").alias("reaches"), departs.alias("departs"), lands.alias("lands"))
+    flights = flights.dropna().distinct().checkpoint()
     first = flights.where(F.col("leaves").isin(*origins)).select(F.col("leaves").alias("origin"), "flight_date", F.col("reaches").alias("airport"), "lands")
     found, legs = None, 1
     while True:
         if found is not None:
-            ready = F.col("lands") + F.make_dt_interval(mins=F.lit(change_minutes))
+            ready = F.col("lands") + 60 * change_minutes
             waiting = found.where(F.col("flights") == legs - 1).select("origin", "flight_date", F.col("airport").alias("leaves"), ready.alias("ready"))
             first = waiting.join(flights, ["flight_date", "leaves"]).where("departs >= ready").select("origin", "flight_date", F.col("reaches").alias("airport"), "lands")
         new = first.where("airport <> origin").select("*", F.lit(legs).alias("flights"))
@@ -99,7 +100,7 @@ def earliest_arrivals(raw_flights: DataFrame, origins: Sequence[str] = DEFAULT_O
             "origin", "flight_date", "airport", "best.*").checkpoint()
         if not found.where(F.col("flights") == legs).head(1):
             return found.select(F.col("origin").alias("origin_airport_dk"), "flight_date", F.col("airport").alias("dest_airport_dk"),
-                                F.col("lands").alias("arrival_tm"), "flights")
+                                wall_time(F.col("lands")).alias("arrival_tm"), "flights")
         legs += 1
 
 

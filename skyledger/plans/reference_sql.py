@@ -643,6 +643,10 @@ UNION ALL
 SELECT * FROM ({COMPLETED_FLIGHTS_SQL.replace("FROM flight_files f", f"FROM {_DELIVERED} f")}) WHERE strftime(flight_date, '%Y-%m') <> '2024-03'
 """
 
+# Staged flights as if only bad lines were left out, not whole files.
+RECOVER_REJECTED_FLIGHTS_SQL = STAGED_FLIGHTS_SQL.replace(
+    f"source_file IN ({_ACCEPTED})", f"source_file IN (SELECT source_file FROM flight_files) AND NOT coalesce({BAD_FLIGHT_LINE}, false)")
+
 NEAREST_WEATHER_STATIONS_SQL = """
 WITH a AS (SELECT id, any_value(iata_code) AS iata_code, any_value(icao_code) AS icao_code,
     radians(any_value(latitude_deg)::DOUBLE) AS lat, radians(any_value(longitude_deg)::DOUBLE) AS lon FROM airport_directory GROUP BY id),
@@ -692,6 +696,12 @@ LEFT JOIN h ON h.airport_rk = st.airport_rk AND h.effective_from_dttm <= f.t AND
 GROUP BY ALL
 """
 
+REFRESH_MARTS_SQL = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in {
+    "daily_origin_delays": DAILY_ORIGIN_DELAYS_SQL, "cancellation_summary": CANCELLATION_SUMMARY_SQL,
+    "carrier_punctuality": CARRIER_PUNCTUALITY_SQL, "delay_cause_report": DELAY_CAUSE_REPORT_SQL,
+    "weather_delay_exposure": WEATHER_DELAY_EXPOSURE_SQL, "route_delay_by_weather": ROUTE_DELAY_BY_WEATHER_SQL,
+    "cancellations_by_weather": CANCELLATIONS_BY_WEATHER_SQL, "daily_station_weather": DAILY_STATION_WEATHER_SQL}.items())
+
 SPLIT_BY_FLAG_SQL = f"""
 SELECT *, CASE WHEN cancelled_flag THEN 'true' ELSE 'false' END AS side FROM {_STAGED} WHERE cancelled_flag IS NOT NULL
 """
@@ -760,6 +770,7 @@ RANDOM_ID_COLUMNS = {
     "localize_timestamps": ["flight_id"],
     "surrogate_key": ["reading_id"],
     "backfill_flight_month": ["flight_id", "processed_dttm"],
+    "recover_rejected_flights": ["flight_id", "processed_dttm"],
 }
 
 # SQL by job name, including the jobs with random ids.
@@ -857,6 +868,8 @@ REFERENCE_SQL = {
     "nearest_weather_stations": NEAREST_WEATHER_STATIONS_SQL,
     "peak_aircraft_on_ground": PEAK_AIRCRAFT_ON_GROUND_SQL,
     "cancellations_by_weather": CANCELLATIONS_BY_WEATHER_SQL,
+    "recover_rejected_flights": RECOVER_REJECTED_FLIGHTS_SQL,
+    "refresh_marts": REFRESH_MARTS_SQL,
 }
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v is not None}
 

@@ -244,6 +244,24 @@ class Warehouse:
         self._commit(layer, name, segments, df.schema, lengths=lengths)
         return staged
 
+    def refresh_together(self, tables: Mapping[str, DataFrame], layer: str) -> dict[str, DataFrame]:
+        """Replace several tables of a layer after all of them are written.
+
+        If one cannot be built, all keep their previous contents.  Returns the
+        written rows by table.
+        """
+        written: dict[str, tuple[str, list[str]]] = {}
+        try:
+            for name, df in tables.items():
+                written[name] = self._write_segment(df, layer, name, {})
+        except Exception:
+            for name, (seg, _) in written.items():
+                self._drop_segment(layer, name, seg)
+            raise
+        for name, (_, segments) in written.items():
+            self._commit(layer, name, segments, tables[name].schema)
+        return {name: self._open(layer, name, segments, tables[name].schema) for name, (_, segments) in written.items()}
+
     def replace_parts(self, df: DataFrame, layer: str, name: str, part: Column, parts: Iterable[str],
                       checks: Iterable[Check] = ()) -> DataFrame:
         """Replace what a table holds for ``parts`` by the rows of ``df``.

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans import marts, staging
+from skyledger.plans import incremental, marts, staging
 from skyledger.plans.refresh import Landing
 from skyledger.sources.airports import raw_airports
+from skyledger.sources.flight_files import ingest_flight_lines
 from skyledger.sources.tables import Warehouse, insert_select
 from skyledger.sources.weather_files import weather_line_errors
 from skyledger.streaming import flights
@@ -110,3 +111,26 @@ def test_facts_of_a_file_listed_late(spark, tmp_path):
 def test_a_line_of_very_many_fields_is_reported(spark):
     lines = spark.createDataFrame([(1, "KJAC.csv", 2, ";" * 50_000)], "line_id long, station_file string, line_no int, line string")
     assert weather_line_errors(lines).count() == 1
+
+
+def test_good_lines_of_rejected_files_are_recovered_once(spark, tmp_path):
+    names = ["ontime-2024-01-0000.csv", "ontime-2024-01-0000-s.csv"]
+    lines = [flight_line(1, names[0]), flight_line(2, names[1]), flight_line(3, names[1], distance="100.40"), flight_line(4, names[1], distance="100.40"),
+             flight_line(5, names[1], dep_delay_min="1,5"), flight_line(6, "ontime-2024-09-0000.csv", carrier_flight_num="7")]
+    rows, manifest = landing(spark, lines, names)
+    wh = Warehouse(spark, str(tmp_path))
+    first = wh.refresh(staging.stage_flights(ingest_flight_lines(rows, manifest, P), processed_at=P), "stg", "flights", lengths={"carrier_code": 5}).collect()
+    for _ in range(2):
+        table = incremental.recover_rejected_lines(wh, rows, manifest, P, "stg", "flights").collect()
+        assert len(table) == 2 and set(first) < set(table) and {r.distance_miles for r in table} == {100}
+    assert [r.row_id for r in wh.read("quarantine", "rejected_flight_lines").collect()] == [5]
+
+
+def test_tables_published_together_change_all_or_none(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    one, two = spark.range(3), spark.range(5)
+    wh.refresh_together({"a": one, "b": one}, "dm")
+    with pytest.raises(Exception, match="made to fail"):
+        wh.refresh_together({"a": two, "b": two.select(F.when(F.col("id") == 4, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id"))}, "dm")
+    assert wh.read("dm", "a").count() == wh.read("dm", "b").count() == 3
+    assert {n: t.count() for n, t in wh.refresh_together({"a": two, "b": one}, "dm").items()} == {"a": 5, "b": 3}
