@@ -20,7 +20,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 20, 4
 #: Bytes of text read side by side; bounds a task's memory.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
