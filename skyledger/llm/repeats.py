@@ -11,7 +11,6 @@ equal neighbours in that order are the repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
