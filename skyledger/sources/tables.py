@@ -42,8 +42,8 @@ Check = Callable[[DataFrame], None]
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local session, as in tests), a new local
-    folder is registered as the checkpoint folder and used instead.
+    A session that names none uses the folder set with ``setCheckpointDir``;
+    without either the job fails.
     """
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
