@@ -21,6 +21,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 20, 4
 #: Bytes of text read side by side; bounds a task's memory.
 BLOCK = 1_000_000
+#: 64-bit words of a parity map.
+MAP_WORDS = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -196,37 +198,49 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def pairs_between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a bucket but no class yet.
+def pairs_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a bucket but no class yet and may be similar.
 
     Only they can still join classes.  The largest class of a bucket is never
-    paired with itself, so a large group costs as many pairs as texts that
-    stand outside it.
+    paired with itself.  The other pairs are not written out but tested inside
+    the join: places where two parity maps differ never outnumber the shingles
+    that only one of the texts has, so a pair with too many of them cannot be
+    similar.  Maps tell dissimilar texts apart up to about two thousand words;
+    longer ones pass and are compared in full.
     """
+    maps = sets.select("id", "parity", (F.length("grams") / 4).alias("size"))
     placed = shared.join(classes, "id", "left").select("id", "band", F.coalesce("class_id", "id").alias("class_id"))
     sizes = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
     mixed = placed.join(main.where("classes > 1"), "band").checkpoint()
-    mixed = mixed.join(mixed.groupBy("id").agg(F.collect_list("band").alias("bands")), "id").checkpoint()
+    mixed = mixed.join(mixed.groupBy("id").agg(F.collect_list("band").alias("bands")), "id").join(maps, "id").checkpoint()
     outside = mixed.where("class_id <> main").select(
-        "band", F.col("id").alias("one"), F.col("class_id").alias("one_class"), F.col("bands").alias("one_bands"))
+        "band", F.col("id").alias("one"), F.col("class_id").alias("one_class"), F.col("bands").alias("one_bands"),
+        F.col("parity").alias("one_parity"), F.col("size").alias("one_size"))
+    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(MAP_WORDS)), F.lit(0))
+    may_be_similar = apart <= (F.col("size") + F.col("one_size")) * ((1 - least) / (1 + least)) + 1e-6
     # Two texts meet in the first bucket they share; outside the largest class, from the smaller id.
-    pairs = outside.join(mixed, "band").where(
-        "class_id <> one_class and (class_id = main or one < id) and band = array_min(array_intersect(bands, one_bands))")
+    other = F.expr("class_id <> one_class and (class_id = main or one < id)")
+    pairs = outside.join(mixed, "band").where(other & may_be_similar & F.expr("band = array_min(array_intersect(bands, one_bands))"))
     return pairs.select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b"))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
-    """``id`` and ``grams``, the sorted hashes of each text's distinct shingles."""
+    """``id``, ``grams``, the sorted hashes of each text's distinct shingles, and ``parity``.
+
+    A bit of the parity map tells whether an odd number of hashes falls on it.
+    """
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low, high in _blocks(list(batch["text"])):
                 gram, owner, _ = shingles(list(batch["text"].iloc[low:high]))
                 small = (gram >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                parts = np.split(small, np.searchsorted(owner, np.arange(1, high - low)))
-                yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "grams": [np.sort(p).tobytes() for p in parts]})
+                parts = [np.unique(p) for p in np.split(small, np.searchsorted(owner, np.arange(1, high - low)))]
+                odd = [np.bincount(p & 64 * MAP_WORDS - 1, minlength=64 * MAP_WORDS) & 1 for p in parts]
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "grams": [p.tobytes() for p in parts],
+                                    "parity": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd]})
 
-    return texts.mapInPandas(collect, "id long, grams binary").dropDuplicates(["id"])
+    return texts.mapInPandas(collect, "id long, grams binary, parity array<long>").dropDuplicates(["id"])
 
 
 def similar_pairs(sets: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -270,7 +284,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = shingle_sets(texts.join(wanted, ["id", "digest"], "left_semi")).checkpoint()
     links = similar_pairs(sets, hub_pairs(shared), least).checkpoint()
     classes = linked_classes(links.union(links.select("b", "a")).toDF("a", "b"))
-    links = links.union(similar_pairs(sets, pairs_between_classes(shared, classes), least)).distinct().checkpoint()
+    links = links.union(similar_pairs(sets, pairs_between_classes(shared, classes, sets, least), least)).distinct().checkpoint()
     both = links.union(links.select("b", "a")).toDF("a", "b")
     degree = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
     classes = linked_classes(both, classes).join(degree, "id")

@@ -107,6 +107,29 @@ def test_chains_of_edits_make_the_classes_of_all_pairs(spark):
     assert [got[i] for i in range(len(sets))] == want
 
 
+def test_a_large_group_of_edited_copies_makes_the_classes_of_all_pairs(spark):
+    # Most versions are too far from the first one to be its near copies; some are near copies of each other.
+    rng, base = random.Random(9), words(150, 160).split(" ")
+    versions = [base]
+    for i in range(500):
+        text = list(base if i % 5 else versions[rng.randrange(len(versions))])
+        for j in range(rng.randint(2, 9)):
+            text[rng.randrange(len(text))] = f"new{i}x{j}"
+        versions.append(text[:len(text) - rng.randint(0, 12)] if i % 3 else text)
+    number = {}
+    shown = np.zeros((len(versions), 60_000), dtype=np.float32)
+    for i, w in enumerate(versions):
+        shown[i, [number.setdefault(tuple(w[k:k + 5]), len(number)) for k in range(len(w) - 4)]] = 1
+    common, sizes = shown @ shown.T, shown.sum(axis=1)
+    linked = common >= 0.8 * (sizes[:, None] + sizes - common)
+    want = np.arange(len(versions))
+    while (lower := np.where(linked, want, len(want)).min(axis=1)).tolist() != want.tolist():
+        want = lower
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(versions)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(frame).collect()}
+    assert 50 < len(set(want)) < 450 and [got[i] for i in range(len(want))] == want.tolist()
+
+
 def test_a_text_and_its_repeated_self_are_near_copies(spark):
     once = [words(200 + i, 300) for i in range(20)]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(once + [" ".join([t] * 5) for t in once])], "doc_id long, text string")
