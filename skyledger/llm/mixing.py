@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents whose rounding errors are settled together.
 CHUNK_DOCS = 1000
+#: Tasks that the documents of one source are dealt to before they are chunked.
+SPREAD = 64
 NEWTON_STEPS = 60
 _SOURCE = ["source_key", "no_source"]
 
@@ -125,11 +127,14 @@ def balance(sizes: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
 def round_to_copies(sizes: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
     """Turn rates into whole copies: every row of ``sizes`` with ``copies``.
 
-    Documents are dealt by hash into chunks of about ``CHUNK_DOCS``, so a large
-    source spreads over many tasks.  In a chunk, longest first, each document
+    Documents are dealt by hash into chunks of about ``CHUNK_DOCS``, and each
+    source's row is there once for each of ``SPREAD`` deals of its documents, so
+    a large source spreads over many tasks.  In a chunk, longest first, each document
     takes the copies that bring the running sum closest to its goal.
     """
-    rated = sizes.join(sources, _SOURCE).withColumn(
+    deals = sources.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = sizes.withColumn("deal", F.pmod(F.xxhash64("size", "doc"), F.lit(SPREAD)).cast("int"))
+    rated = dealt.join(deals, [*_SOURCE, "deal"]).withColumn(
         "rate", F.least(F.lit(float(cap)), F.exp(F.least(F.col("tilt") * F.col("size") / F.col("unit"), F.lit(50.0)))))
     chunk = F.pmod(F.xxhash64("doc", "size"), F.ceil(F.col("source_docs") / CHUNK_DOCS))
     grouped = rated.groupBy(*_SOURCE, chunk.alias("chunk")).agg(
