@@ -8,6 +8,8 @@ are reported only when the complementary part lies within the scope.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,37 @@ ENDPOINT = r"(?:https?|wss?|s3|jdbc:[a-z]+)://[A-Za-z0-9.-]+(?::[0-9]+)?"
 SCOPE = 300
 BASE_KINDS = ("assign", "access", "hex")
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+#: Items folded, and characters cut, at a time; keeps long texts linear.
+BLOCK = 400
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _outputs(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Everything that a fold over ``items`` puts out, as one array of type ``kind``.
+
+    ``step`` maps the carried value and an item to the next carried value and an
+    array of outputs.  Adding to an array copies it, so outputs are gathered in
+    blocks and the blocks joined at the end.
+    """
+    def add(state: Column, item: Column) -> Column:
+        carried, out = step(state["carried"], item)
+        return F.struct(carried.alias("carried"), F.concat(state["out"], out).alias("out"))
+
+    def in_blocks(every: Column) -> Column:
+        def add_block(state: Column, number: Column) -> Column:
+            part = F.slice(every, number * BLOCK + 1, F.lit(BLOCK))
+            folded = F.aggregate(part, F.struct(state["carried"].alias("carried"), F.array().cast(kind).alias("out")), add)
+            return _once(folded, lambda f: F.struct(f["carried"].alias("carried"), F.concat(state["out"], F.array(f["out"])).alias("out")))
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(every) / BLOCK).cast("int"))
+        zero = F.struct(start.alias("carried"), F.array().cast(f"array<{kind}>").alias("out"))
+        return F.aggregate(numbers, zero, add_block, lambda state: F.flatten(state["out"]))
+
+    return _once(items, in_blocks)
 
 
 def find_spans(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Column:
@@ -33,27 +66,39 @@ def find_spans(text: Column, pattern: str, kind: str, rank: int, keep=None) -> C
     step = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
     none = F.array().cast(_SPANS)
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
+    def add(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["match"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end")))
         wanted = piece["match"].isNotNull()
         if keep is not None:
             wanted = wanted & keep(piece["match"])
-        return F.struct(end.alias("at"), F.when(wanted, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return end, F.when(wanted, span).otherwise(none)
 
-    folded = F.aggregate(step, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), folded).otherwise(none)
+    return F.when(text.rlike(pattern), _outputs(step, F.lit(0), add, _SPANS)).otherwise(none)
 
 
 def _near(spans: Column, others: Column, scope: int) -> Column:
-    """The spans with one of ``others`` at most ``scope`` characters away."""
-    return F.filter(spans, lambda s: F.exists(
-        others, lambda o: (o["start"] <= s["end"] + scope) & (o["end"] >= s["start"] - scope)))
+    """The spans with one of ``others`` at most ``scope`` characters away.
+
+    An interval join by one pass over both in order: a span comes after all
+    others that start early enough, and the farthest end among them decides.
+    """
+    none = F.array().cast(_SPANS)
+    asked = F.transform(spans, lambda s: F.struct((s["end"] + scope).alias("at"), F.lit(1).alias("asks"), s.alias("span")))
+    known = F.transform(others, lambda o: F.struct(o["start"].alias("at"), F.lit(0).alias("asks"), o.alias("span")))
+
+    def meet(farthest: Column, event: Column) -> tuple[Column, Column]:
+        span, asks = event["span"], event["asks"] == 1
+        return (F.when(asks, farthest).otherwise(F.greatest(farthest, span["end"])),
+                F.when(asks & (farthest >= span["start"] - scope), F.array(span)).otherwise(none))
+
+    joined = _outputs(F.sort_array(F.concat(asked, known)), F.lit(-2 * scope - 1), meet, _SPANS)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), joined).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -85,18 +130,25 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
     not a secret.  All other columns, and texts without secrets, stay as they are.
     """
     scanned = scan_secrets(docs, text)
-    spans = F.filter(F.array_sort(F.concat("found.assign", "found.access", "found.hex", "found.linked")),
+    spans = F.filter(F.sort_array(F.concat("found.assign", "found.access", "found.hex", "found.linked")),
                      lambda s: s["kind"] != "endpoint")
     body = F.col(f"row.`{text}`")
 
-    def cut(state: Column, s: Column) -> Column:
-        kept = F.substring(body, state["at"] + 1, s["start"] - state["at"])
-        ahead = s["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(ahead, F.concat(state["out"], kept, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    def without(blocks: Column) -> Column:
+        # Cutting from short blocks spares counting characters from the start of the text each time.
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            around = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substring(around, start % BLOCK + 1, end - start)
+
+        def cut(at: Column, s: Column) -> tuple[Column, Column]:
+            kept = F.when(s["start"] >= at, F.array(between(at, s["start"]), F.lit(mark))).otherwise(F.array().cast("array<string>"))
+            return F.greatest(at, s["end"]), kept
+
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(_outputs(spans, F.lit(0), cut, "array<string>"), ""), between(last, F.char_length(body)))
 
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda state: F.concat(state["out"], F.substring(body, state["at"] + 1, F.char_length(body))))
+    clean = _once(F.regexp_extract_all(body, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), without)
     return scanned.select(*[
         F.when(F.size(spans) > 0, clean).otherwise(body).alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
 

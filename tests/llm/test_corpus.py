@@ -182,6 +182,33 @@ def test_secrets_and_linked_parts(spark):
     assert clean[0] == "é [secret] token: ab" and clean[2] == cases[2] and clean[3] is None
 
 
+def test_many_secrets_in_one_text_are_found_like_by_hand(spark):
+    # Made-up credentials for this test.
+    rng = random.Random(31)
+    parts = ["token=abcdef1 ", "password: x ", "AKIA" + "Z9" * 8 + " ", "0f" * 12 + " ", "aB3/" * 10 + " ", "http://h.example/ ", "é ", "far " * 90]
+
+    def by_hand(text):
+        found = {k: [m.span() for m in re.finditer(p, text) if k != "assign" or len(m[1]) >= 6] for k, p in (
+            ("assign", secrets.ASSIGN), ("access", secrets.ACCESS), ("hex", secrets.HEX), ("secret", secrets.BARE_SECRET), ("endpoint", secrets.ENDPOINT))}
+        for kind, others in (("secret", found["access"]), ("endpoint", found["access"] + found["assign"])):
+            found[kind] = [(s, e) for s, e in found[kind] if any(a <= e + secrets.SCOPE and b >= s - secrets.SCOPE for a, b in others)]
+        gone = sorted(span for k, spans in found.items() if k != "endpoint" for span in spans)
+        out, at = [], 0
+        for s, e in gone:
+            if s >= at:
+                out += [text[at:s], "[secret]"]
+            at = max(at, e)
+        return sorted((s, e, k) for k, spans in found.items() for s, e in spans), "".join(out) + text[at:]
+
+    cases = ["".join(rng.choices(parts, k=n)) for n in [*range(40), 400, 401, 3000]]
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: sorted((s.start, s.end, s.kind) for k in ("assign", "access", "hex", "linked") for s in r[k])
+             for r in secrets.scan_secrets(frame).select("row.doc_id", "found.*").collect()}
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(frame).collect()}
+    for i, text in enumerate(cases):
+        assert (found[i], clean[i]) == by_hand(text), i
+
+
 def test_unquoted_secret_beside_its_access_identifier(spark):
     # Made-up credentials for this test.
     access, bare = "AKIA" + "Q7" * 8, "aB3/" * 10
