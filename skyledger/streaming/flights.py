@@ -77,7 +77,11 @@ def lines_due(wh: Warehouse, batch: DataFrame, manifest: DataFrame, table: tuple
 def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, processed_at=None, batch_id: int | None = None) -> DataFrame:
     """Load one micro-batch of landing lines; returns the raw rows it added."""
     manifest = _listed(manifest)
-    return _ingest_lines(wh, lines_due(wh, batch, manifest), manifest, processed_at or _now(), batch_id)
+    lines = lines_due(wh, batch, manifest).persist()
+    try:
+        return _ingest_lines(wh, lines, manifest, processed_at or _now(), batch_id)
+    finally:
+        lines.unpersist()
 
 
 def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processed_at, batch_id: int | None) -> DataFrame:
@@ -89,34 +93,35 @@ def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processe
     those listed late) pass through the driver.
     """
     spark = lines.sparkSession
-    lines = lines.persist()
-    try:
-        names = [r.source_file for r in lines.select("source_file").distinct().collect()]
-        done = _finished(wh, RAW) | _finished(wh, REJECTED)
-        fresh = spark.createDataFrame([(n,) for n in names if n not in done], "source_file string")
-        report = (file_load_report(lines.join(fresh, "source_file", "left_semi"), manifest)
-                  .join(fresh, "source_file", "left_semi")).collect()
-        by_status = {status: [r.source_file for r in report if r.status == status] for status in ("loaded", "rejected", "unlisted")}
-        aside = sorted(set(by_status["unlisted"]) - _finished(wh, UNLISTED))
-        if aside:
-            chosen = spark.createDataFrame([(n,) for n in aside], "source_file string")
-            wh.append(lines.join(chosen, "source_file", "left_semi"), *UNLISTED, meta_items={"source_files": aside})
-        told = set(wh.meta(*REJECTED).get("unlisted_files", []))
-        turned_down = [r for r in report if r.status == "rejected" or r.status == "unlisted" and r.source_file not in told]
-        if turned_down:
-            rows = spark.createDataFrame(
-                [(*r, batch_id) for r in turned_down],
-                "source_file string, period string, lines bigint, bad_lines bigint, status string, batch_id bigint",
-            ).withColumn("seen_at", F.lit(processed_at).cast("timestamp"))
-            wh.append(rows, *REJECTED, meta_items={"source_files": by_status["rejected"], "unlisted_files": by_status["unlisted"]})
-        accepted = by_status["loaded"]
-        chosen = spark.createDataFrame([(n,) for n in accepted], "source_file string")
-        rows = ingest_flight_lines(lines, manifest, processed_at, only_files=chosen)
-        if accepted:
-            return wh.append(rows, *RAW, meta_items={"source_files": accepted})
-        return rows.limit(0)
-    finally:
-        lines.unpersist()
+    names = [r.source_file for r in lines.select("source_file").distinct().collect()]
+    done = _finished(wh, RAW) | _finished(wh, REJECTED)
+    fresh = spark.createDataFrame([(n,) for n in names if n not in done], "source_file string")
+    report = (file_load_report(lines.join(fresh, "source_file", "left_semi"), manifest)
+              .join(fresh, "source_file", "left_semi")).collect()
+    by_status = {status: [r.source_file for r in report if r.status == status] for status in ("loaded", "rejected", "unlisted")}
+    aside = sorted(set(by_status["unlisted"]) - _finished(wh, UNLISTED))
+    if aside:
+        chosen = spark.createDataFrame([(n,) for n in aside], "source_file string")
+        wh.append(lines.join(chosen, "source_file", "left_semi"), *UNLISTED, meta_items={"source_files": aside})
+    told = set(wh.meta(*REJECTED).get("unlisted_files", []))
+    turned_down = [r for r in report if r.status == "rejected" or r.status == "unlisted" and r.source_file not in told]
+    if turned_down:
+        rows = spark.createDataFrame(
+            [(*r, batch_id) for r in turned_down],
+            "source_file string, period string, lines bigint, bad_lines bigint, status string, batch_id bigint",
+        ).withColumn("seen_at", F.lit(processed_at).cast("timestamp"))
+        wh.append(rows, *REJECTED, meta_items={"source_files": by_status["rejected"], "unlisted_files": by_status["unlisted"]})
+    accepted = by_status["loaded"]
+    rows = _accepted_lines(lines, manifest, accepted, processed_at)
+    if accepted:
+        return wh.append(rows, *RAW, meta_items={"source_files": accepted})
+    return rows.limit(0)
+
+
+def _accepted_lines(lines: DataFrame, manifest: DataFrame, files: list[str], processed_at) -> DataFrame:
+    """Typed lines of files that are known to be good, so their lines are not judged again."""
+    report = lines.sparkSession.createDataFrame([(n, "loaded") for n in files], "source_file string, status string")
+    return ingest_flight_lines(lines, manifest, processed_at, report=report)
 
 
 def rejected_files(wh: Warehouse) -> DataFrame:
@@ -154,16 +159,22 @@ def facts_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, dimension:
     The value keys are written last: files they list are finished.  A replay
     computes the others again and writes only to tables that lack them.
     """
-    processed_at = processed_at or _now()
     manifest = _listed(manifest)
-    batch = lines_due(wh, batch, manifest, STAGED_KEYS)
+    lines = lines_due(wh, batch, manifest, STAGED_KEYS).persist()
+    try:
+        _add_facts(wh, lines, manifest, dimension, origins, tz, processed_at or _now(), batch_id)
+    finally:
+        lines.unpersist()
+
+
+def _add_facts(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension: DataFrame, origins, tz: str, processed_at,
+               batch_id: int | None) -> None:
     _ingest_lines(wh, batch, manifest, processed_at, batch_id)
     names = {r.source_file for r in batch.select("source_file").distinct().collect()}
     files = sorted((names & _finished(wh, RAW)) - _finished(wh, STAGED_KEYS))
     if not files:
         return
-    chosen = batch.sparkSession.createDataFrame([(n,) for n in files], "source_file string")
-    raw = ingest_flight_lines(batch, manifest, processed_at, only_files=chosen)
+    raw = _accepted_lines(batch, manifest, files, processed_at)
     done = {"source_files": files}
     values = staging.staged_flight_values(raw).distinct().withColumn("__value_key", _value_key())
     if wh.exists(*STAGED_KEYS):
