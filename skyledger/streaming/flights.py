@@ -152,6 +152,18 @@ def _value_key():
     return F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256)
 
 
+def _keys_near(wh: Warehouse, span) -> DataFrame:
+    """Keys of staged values that may equal values dated in ``span``.
+
+    Equal values have equal dates, so the range filter spares older files.  Keys
+    written before dates were kept with them have none, and always count.
+    """
+    keys = wh.read(*STAGED_KEYS)
+    if "flight_date" in keys.columns:
+        keys = keys.where(F.col("flight_date").between(F.lit(span["lo"]), F.lit(span["hi"])) | F.col("flight_date").isNull())
+    return keys.select("__value_key")
+
+
 def facts_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, dimension: DataFrame,
                 origins=facts.DEFAULT_ORIGINS, tz: str = "UTC", processed_at=None, batch_id: int | None = None) -> None:
     """Stage one micro-batch against all earlier ones and append its facts.
@@ -176,9 +188,10 @@ def _add_facts(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension:
         return
     raw = _accepted_lines(batch, manifest, files, processed_at)
     done = {"source_files": files}
+    span = staging.flights_in_period(raw).agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
     values = staging.staged_flight_values(raw).distinct().withColumn("__value_key", _value_key())
     if wh.exists(*STAGED_KEYS):
-        values = values.join(wh.read(*STAGED_KEYS), "__value_key", "left_anti")
+        values = values.join(_keys_near(wh, span), "__value_key", "left_anti")
     values = wh.refresh(values, "work", "stream_staged_values")
     staged = staging.stage_flights_from_values(values.drop("__value_key"), processed_at)
     if not _finished(wh, STAGED).issuperset(files):
@@ -188,7 +201,6 @@ def _add_facts(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension:
     # A key includes the scheduled departure, which lies on the flight date or
     # the next midnight, so only existing facts within a day of the batch's
     # dates can clash; the range filter reaches the Parquet scan.
-    span = staged.agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
     lo = F.lit(span["lo"]).cast("timestamp_ntz")
     hi = F.date_add(F.lit(span["hi"]), 2).cast("timestamp_ntz")
     near = {COMPLETED: F.col("flight_date").between(F.date_sub(F.lit(span["lo"]), 1),
@@ -203,7 +215,7 @@ def _add_facts(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension:
             require_unique(combined, FLIGHT_FACT_KEY, "flight_fact_unique_key")
         wh.append(rows, *table, checks=[lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")],
                   meta_items=done)
-    wh.append(values.select("__value_key"), *STAGED_KEYS, meta_items=done)
+    wh.append(values.select("__value_key", "flight_date"), *STAGED_KEYS, meta_items=done)
 
 
 def start_flight_facts(wh: Warehouse, lines: DataFrame, manifest: Manifest, dimension: DataFrame,
