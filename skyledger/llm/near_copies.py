@@ -198,7 +198,7 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def pairs_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def pairs_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame | None = None, least: float = SIMILARITY) -> DataFrame:
     """Pairs ``a``, ``b`` that share a bucket but no class yet and may be similar.
 
     Only they can still join classes.  The largest class of a bucket is never
@@ -206,19 +206,22 @@ def pairs_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame
     the join: places where two parity maps differ never outnumber the shingles
     that only one of the texts has, so a pair with too many of them cannot be
     similar.  Maps tell dissimilar texts apart up to about two thousand words;
-    longer ones pass and are compared in full.
+    longer ones pass and are compared in full.  Without ``sets`` all pairs pass.
     """
-    maps = sets.select("id", "parity", (F.length("grams") / 4).alias("size"))
     placed = shared.join(classes, "id", "left").select("id", "band", F.coalesce("class_id", "id").alias("class_id"))
     sizes = placed.groupBy("band", "class_id").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
     mixed = placed.join(main.where("classes > 1"), "band").checkpoint()
-    mixed = mixed.join(mixed.groupBy("id").agg(F.collect_list("band").alias("bands")), "id").join(maps, "id").checkpoint()
+    mixed = mixed.join(mixed.groupBy("id").agg(F.collect_list("band").alias("bands")), "id")
+    may_be_similar, tested = F.lit(True), []
+    if sets is not None:
+        mixed = mixed.join(sets.select("id", "parity", (F.length("grams") / 4).alias("size")), "id")
+        apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(MAP_WORDS)), F.lit(0))
+        may_be_similar = apart <= (F.col("size") + F.col("one_size")) * ((1 - least) / (1 + least)) + 1e-6
+        tested = ["parity", "size"]
+    mixed = mixed.checkpoint()
     outside = mixed.where("class_id <> main").select(
-        "band", F.col("id").alias("one"), F.col("class_id").alias("one_class"), F.col("bands").alias("one_bands"),
-        F.col("parity").alias("one_parity"), F.col("size").alias("one_size"))
-    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(MAP_WORDS)), F.lit(0))
-    may_be_similar = apart <= (F.col("size") + F.col("one_size")) * ((1 - least) / (1 + least)) + 1e-6
+        "band", F.col("id").alias("one"), *[F.col(c).alias(f"one_{c.removesuffix('_id')}") for c in ("class_id", "bands", *tested)])
     # Two texts meet in the first bucket they share; outside the largest class, from the smaller id.
     other = F.expr("class_id <> one_class and (class_id = main or one < id)")
     pairs = outside.join(mixed, "band").where(other & may_be_similar & F.expr("band = array_min(array_intersect(bands, one_bands))"))
