@@ -133,7 +133,8 @@ def load_csv_isolated(spark: SparkSession, paths: Sequence[str], schema: T.Struc
     if text is None:
         empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("source_file", T.StringType())]))
         return empty, report.drop(FILE)
-    good = broadcast_file_list(report.where(F.col("status") == "loaded").select(FILE, "path").dropDuplicates([FILE]))
+    # The list of given paths bounds it, so the files are not read to count it.
+    good = broadcast_file_list(report.where(F.col("status") == "loaded").select(FILE, "path").dropDuplicates([FILE]), bounded_by=manifest)
     rows = typed_rows(text.join(good.select(FILE), FILE, "left_semi"), schema, strict=False).join(good, FILE)
     rows = rows.withColumn("source_file", F.element_at(F.split("path", "/"), -1)).drop(FILE, "path")
     return rows, report.drop(FILE)

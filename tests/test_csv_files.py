@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
+from skyledger.sources import csv_files
 from skyledger.sources.csv_files import load_csv, load_csv_isolated, load_keyed_csv, load_monthly_csv
 
 SCHEMA = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
@@ -68,3 +69,18 @@ def test_special_characters_in_a_path_lose_no_row(spark, tmp_path, name):
     rows, report = load_csv_isolated(spark, [f], SCHEMA)
     assert [(r.id, r.source_file) for r in rows.orderBy("id").collect()] == [(1, name), (2, name)]
     assert [(r.status, r.lines) for r in report.collect()] == [("loaded", 2)]
+
+
+def test_files_are_not_read_to_count_the_good_ones(spark, tmp_path, monkeypatch):
+    counted, whole = [], csv_files.broadcast_file_list
+
+    def counting(files, **options):
+        counted.append(options.get("bounded_by", files))
+        return whole(files, **options)
+
+    monkeypatch.setattr(csv_files, "broadcast_file_list", counting)
+    (tmp_path / "good.csv").write_text("n\n1\n2\n")
+    (tmp_path / "bad.csv").write_text("n\nx\n")
+    rows, _ = csv_files.load_csv_isolated(spark, [f"{tmp_path}/good.csv", f"{tmp_path}/bad.csv"], T.StructType([T.StructField("n", T.IntegerType())]))
+    assert sorted(r.n for r in rows.collect()) == [1, 2]
+    assert len(counted) == 1 and not counted[0].inputFiles()
