@@ -24,7 +24,7 @@ batch and so sees files that were listed after the stream began.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -77,15 +77,14 @@ def lines_due(wh: Warehouse, batch: DataFrame, manifest: DataFrame, table: tuple
 def ingest_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, processed_at=None, batch_id: int | None = None) -> DataFrame:
     """Load one micro-batch of landing lines; returns the raw rows it added."""
     manifest = _listed(manifest)
-    lines = lines_due(wh, batch, manifest).persist()
-    try:
-        return _ingest_lines(wh, lines, manifest, processed_at or _now(), batch_id)
-    finally:
-        lines.unpersist()
+    return _ingest_lines(wh, lines_due(wh, batch, manifest), manifest, processed_at or _now(), batch_id)[1]
 
 
-def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processed_at, batch_id: int | None) -> DataFrame:
-    """Accept or reject each file of ``lines``; returns the raw rows added.
+def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processed_at, batch_id: int | None) -> tuple[set[str], DataFrame]:
+    """Accept or reject each file of ``lines``; returns their names and the raw rows added.
+
+    The lines are read twice, to judge them and to load them.  They are not
+    cached: that costs more than reading the landing files again.
 
     Every table records the files it holds in its commit records, in the same
     commit as the rows, so a replayed batch finds its files there and adds
@@ -93,11 +92,10 @@ def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processe
     those listed late) pass through the driver.
     """
     spark = lines.sparkSession
-    names = [r.source_file for r in lines.select("source_file").distinct().collect()]
+    report = file_load_report(lines, manifest).where("lines > 0 and source_file is not null").collect()
+    names = {r.source_file for r in report}
     done = _finished(wh, RAW) | _finished(wh, REJECTED)
-    fresh = spark.createDataFrame([(n,) for n in names if n not in done], "source_file string")
-    report = (file_load_report(lines.join(fresh, "source_file", "left_semi"), manifest)
-              .join(fresh, "source_file", "left_semi")).collect()
+    report = [r for r in report if r.source_file not in done]
     by_status = {status: [r.source_file for r in report if r.status == status] for status in ("loaded", "rejected", "unlisted")}
     aside = sorted(set(by_status["unlisted"]) - _finished(wh, UNLISTED))
     if aside:
@@ -114,8 +112,8 @@ def _ingest_lines(wh: Warehouse, lines: DataFrame, manifest: DataFrame, processe
     accepted = by_status["loaded"]
     rows = _accepted_lines(lines, manifest, accepted, processed_at)
     if accepted:
-        return wh.append(rows, *RAW, meta_items={"source_files": accepted})
-    return rows.limit(0)
+        return names, wh.append(rows, *RAW, meta_items={"source_files": accepted})
+    return names, rows.limit(0)
 
 
 def _accepted_lines(lines: DataFrame, manifest: DataFrame, files: list[str], processed_at) -> DataFrame:
@@ -165,28 +163,31 @@ def _keys_near(wh: Warehouse, span) -> DataFrame:
 
 
 def facts_batch(wh: Warehouse, batch: DataFrame, manifest: Manifest, dimension: DataFrame,
-                origins=facts.DEFAULT_ORIGINS, tz: str = "UTC", processed_at=None, batch_id: int | None = None) -> None:
+                origins=facts.DEFAULT_ORIGINS, tz: str = "UTC", processed_at=None, batch_id: int | None = None) -> set[str]:
     """Stage one micro-batch against all earlier ones and append its facts.
 
     The value keys are written last: files they list are finished.  A replay
     computes the others again and writes only to tables that lack them.
+    Returns the names of the files whose lines it took in.
     """
-    manifest = _listed(manifest)
-    lines = lines_due(wh, batch, manifest, STAGED_KEYS).persist()
-    try:
-        _add_facts(wh, lines, manifest, dimension, origins, tz, processed_at or _now(), batch_id)
-    finally:
-        lines.unpersist()
+    manifest, processed_at = _listed(manifest), processed_at or _now()
+    loaded = _finished(wh, RAW)
+    names, raw = _ingest_lines(wh, lines_due(wh, batch, manifest, STAGED_KEYS), manifest, processed_at, batch_id)
+    files = sorted((names & _finished(wh, RAW)) - _finished(wh, STAGED_KEYS))
+    if files:
+        # Files that a stopped run loaded before are read from the raw table.
+        raw = lines_of(wh, files) if loaded.intersection(files) else raw
+        _add_facts(wh, raw, files, dimension, origins, tz, processed_at)
+    return names
 
 
-def _add_facts(wh: Warehouse, batch: DataFrame, manifest: DataFrame, dimension: DataFrame, origins, tz: str, processed_at,
-               batch_id: int | None) -> None:
-    _ingest_lines(wh, batch, manifest, processed_at, batch_id)
-    names = {r.source_file for r in batch.select("source_file").distinct().collect()}
-    files = sorted((names & _finished(wh, RAW)) - _finished(wh, STAGED_KEYS))
-    if not files:
-        return
-    raw = _accepted_lines(batch, manifest, files, processed_at)
+def lines_of(wh: Warehouse, files: Iterable[str]) -> DataFrame:
+    """Raw lines of some loaded files."""
+    return wh.read(*RAW).where(F.col("source_file").isin(sorted(files)))
+
+
+def _add_facts(wh: Warehouse, raw: DataFrame, files: list[str], dimension: DataFrame, origins, tz: str, processed_at) -> None:
+    """Stage the raw lines of ``files`` and append their facts."""
     done = {"source_files": files}
     span = staging.flights_in_period(raw).agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
     values = staging.staged_flight_values(raw).distinct().withColumn("__value_key", _value_key())

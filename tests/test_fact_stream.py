@@ -20,3 +20,14 @@ def test_a_batch_meets_only_keys_of_its_dates(spark, tmp_path):
     assert wh.read(*flights.COMPLETED).count() == wh.read(*flights.STAGED_KEYS).count() == 4
     june = {"lo": dt.date(2024, 6, 1), "hi": dt.date(2024, 6, 30)}
     assert flights._keys_near(wh, june).count() == 1
+
+
+def test_a_batch_of_landing_lines_is_not_cached(spark, tmp_path, monkeypatch):
+    def refuse(rows, *level):
+        raise AssertionError("caching wide lines costs more than reading them again")
+
+    names = ["ontime-2024-01-0000.csv", "ontime-2024-02-0000.csv"]
+    rows, manifest = landing(spark, [flight_line(i, name) for i, name in enumerate(names)], names)
+    monkeypatch.setattr(type(rows), "persist", refuse)
+    wh = Warehouse(spark, str(tmp_path))
+    assert flights.ingest_batch(wh, rows, manifest, P).count() == wh.read(*flights.RAW).count() == 2
