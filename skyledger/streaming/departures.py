@@ -46,8 +46,7 @@ def _merge_weather(wh: Warehouse, lines: DataFrame, lateness: timedelta) -> date
 def departures_batch(wh: Warehouse, flight_lines: DataFrame, weather_lines: DataFrame, manifest: flights.Manifest, dimension: DataFrame,
                      lateness: timedelta = ALLOWED_LATENESS, batch_id: int | None = None) -> None:
     """Take in one micro-batch of both streams and publish the months it changes."""
-    if not flight_lines.isEmpty():
-        flights.facts_batch(wh, flight_lines, manifest, dimension, batch_id=batch_id)
+    files = set() if flight_lines.isEmpty() else flights.facts_batch(wh, flight_lines, manifest, dimension, batch_id=batch_id)
     # The first batch creates the history even without a reading.
     earliest = None if wh.exists(*weather.STATE) and weather_lines.isEmpty() else _merge_weather(wh, weather_lines, lateness)
     if not wh.exists(*flights.COMPLETED):
@@ -55,8 +54,10 @@ def departures_batch(wh: Warehouse, flight_lines: DataFrame, weather_lines: Data
     completed = wh.read(*flights.COMPLETED)
     done = _months(wh.read(*RESULT)) if wh.exists(*RESULT) else set()
     # Months not published yet came with this batch, or with one that stopped before this step.
-    months = {m for m in _months(completed) if m not in done or earliest and m >= f"{earliest:%Y-%m}"}
-    months |= _months(staging.flights_in_period(flight_lines)) & _months(completed)
+    present = _months(completed)
+    months = {m for m in present if m not in done or earliest and m >= f"{earliest:%Y-%m}"}
+    if files and wh.exists(*flights.RAW):
+        months |= _months(staging.flights_in_period(flights.lines_of(wh, files))) & present
     rows = marts.departure_weather(completed.where(incremental.flight_month().isin(sorted(months))), weather.current_history(wh), dimension, ["flight_date"])
     if wh.exists(*RESULT):
         wh.replace_parts(rows, *RESULT, incremental.flight_month(), months)
@@ -73,11 +74,13 @@ def start_departure_weather(wh: Warehouse, flight_lines: DataFrame, weather_line
         return kinds[kind].select(*[(F.struct("*") if k == kind else F.lit(None).cast(rows.schema)).alias(k) for k, rows in kinds.items()])
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        lines = {kind: batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in kinds}
+        # Few beside the flight lines, which reading them passes over each time.
+        readings = lines["weather"].persist()
         try:
-            departures_batch(wh, *[batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in kinds], manifest, dimension, lateness, batch_id)
+            departures_batch(wh, lines["flight"], readings, manifest, dimension, lateness, batch_id)
         finally:
-            batch.unpersist()
+            readings.unpersist()
 
     writer = tagged("flight").unionByName(tagged("weather")).writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

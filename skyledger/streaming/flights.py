@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -210,12 +211,13 @@ def _add_facts(wh: Warehouse, raw: DataFrame, files: list[str], dimension: DataF
     for rows, table in ((completed, COMPLETED), (cancelled, CANCELLED)):
         if _finished(wh, table).issuperset(files):
             continue
-        if wh.exists(*table):
-            keys = wh.read(*table).where(near[table]).select(*FLIGHT_FACT_KEY)
-            combined = keys.unionByName(rows.select(*FLIGHT_FACT_KEY))
-            require_unique(combined, FLIGHT_FACT_KEY, "flight_fact_unique_key")
-        wh.append(rows, *table, checks=[lambda d: require_unique(d, FLIGHT_FACT_KEY, "flight_fact_unique_key")],
-                  meta_items=done)
+        known = [wh.read(*table).where(near[table]).select(*FLIGHT_FACT_KEY)] if wh.exists(*table) else []
+
+        def unique(written: DataFrame, known: list[DataFrame] = known) -> None:
+            keys = reduce(DataFrame.unionByName, known, written.select(*FLIGHT_FACT_KEY))
+            require_unique(keys, FLIGHT_FACT_KEY, "flight_fact_unique_key")
+
+        wh.append(rows, *table, checks=[unique], meta_items=done)
     wh.append(values.select("__value_key", "flight_date"), *STAGED_KEYS, meta_items=done)
 
 

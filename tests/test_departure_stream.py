@@ -46,3 +46,13 @@ def test_batches_equal_the_batch_job(spark, tmp_path):
     history = weather.build_weather_history(staging.stage_weather(typed_weather_lines(in_time.drop("chunk"))), dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
     got = text(wh.read(*departures.RESULT))
     assert got == text(marts.departure_weather(completed, history, dimension)) and len(got) == 5
+
+
+def test_flights_of_a_file_listed_late_join_a_published_month(spark, tmp_path):
+    rows, manifest, readings, dimension = inputs(spark)
+    wh, late = Warehouse(spark, str(tmp_path)), F.col("source_file") == NAMES[1]
+    # The second file, with a January flight, is listed only after January is published.
+    for number, (files, listed) in enumerate([(NAMES[:2], manifest.where(~late)), (NAMES[2:], manifest)]):
+        departures.departures_batch(wh, rows.where(F.col("source_file").isin(files)), readings.where(F.col("chunk") == number).drop("chunk").limit(1 - number),
+                                    listed, dimension, batch_id=number)
+    assert wh.read(*departures.RESULT).count() == wh.read(*departures.flights.COMPLETED).count() == 5
