@@ -23,7 +23,7 @@ CELLS = 1 << 16
 #: Labelled documents of each language that the text model learns from, at most.
 TRAINING_DOCS = 2000
 #: Characters read at once; a task needs about forty bytes for each.
-BLOCK = 1_000_000
+BLOCK = 250_000
 #: Share of declarations and address suffixes taken to be right.
 DECLARED_RIGHT, SUFFIX_RIGHT = 0.9, 0.8
 #: Documents' worth of evidence that a wider prior adds to a narrower one.
