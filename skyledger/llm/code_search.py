@@ -35,12 +35,37 @@ def _distance(segments: int) -> Column:
                F.bit_count(F.col("code")[0].bitwiseXOR(F.col("query_code")[0])))
 
 
+def probes(queries: DataFrame, radius: int, segments: int) -> DataFrame:
+    """Segment values exactly ``radius`` bits away from each query's own.
+
+    ``queries`` holds ``query_code`` and ``bound``, the distance of the last code
+    that counts so far, or NULL.  A code within the bound that no smaller radius
+    finds has a segment at this radius among the first ``bound - radius *
+    segments + 1``, so the others are not looked up.
+    """
+    masks = [sum(1 << i for i in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
+    parts = queries.select("query_code", "bound", F.posexplode("query_code").alias("segment", "part"))
+    return parts.where(F.col("bound").isNull() | (F.col("segment") + radius * segments <= F.col("bound"))).select(
+        "query_code", "bound", "segment", F.explode(F.transform(F.lit(masks), lambda m: F.col("part").bitwiseXOR(m))).alias("value"))
+
+
+def codes_at(index: DataFrame, queries: DataFrame, radius: int, segments: int) -> DataFrame:
+    """Codes within each query's bound whose closest segment is ``radius`` bits away."""
+    # A code is taken at its closest segment, the first of equals, so once only.
+    apart = F.array(*[F.bit_count(F.col("code")[i].bitwiseXOR(F.col("query_code")[i])) for i in range(segments)])
+    near = F.col("bound").isNull() | (_distance(segments) <= F.col("bound"))
+    hits = probes(queries, radius, segments).join(index, ["segment", "value"]).where(
+        near & (F.array_min(apart) == radius) & (F.array_position(apart, radius) == F.col("segment") + 1))
+    return hits.select("query_code", "code", _distance(segments).alias("distance"))
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` codes closest to each query: ``query_id``, ``rank``, ``id``, ``distance``.
 
     A query never finds its own id; equal distances rank by id.  Fewer rows come
     out only where fewer codes exist.  Equal codes are looked up once and bring
-    their ``k + 1`` smallest ids, which no result can go beyond.
+    their ``k + 1`` smallest ids, which no result can go beyond.  Once a query has
+    enough codes, only those that are as close as its last one are taken.
     """
     segments = len(codes.select("code").head()["code"]) if codes.head(1) else 0
     if not segments:
@@ -54,24 +79,17 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     asked = queries.groupBy(F.col("code").alias("query_code")).agg(F.count("*").alias("n")).drop("n").checkpoint()
     # A code stands for one id at least, so k + 1 codes within reach always suffice.
     wanted = min(k + 1, distinct.count())
-    open_queries, found = asked, None
+    open_queries, found = asked.withColumn("bound", F.lit(None).cast("int")), None
     for radius in range(SEGMENT_BITS + 1):
-        masks = [sum(1 << i for i in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
-        probes = open_queries.select("query_code", F.posexplode("query_code").alias("segment", "part")).select(
-            "query_code", "segment", F.explode(F.transform(F.lit(masks), lambda m: F.col("part").bitwiseXOR(m))).alias("value"))
-        # A code is taken at its closest segment, the first of equals, so once only.
-        apart = F.array(*[F.bit_count(F.col("code")[i].bitwiseXOR(F.col("query_code")[i])) for i in range(segments)])
-        hits = probes.join(index, ["segment", "value"]).where(
-            (F.array_min(apart) == radius) & (F.array_position(apart, radius) == F.col("segment") + 1))
-        hits = hits.select("query_code", "code", _distance(segments).alias("distance"))
+        hits = codes_at(index, open_queries, radius, segments)
         if found is not None:
             hits = hits.union(found)
         # Ties at the last place stay, as ids and not codes decide between them.
         found = hits.withColumn("place", F.rank().over(Window.partitionBy("query_code").orderBy("distance"))).where(
             F.col("place") <= wanted).drop("place").checkpoint()
-        covered = segments * (radius + 1) - 1
-        done = found.where(F.col("distance") <= covered).groupBy("query_code").agg(F.count("*").alias("n")).where(F.col("n") >= wanted)
-        open_queries = asked.join(done, "query_code", "left_anti").checkpoint()
+        bounds = found.groupBy("query_code").agg(F.when(F.count("*") >= wanted, F.max("distance")).alias("bound"))
+        open_queries = asked.join(bounds, "query_code", "left").where(
+            F.col("bound").isNull() | (F.col("bound") >= segments * (radius + 1))).checkpoint()
         if not open_queries.head(1):
             break
     answers = found.join(members, "code").join(queries.select(F.col("id").alias("query_id"), F.col("code").alias("query_code")), "query_code")

@@ -271,6 +271,28 @@ def test_nearest_codes_equal_brute_force(spark):
     assert got == {q: sorted((int((bits[i] != bits[q]).sum()), i) for i in range(300) if i != q)[:5] for q in range(0, 300, 20)}
 
 
+def test_search_takes_only_codes_as_close_as_the_last_one_that_counts(spark):
+    rng = np.random.default_rng(6)
+    bits = rng.integers(0, 2, (400, 48))
+    frame = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(bits)], "vec_id long, embedding array<float>")
+    codes = code_search.sign_codes(frame, "vec_id", "embedding", 48).checkpoint()
+    away = (bits != bits[0]).sum(axis=1)
+    closest = (bits != bits[0]).reshape(400, 3, 16).sum(axis=2).min(axis=1)
+    query = codes.where("id = 0").select(F.col("code").alias("query_code"), F.lit(13).alias("bound"))
+    index = codes.select("code", F.posexplode("code").alias("segment", "value"))
+    # Three segments within 13 bits: one of the first two differs in 4 bits, or any in fewer.
+    assert {r.segment for r in code_search.probes(query, 4, 3).select("segment").distinct().collect()} == {0, 1}
+    for bound in (13, 17, 20):
+        got = [r.distance for radius in range(bound // 3 + 1) for r in code_search.codes_at(index, query.withColumn("bound", F.lit(bound)), radius, 3).collect()]
+        assert sorted(got) == sorted(away[away <= bound]), bound
+    every = code_search.codes_at(index, query.withColumn("bound", F.lit(None).cast("int")), 4, 3)
+    assert every.count() == (closest == 4).sum()
+    got = {}
+    for r in code_search.nearest_codes(codes, codes.where("id % 20 = 0"), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.distance, r.id))
+    assert got == {q: sorted((int((bits[i] != bits[q]).sum()), i) for i in range(400) if i != q)[:5] for q in range(0, 400, 20)}
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     names, model = language.train_text_model(docs.where("doc_id % 2 = 0"))
