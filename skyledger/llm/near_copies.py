@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 20, 4
-#: Bytes of text read side by side; bounds a task's memory.
-BLOCK = 1_000_000
+#: Characters of text read side by side; bounds a task's memory.
+BLOCK = 250_000
 #: 64-bit words of a parity map.
 MAP_WORDS = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)

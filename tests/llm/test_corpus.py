@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -136,6 +137,19 @@ def test_a_text_and_its_repeated_self_are_near_copies(spark):
     assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(frame).collect()} == {i: i % 20 for i in range(40)}
 
 
+def test_signatures_of_many_texts_need_little_memory_at_once():
+    many = [words(i % 7, 300) + f" {i}" for i in range(1000)]
+    tracemalloc.start()
+    try:
+        for low, high in near_copies._blocks(many):
+            element, owner, _ = near_copies.shingles(many[low:high])
+            near_copies.dart_signatures(element, owner, np.ones(len(element)), high - low, 80)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (i % 40), "", f"s{i % 4}" if i % 5 else None, 0, "", "") for i in range(2000)]
     sizes = mixing.measure(spark.createDataFrame(rows, SCHEMA)).checkpoint()
