@@ -125,6 +125,18 @@ def _claim(value: Column, names: list[str], right: float) -> Column:
         F.array(*[F.lit(0.0) for _ in names]))
 
 
+def host_votes(read: DataFrame, tell: Column, languages: int) -> DataFrame:
+    """How many texts of each ``host`` and ``site`` have their best evidence in each language.
+
+    Only texts that ``tell`` count.  They are chosen while counting: a filter on
+    what was read from a text would read every text a second time, in another
+    Python process of the same task.
+    """
+    best = F.when(tell, F.array_position("evidence", F.array_max("evidence")))
+    votes = [F.count_if(best == i + 1).cast("double").alias(f"v{i}") for i in range(languages)]
+    return read.groupBy("host", "site").agg(*votes, F.count_if(tell).alias("texts")).where("texts > 0").drop("texts")
+
+
 def identify(rows: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
     """Language of rows with ``text``, ``declared``, ``suffix``, ``host`` and ``site``.
 
@@ -145,9 +157,7 @@ def identify(rows: DataFrame, names: list[str], model: np.ndarray) -> DataFrame:
     read = read.withColumn("short", short).withColumn("evidence", F.transform(
         F.arrays_zip(F.when(tell, F.col("evidence")).otherwise(F.array(*[F.lit(0.0) for _ in names])).alias("a"), _claim(F.col("declared"), names, DECLARED_RIGHT).alias("b"),
                      _claim(F.col("suffix"), names, SUFFIX_RIGHT).alias("c")), lambda x: x["a"] + x["b"] + x["c"]))
-    ranked = [F.when(F.array_position("evidence", F.array_max("evidence")) == i + 1, 1).otherwise(0) for i in range(len(names))]
-    votes = read.where(tell).groupBy("host", "site").agg(*[F.sum(v).cast("double").alias(f"v{i}") for i, v in enumerate(ranked)])
-    votes = votes.checkpoint()
+    votes = host_votes(read, tell, len(names)).checkpoint()
     columns = [f"v{i}" for i in range(len(names))]
     whole = votes.agg(*[F.sum(c).alias(c) for c in columns]).first()
     total = sum(whole[c] or 0 for c in columns) + len(names)
