@@ -26,7 +26,7 @@ _SPACE_CODE, _NO_CODE = np.uint32(0x2581), np.uint32(0xFFFFFFFF)
 #: Words: cut before each run of spaces and around each line break.
 WORD = re.compile(r"\n|\x20*[^\x20\n]+|\x20+")
 #: Characters of distinct words that form one lattice; bounds a task's memory.
-LATTICE_CHARS = 400_000
+LATTICE_CHARS = 100_000
 #: Distinct words whose pieces a task remembers.
 REMEMBERED_WORDS = 300_000
 _FILTER_BITS = 22

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included, against direct computation."""
 
 import hashlib
+import os
 import random
 import re
 import tracemalloc
@@ -79,6 +80,18 @@ def test_pieces_decode_exactly_and_match_the_library(docs):
     assert len(rows) == 11 and all(r.exact for r in rows)
 
 
+def test_encoding_many_new_words_needs_little_memory_at_once():
+    table = pieces.PieceTable(pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    many = [words(i, 400) for i in range(200)]
+    tracemalloc.start()
+    try:
+        pieces.WordMemory(table).encode(many)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 70e6
+
+
 def test_near_copies_share_a_class(docs):
     rows = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
     assert rows[0] == rows[1] == rows[2] == 0
