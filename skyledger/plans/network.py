@@ -71,6 +71,15 @@ def shortest_routes(stg_flights: DataFrame, origins: Sequence[str] = DEFAULT_ORI
         F.col("origin").alias("origin_airport_dk"), F.col("airport").alias("dest_airport_dk"), "miles", "legs")
 
 
+def kept_by_departure(flights: DataFrame) -> DataFrame:
+    """Distinct flights, dealt out once by ``flight_date`` and the airport they leave, and cached so.
+
+    Joins on these two columns then shuffle only their other side.
+    """
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return flights.repartition(parts, "flight_date", "leaves").distinct().persist()
+
+
 def earliest_arrivals(raw_flights: DataFrame, origins: Sequence[str] = DEFAULT_ORIGINS, change_minutes: int = 30) -> DataFrame:
     """Earliest arrival at every airport that a day's journey from each origin reaches.
 
@@ -85,7 +94,7 @@ def earliest_arrivals(raw_flights: DataFrame, origins: Sequence[str] = DEFAULT_O
     lands = next_clock_seconds(departs - 4 * 3600, valid_clock(F.col("scheduled_arr_tm")))
     flights = flights_in_period(raw_flights).where("cancelled_flg = 0").select(
         "flight_date", F.col("origin_code").alias("leaves"), F.col("dest_code").alias("reaches"), departs.alias("departs"), lands.alias("lands"))
-    flights = flights.dropna().distinct().checkpoint()
+    flights = kept_by_departure(flights.dropna())
     first = flights.where(F.col("leaves").isin(*origins)).select(F.col("leaves").alias("origin"), "flight_date", F.col("reaches").alias("airport"), "lands")
     found, legs = None, 1
     while True:
@@ -99,6 +108,7 @@ def earliest_arrivals(raw_flights: DataFrame, origins: Sequence[str] = DEFAULT_O
         found = every.groupBy("origin", "flight_date", "airport").agg(F.min(F.struct("lands", "flights")).alias("best")).select(
             "origin", "flight_date", "airport", "best.*").checkpoint()
         if not found.where(F.col("flights") == legs).head(1):
+            flights.unpersist()
             return found.select(F.col("origin").alias("origin_airport_dk"), "flight_date", F.col("airport").alias("dest_airport_dk"),
                                 wall_time(F.col("lands")).alias("arrival_tm"), "flights")
         legs += 1

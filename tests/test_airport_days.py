@@ -130,3 +130,15 @@ def test_delays_are_predicted_from_what_is_known_at_take_off(spark, small_dir, t
     assert all(np.isfinite(r.predicted_arr_delay) for r in forecast.predict_arrival_delays(empty, str(tmp_path / "model")).collect())
     with pytest.raises(ValueError, match="no past flight"):
         forecast.learn_arrival_delays(past.where("false"), str(tmp_path / "other"))
+
+
+def test_flights_stay_dealt_out_by_date_and_airport(spark):
+    rows = [("2024-01-0%d" % (i % 3 + 1), f"A{i % 7}", f"B{i}") for i in range(50)]
+    kept = network.kept_by_departure(spark.createDataFrame(rows + rows, "flight_date string, leaves string, reaches string"))
+    assert kept.count() == 50
+    ready = spark.createDataFrame(rows[:5], "flight_date string, leaves string, ready string").hint("merge")
+    looked_up = ready.join(kept, ["flight_date", "leaves"])
+    plan = looked_up._jdf.queryExecution().executedPlan().toString()
+    own = plan.split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in own and own.count("Exchange") == 1
+    kept.unpersist()
