@@ -215,7 +215,7 @@ def pairs_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame
     mixed = mixed.join(mixed.groupBy("id").agg(F.collect_list("band").alias("bands")), "id")
     may_be_similar, tested = F.lit(True), []
     if sets is not None:
-        mixed = mixed.join(sets.select("id", "parity", (F.length("grams") / 4).alias("size")), "id")
+        mixed = mixed.join(sets.select("id", "parity", F.size("grams").alias("size")), "id")
         apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("one_parity")[i])) for i in range(MAP_WORDS)), F.lit(0))
         may_be_similar = apart <= (F.col("size") + F.col("one_size")) * ((1 - least) / (1 + least)) + 1e-6
         tested = ["parity", "size"]
@@ -240,29 +240,25 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
                 small = (gram >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 parts = [np.unique(p) for p in np.split(small, np.searchsorted(owner, np.arange(1, high - low)))]
                 odd = [np.bincount(p & 64 * MAP_WORDS - 1, minlength=64 * MAP_WORDS) & 1 for p in parts]
-                yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "grams": [p.tobytes() for p in parts],
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[low:high], "grams": parts,
                                     "parity": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd]})
 
-    return texts.mapInPandas(collect, "id long, grams binary, parity array<long>").dropDuplicates(["id"])
+    return texts.mapInPandas(collect, "id long, grams array<int>, parity array<long>").dropDuplicates(["id"])
 
 
 def similar_pairs(sets: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The pairs whose texts share at least ``least`` of their distinct shingles."""
-    @F.pandas_udf("double")
-    def common(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)
-            both = len(a) + len(b) - len(np.union1d(a, b))
-            out.append(both / max(len(a) + len(b) - both, 1))
-        return pd.Series(out, dtype=float)
+    """The pairs whose texts share at least ``least`` of their distinct shingles.
 
+    Spark compares the sets itself: no batches of them are copied to Python.
+    """
     left, right = (sets.select(F.col("id").alias(x), F.col("grams").alias(f"{x}_grams")) for x in "ab")
     # Sets whose sizes differ too much cannot be similar; this spares their comparison.
     alike = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * least
-    sizes = sets.select("id", F.length("grams").alias("size"))
+    sizes = sets.select("id", F.size("grams").alias("size"))
     near = pairs.join(sizes.toDF("a", "a_size"), "a").join(sizes.toDF("b", "b_size"), "b").where(alike).select("a", "b")
-    return near.join(left, "a").join(right, "b").where(common("a_grams", "b_grams") >= least).select("a", "b")
+    both = F.size(F.array_intersect("a_grams", "b_grams"))
+    either = F.size("a_grams") + F.size("b_grams") - both
+    return near.join(left, "a").join(right, "b").where(both / F.greatest(either, F.lit(1)) >= least).select("a", "b")
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:

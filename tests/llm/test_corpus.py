@@ -150,6 +150,15 @@ def test_a_text_and_its_repeated_self_are_near_copies(spark):
     assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(frame).collect()} == {i: i % 20 for i in range(40)}
 
 
+def test_sets_are_compared_without_copies_in_python(spark):
+    texts = ["a b c d e f g h i j k l m", "a b c d e f g h i j k l n", "a b c d e f g h i j x l n", ""]
+    sets = near_copies.shingle_sets(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).checkpoint()
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (0, 3)], "a long, b long")
+    similar = near_copies.similar_pairs(sets, pairs, 0.8)
+    assert [tuple(r) for r in similar.collect()] == [(0, 1)]
+    assert "Python" not in similar._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_signatures_of_many_texts_need_little_memory_at_once():
     many = [words(i % 7, 300) + f" {i}" for i in range(1000)]
     tracemalloc.start()
